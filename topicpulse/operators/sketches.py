@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 _SUMMARY_SCHEMA = "day date, topic string, count long"
 
 
-def _shrink(counters: dict, capacity: int) -> dict:
-    if len(counters) <= capacity:
-        return counters
-    cut = sorted(counters.values(), reverse=True)[capacity]
-    return {k: v - cut for k, v in counters.items() if v > cut}
-
-
 def _summarize(capacity: int):
+    def shrink(counters: dict) -> dict:
+        # Subtract the (capacity + 1)-th largest counter and keep what stays positive.
+        if len(counters) <= capacity:
+            return counters
+        cut = sorted(counters.values(), reverse=True)[capacity]
+        return {k: v - cut for k, v in counters.items() if v > cut}
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         per_day: dict = {}
         for pdf in batches:
@@ -40,7 +40,7 @@ def _summarize(capacity: int):
                 summary = per_day.setdefault(day, {})
                 summary[topic] = summary.get(topic, 0) + int(n)
             for day in {d for d, _ in counts.index}:
-                per_day[day] = _shrink(per_day[day], capacity)
+                per_day[day] = shrink(per_day[day])
         rows = [(day, topic, count) for day, s in per_day.items() for topic, count in s.items()]
         yield pd.DataFrame(rows, columns=["day", "topic", "count"])
 
@@ -48,11 +48,18 @@ def _summarize(capacity: int):
 
 
 def _merge(capacity: int):
+    def shrink(counters: dict) -> dict:
+        # Subtract the (capacity + 1)-th largest counter and keep what stays positive.
+        if len(counters) <= capacity:
+            return counters
+        cut = sorted(counters.values(), reverse=True)[capacity]
+        return {k: v - cut for k, v in counters.items() if v > cut}
+
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         summed = pdf.groupby(["day", "topic"], sort=False)["count"].sum()
         out = []
         for day, group in summed.groupby(level=0):
-            kept = _shrink({t: int(c) for (_, t), c in group.items()}, capacity)
+            kept = shrink({t: int(c) for (_, t), c in group.items()})
             out.extend((day, t, c) for t, c in kept.items())
         return pd.DataFrame(out, columns=["day", "topic", "count"])
 
