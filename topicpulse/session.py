@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,16 +25,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    The jobs never fall back to a machine-local folder: on a cluster that
-    would lose state when an executor goes away.
+    A single-machine session (``local`` master) without one gets a fresh
+    folder of its own, recorded in the session; on a cluster the setting
+    is required, since a machine-local folder would lose state when an
+    executor goes away.
     """
-    base = spark.conf.get(CHECKPOINT_SETTING, None)
+    base = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            f"{CHECKPOINT_SETTING} is not set; point it at a folder shared by the cluster"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_SETTING} is not set; point it at a folder shared by the cluster"
+            )
+        base = tempfile.mkdtemp(prefix="topicpulse-")
+        spark.conf.set(CHECKPOINT_SETTING, base)
     return base.rstrip("/")
 
 
