@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicpulse.operators import audits
 from topicpulse.plans.scans import read_segment_index
+from topicpulse.plans.sql_lines import DECODED_LINES, RECORDS, TYPED_TIME, topics_sql, utf8_replacing_sql
 from topicpulse.session import prepare
 from topicpulse.sources.segments import read_lines
 from topicpulse.sources.topics import RECORD_TOPIC, read_topic
@@ -51,3 +52,77 @@ def last_published_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, the key of the newest record message."""
     prepare(spark)
     return audits.last_published_keys(read_topic(spark, data_dir, RECORD_TOPIC))
+
+
+# Reference SQL (DuckDB over the input tables) for the jobs above.
+
+RAW_TYPED_DAY_MISMATCH_SQL = f"""WITH {DECODED_LINES},
+both_days AS (
+    SELECT file_name, line_no, fields[2] AS raw_time,
+           CASE WHEN length(fields[2]) >= 8 THEN
+                substr(fields[2], 1, 4) || '-' || substr(fields[2], 5, 2) || '-' || substr(fields[2], 7, 2) END AS raw_day,
+           CAST({TYPED_TIME} AS DATE) AS typed_day
+    FROM decoded WHERE len(fields) >= 24 AND fields[24] <> ''
+)
+SELECT * FROM both_days
+WHERE (raw_day IS NULL) <> (typed_day IS NULL)
+   OR (raw_day IS NOT NULL AND typed_day IS NOT NULL AND raw_day <> strftime(typed_day, '%Y-%m-%d'))"""
+
+SCAN_AGREEMENT_CHECK_SQL = f"""WITH {DECODED_LINES},
+flags AS (
+    SELECT file_name,
+           len(fields) >= 24 AND fields[24] <> '' AS has_names,
+           length(fields[2]) >= 8 AS raw_time_ok,
+           ({TYPED_TIME}) IS NOT NULL AS typed_time_ok,
+           CASE WHEN len(fields) >= 24 AND fields[24] <> '' THEN len({topics_sql('fields[24]')}) ELSE 0 END AS n
+    FROM decoded
+)
+SELECT file_name,
+       count_if(has_names AND raw_time_ok)::BIGINT AS raw_records,
+       count_if(has_names AND typed_time_ok)::BIGINT AS typed_records,
+       coalesce(sum(CASE WHEN has_names AND raw_time_ok THEN n ELSE 0 END), 0)::BIGINT AS raw_mentions,
+       coalesce(sum(CASE WHEN has_names AND typed_time_ok THEN n ELSE 0 END), 0)::BIGINT AS typed_mentions
+FROM flags GROUP BY file_name"""
+
+REPEATED_RECORD_LINES_SQL = f"""WITH grouped AS (
+    SELECT file_name, line, count(*)::BIGINT AS copies, min(line_no) AS first_line_no
+    FROM gkg_lines GROUP BY file_name, line HAVING count(*) >= 2
+),
+decoded AS (SELECT *, {utf8_replacing_sql('line')} AS value FROM grouped)
+SELECT file_name, split_part(value, chr(9), 1) AS record_id, copies, first_line_no
+FROM decoded WHERE regexp_replace(value, '[ \\t\\n\\r\\f\\x0B]+', '', 'g') <> ''"""
+
+LATE_RECORD_PROFILE_SQL = f"""WITH {RECORDS},
+slotted AS (SELECT *, strptime(substr(file_name, 1, 14), '%Y%m%d%H%M%S') AS slot FROM records)
+SELECT file_name, count(*)::BIGINT AS records, count_if(ts < slot)::BIGINT AS late_records,
+       greatest(epoch(min(slot)) - epoch(min(ts)), 0)::BIGINT AS max_lateness_seconds
+FROM slotted GROUP BY file_name"""
+
+SEGMENT_COVERAGE_REPORT_SQL = """WITH listed AS (
+    SELECT strptime(substr(regexp_extract(path, '([^/]*)$', 1), 1, 14), '%Y%m%d%H%M%S') AS slot,
+           min(position) AS list_position, arg_min(published_at, position) AS published_at
+    FROM segment_index GROUP BY 1
+),
+sizes AS (
+    SELECT strptime(substr(file_name, 1, 14), '%Y%m%d%H%M%S') AS slot, count(*)::BIGINT AS lines
+    FROM gkg_lines GROUP BY 1
+),
+bounds AS (SELECT min(slot) AS lo, max(slot) AS hi FROM (SELECT slot FROM listed UNION ALL SELECT slot FROM sizes)),
+span AS (SELECT unnest(generate_series(lo, hi, INTERVAL 15 MINUTE)) AS slot FROM bounds),
+joined AS (
+    SELECT s.slot, l.list_position, l.published_at, coalesce(z.lines, 0)::BIGINT AS lines
+    FROM span s LEFT JOIN listed l ON l.slot = s.slot LEFT JOIN sizes z ON z.slot = s.slot
+)
+SELECT slot, list_position IS NOT NULL AS listed, list_position::BIGINT AS list_position,
+       (epoch(published_at) - epoch(slot + INTERVAL 15 MINUTE))::BIGINT AS lateness_seconds, lines,
+       coalesce(max(list_position) OVER (ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > list_position, false) AS out_of_order
+FROM joined"""
+
+REPLAYED_RECORD_MESSAGES_SQL = f"""SELECT {utf8_replacing_sql('key')} AS key, timestamp AS ts, count(*)::BIGINT AS copies,
+       arg_min("offset", (partition, "offset")) AS first_offset, list_sort(list(DISTINCT partition)) AS partitions
+FROM record_topic GROUP BY key, value, timestamp HAVING count(*) >= 2"""
+
+LAST_PUBLISHED_KEYS_SQL = f"""SELECT partition, {utf8_replacing_sql('arg_max(key, "offset")')} AS key
+FROM record_topic GROUP BY partition
+UNION ALL
+SELECT 0, '20150218230000-0' WHERE NOT EXISTS (SELECT 1 FROM record_topic)"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.operators import daily
 from topicpulse.operators.mentions import raw_record_topics, typed_record_topics
+from topicpulse.plans.sql_lines import DECODED_LINES, MENTIONS, topics_sql
 from topicpulse.session import prepare, run_dir
 from topicpulse.sinks.reports import daily_json_lines, daily_text_lines, read_daily_json, write_lines
 from topicpulse.sources.segments import read_lines, segment_range
@@ -109,3 +110,47 @@ def daily_results_round_trip_job(
     path = out_dir or run_dir(spark, "daily_results")
     write_lines(daily_json_lines(daily_top_results(daily_top_topics(read_lines(spark, data_dir), k))), path)
     return read_daily_json(spark, path)
+
+
+# Reference SQL (DuckDB over the input tables) for the jobs above.
+
+_COUNTS = f"""{MENTIONS},
+counts AS (SELECT day, topic, count(*)::BIGINT AS count FROM mentions GROUP BY day, topic)"""
+
+DAILY_TOP_TOPICS_SQL = f"""WITH {_COUNTS}
+SELECT day, topic, count, rank FROM (
+    SELECT *, (rank() OVER (PARTITION BY day ORDER BY count DESC))::INT AS rank FROM counts
+) WHERE rank <= 10"""
+
+SINGLE_DAY_TOP_TOPICS_SQL = f"""WITH {_COUNTS}
+SELECT day, topic, count, rank FROM (
+    SELECT *, (rank() OVER (PARTITION BY day ORDER BY count DESC))::INT AS rank FROM counts
+    WHERE day = DATE '2015-02-24'
+) WHERE rank <= 10"""
+
+DAILY_RESULTS_ROUND_TRIP_SQL = f"""WITH {_COUNTS},
+ranked AS (SELECT *, rank() OVER (PARTITION BY day ORDER BY count DESC) AS rank FROM counts)
+SELECT day, list(struct_pack(topic := topic, count := count) ORDER BY count DESC, topic) AS result
+FROM ranked WHERE rank <= 10 GROUP BY day"""
+
+DAILY_TOP_TOPICS_RAW_EXACT_SQL = f"""WITH {DECODED_LINES},
+raw AS (
+    SELECT substr(fields[2], 1, 4) || '-' || substr(fields[2], 5, 2) || '-' || substr(fields[2], 7, 2) AS day,
+           {topics_sql('fields[24]')} AS topics
+    FROM decoded WHERE len(fields) >= 24 AND fields[24] <> '' AND length(fields[2]) >= 8
+),
+counts AS (SELECT day, topic, count(*)::BIGINT AS count FROM (SELECT day, unnest(topics) AS topic FROM raw) GROUP BY day, topic)
+SELECT day, topic, count, position FROM (
+    SELECT *, (row_number() OVER (PARTITION BY day ORDER BY count DESC, topic))::INT AS position FROM counts
+) WHERE position <= 10"""
+
+DAILY_TOP_TOPICS_NONEMPTY_TEXT_SQL = f"""WITH {_COUNTS},
+kept AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY day ORDER BY count DESC, topic) AS position
+        FROM counts WHERE topic <> ''
+    ) WHERE position <= 10
+)
+SELECT day, '(' || strftime(day, '%Y-%m-%d') || ',' ||
+       string_agg('(' || topic || ',' || CAST(count AS VARCHAR) || ')', ', ' ORDER BY position) || ')' AS report
+FROM kept GROUP BY day"""

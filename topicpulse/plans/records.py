@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.operators import audits, daily, sketches
 from topicpulse.operators.mentions import explode_topics, record_mentions, typed_record_topics
+from topicpulse.plans.sql_lines import MENTIONS, RECORDS
 from topicpulse.session import prepare, run_dir
 from topicpulse.sources.segments import read_lines
 
@@ -63,3 +64,29 @@ def name_case_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(lowered, spellings, records)``: spellings the stream would merge."""
     prepare(spark)
     return audits.name_case_variants(read_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB over the input tables) for the jobs above.
+
+RECORD_MENTIONS_SQL = f"""WITH {MENTIONS}
+SELECT file_name, line_no, day, topic FROM mentions"""
+
+DAILY_TOPIC_COUNTS_SQL = f"""WITH {MENTIONS}
+SELECT day, topic, count(*)::BIGINT AS count FROM mentions GROUP BY day, topic"""
+
+RANKED_DAILY_TOPICS_SQL = f"""WITH {MENTIONS},
+counts AS (SELECT day, topic, count(*)::BIGINT AS count FROM mentions GROUP BY day, topic)
+SELECT day, topic, count, (rank() OVER (PARTITION BY day ORDER BY count DESC))::INT AS rank FROM counts"""
+
+DAILY_MENTION_BAG_SQL = f"""WITH {MENTIONS}
+SELECT day, list_sort(list(topic)) AS topics FROM mentions GROUP BY day"""
+
+DAILY_DISTINCT_TOPICS_SQL = f"""WITH {RECORDS}
+SELECT r.day, r.records, r.mentions, d.distinct_topics
+FROM (SELECT day, count(*)::BIGINT AS records, sum(len(topics))::BIGINT AS mentions FROM records GROUP BY day) r
+JOIN (SELECT day, count(DISTINCT t)::BIGINT AS distinct_topics
+      FROM (SELECT day, unnest(topics) AS t FROM records) GROUP BY day) d ON r.day = d.day"""
+
+NAME_CASE_VARIANTS_SQL = f"""WITH {MENTIONS}
+SELECT lower(topic) AS lowered, list_sort(list(DISTINCT topic)) AS spellings, count(*)::BIGINT AS records
+FROM mentions GROUP BY lower(topic) HAVING count(DISTINCT topic) >= 2"""
