@@ -9,7 +9,8 @@ from topicpulse.functions.ids import record_id_parts
 from topicpulse.functions.text import field
 from topicpulse.functions.times import id_minute, next_slot, parse_feed_time, slot_file_name, slot_start
 from topicpulse.operators import feed
-from topicpulse.schema import ID_FIELD, TIME_FIELD
+from topicpulse.plans.sql_lines import DECODED_LINES, TYPED_TIME, utf8_dropping_sql, utf8_replacing_sql
+from topicpulse.schema import ID_FIELD, RECORD_COLUMNS, TIME_FIELD
 from topicpulse.session import prepare, table_path
 from topicpulse.sources import segments
 
@@ -112,3 +113,102 @@ def segment_record_feed_job(
     lines = _lines(spark, data_dir)
     files = feed.selected_feed_files(read_segment_index(spark, data_dir), as_of, window_minutes)
     return feed.record_feed(lines, files)
+
+
+# Reference SQL (DuckDB over the input tables) for the jobs above.
+
+_TYPED_COLUMNS = ",\n       ".join(
+    f"nullif(fields[{i + 1}], '') AS {name}" if name not in ("DATE", "SourceCollectionIdentifier")
+    else (f"CASE WHEN regexp_full_match(fields[{i + 1}], '[0-9]{{14}}') THEN try_strptime(fields[{i + 1}], '%Y%m%d%H%M%S') END AS {name}"
+          if name == "DATE" else f"TRY_CAST(nullif(trim(fields[{i + 1}]), '') AS INTEGER) AS {name}")
+    for i, name in enumerate(RECORD_COLUMNS)
+)
+
+_NON_BLANK = "regexp_replace(value, '[ \\t\\n\\r\\f\\x0B]+', '', 'g') <> ''"
+
+TYPED_SEGMENT_SCAN_SQL = f"""WITH {DECODED_LINES}
+SELECT file_name, line_no,
+       {_TYPED_COLUMNS}
+FROM decoded WHERE {_NON_BLANK}"""
+
+RAW_SEGMENT_LINES_SQL = f"""WITH {DECODED_LINES}
+SELECT file_name, line_no, value FROM decoded"""
+
+LENIENT_UTF8_LINES_SQL = f"""SELECT file_name, line_no, {utf8_dropping_sql('line')} AS value FROM gkg_lines"""
+
+VALID_RAW_RECORDS_SQL = f"""WITH {DECODED_LINES}
+SELECT file_name, line_no, fields[1] AS record_id, fields[2] AS raw_time, fields[24] AS all_names
+FROM decoded WHERE len(fields) >= 24 AND fields[24] <> ''"""
+
+SEGMENT_RANGE_SCAN_SQL = f"""WITH {DECODED_LINES}
+SELECT file_name, line_no, nullif(fields[1], '') AS GKGRECORDID,
+       CASE WHEN regexp_full_match(fields[2], '[0-9]{{14}}') THEN try_strptime(fields[2], '%Y%m%d%H%M%S') END AS DATE,
+       nullif(fields[24], '') AS AllNames
+FROM decoded
+WHERE file_name >= '20150218230000' AND file_name < '20150220014501' AND {_NON_BLANK}"""
+
+FIRST_SEGMENTS_SCAN_SQL = f"""WITH {DECODED_LINES},
+chosen AS (
+    SELECT regexp_extract(path, '([^/]*)$', 1) AS file_name, min(position) AS position
+    FROM (SELECT * FROM segment_index ORDER BY position LIMIT 100) GROUP BY 1
+)
+SELECT c.position, d.file_name, d.line_no, d.value FROM decoded d JOIN chosen c ON c.file_name = d.file_name"""
+
+RECENT_SEGMENTS_SCAN_SQL = f"""WITH {DECODED_LINES}
+SELECT file_name, line_no, value FROM decoded
+WHERE file_name >= '20150218230000' AND file_name < '20150218234501'"""
+
+RECORD_ID_PARTS_SQL = f"""WITH {DECODED_LINES},
+ids AS (
+    SELECT file_name, line_no, fields[1] AS record_id,
+           CASE WHEN regexp_full_match(fields[1], '\\+?[0-9]+-\\+?[0-9]+-*') THEN
+                TRY_CAST(regexp_extract(fields[1], '^\\+?([0-9]+)-', 1) AS BIGINT) END AS s,
+           CASE WHEN regexp_full_match(fields[1], '\\+?[0-9]+-\\+?[0-9]+-*') THEN
+                TRY_CAST(regexp_extract(fields[1], '^\\+?[0-9]+-\\+?([0-9]+)', 1) AS BIGINT) END AS q
+    FROM decoded WHERE fields[1] <> ''
+)
+SELECT file_name, line_no, record_id,
+       CASE WHEN s IS NOT NULL AND q IS NOT NULL THEN s ELSE 0 END::BIGINT AS stamp,
+       CASE WHEN s IS NOT NULL AND q IS NOT NULL THEN q ELSE 0 END::BIGINT AS seq
+FROM ids"""
+
+RECORD_SEGMENT_SLOTS_SQL = f"""WITH {DECODED_LINES},
+timed AS (
+    SELECT file_name, line_no,
+           CASE WHEN regexp_full_match(substr(fields[1], 1, 12), '[0-9]{{12}}') THEN try_strptime(substr(fields[1], 1, 12), '%Y%m%d%H%M') END AS id_minute,
+           {TYPED_TIME} AS event_time
+    FROM decoded WHERE len(fields) >= 2
+)
+SELECT file_name, line_no, id_minute, event_time,
+       time_bucket(INTERVAL 15 MINUTE, event_time) AS slot_start,
+       strftime(time_bucket(INTERVAL 15 MINUTE, event_time), '%Y%m%d%H%M') || '00.gkg.csv' AS slot_file,
+       time_bucket(INTERVAL 15 MINUTE, event_time) + INTERVAL 15 MINUTE AS next_slot
+FROM timed"""
+
+_SPREAD = """numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS i,
+           count(*) OVER (PARTITION BY file_name) AS n,
+           first(value ORDER BY line_no) OVER (PARTITION BY file_name) AS first_value
+    FROM texts
+),
+timed AS (
+    SELECT *, coalesce(
+               CASE WHEN regexp_full_match(substr(first_value, 1, 12), '[0-9]{12}') THEN try_strptime(substr(first_value, 1, 12), '%Y%m%d%H%M') END,
+               strptime(substr(file_name, 1, 14), '%Y%m%d%H%M%S')) AS start
+    FROM numbered
+)"""
+
+SEGMENT_EVENT_TIMES_SQL = f"""WITH texts AS (SELECT file_name, line_no, {utf8_replacing_sql('line')} AS value FROM gkg_lines),
+{_SPREAD}
+SELECT file_name, line_no, make_timestamp((epoch_ms(start) + i * (900000 // n)) * 1000) AS ts FROM timed"""
+
+SEGMENT_RECORD_FEED_SQL = f"""WITH chosen AS (
+    SELECT DISTINCT regexp_extract(path, '([^/]*)$', 1) AS file_name FROM segment_index
+    WHERE regexp_extract(path, '([^/]*)$', 1) >= '20150218230000'
+),
+texts AS (
+    SELECT l.file_name, l.line_no, {utf8_dropping_sql('l.line')} AS value
+    FROM gkg_lines l JOIN chosen c ON c.file_name = l.file_name
+),
+{_SPREAD}
+SELECT split_part(value, chr(9), 1) AS key, value, make_timestamp((epoch_ms(start) + i * (900000 // n)) * 1000) AS ts FROM timed"""

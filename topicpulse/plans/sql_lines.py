@@ -96,3 +96,85 @@ MENTIONS = f"""{RECORDS},
 mentions AS (
     SELECT file_name, line_no, day, unnest(topics) AS topic FROM records
 )"""
+
+
+def long_from_bytes_sql(blob: str) -> str:
+    """SQL text reading an 8-byte big-endian signed integer, else null."""
+    unsigned = f"('0x' || hex({blob}))::UBIGINT::HUGEINT"
+    return (
+        f"CASE WHEN octet_length({blob}) = 8 THEN "
+        f"({unsigned} - CASE WHEN {unsigned} >= 9223372036854775808 THEN 18446744073709551616 ELSE 0 END)::BIGINT END"
+    )
+
+
+#: CTE ``updates(name, count, ts, ord)`` of valid count changelog messages.
+COUNT_UPDATES = f"""updates AS (
+    SELECT {utf8_replacing_sql('key')} AS name, {long_from_bytes_sql('value')} AS count, timestamp AS ts,
+           (timestamp, partition, "offset") AS ord
+    FROM count_updates
+    WHERE key IS NOT NULL AND octet_length(value) = 8
+)"""
+
+#: CTE ``occurrences(key, name, ts)``: names of record messages as the stream counts them.
+MESSAGE_NAMES = f"""messages AS (
+    SELECT row_number() OVER () AS msg, {utf8_replacing_sql('key')} AS key, timestamp AS ts,
+           string_split({utf8_replacing_sql('value')}, chr(9)) AS fields
+    FROM record_topic
+),
+usable AS (
+    SELECT msg, key, ts, regexp_replace(fields[24], ';+$', '') AS stripped
+    FROM messages WHERE len(fields) >= 24 AND fields[24] <> ''
+),
+entries AS (
+    SELECT msg, key, ts, split_part(e, ',', 1) AS name, pos
+    FROM (SELECT msg, key, ts, unnest(string_split(stripped, ';')) AS e,
+                 generate_subscripts(string_split(stripped, ';'), 1) AS pos
+          FROM usable WHERE stripped <> '')
+),
+firsts AS (SELECT msg, key, ts, name, min(pos) AS first_pos FROM entries GROUP BY msg, key, ts, name),
+lasts AS (SELECT msg, arg_max(name, first_pos) AS last_name, count(*) AS k FROM firsts GROUP BY msg),
+occurrences AS (
+    SELECT f.key, lower(f.name) AS name, f.ts FROM firsts f JOIN lasts l ON l.msg = f.msg
+    WHERE NOT (f.name = '' AND l.last_name = '' AND l.k > 1)
+    UNION ALL
+    SELECT key, '' AS name, ts FROM usable WHERE stripped = ''
+)"""
+
+#: CTE ``trailing_log(name, ts, delta, count)`` on top of ``occurrences``.
+TRAILING_LOG = f"""{MESSAGE_NAMES},
+trailing_events AS (
+    SELECT name, ts, 1 AS delta FROM occurrences
+    UNION ALL
+    SELECT name, ts + INTERVAL 1 HOUR AS ts, -1 AS delta FROM occurrences
+),
+trailing_log AS (
+    SELECT name, ts, delta::INT AS delta,
+           (sum(delta) OVER (PARTITION BY name ORDER BY ts, delta ROWS UNBOUNDED PRECEDING))::BIGINT AS count
+    FROM trailing_events
+)"""
+
+
+def leaderboard_sql(n: int = 100) -> str:
+    """Per-tick top-n changes from a CTE ``updates(name, count, ts, ord)``, by brute force."""
+    return f"""coalesced AS (
+    SELECT date_trunc('second', ts) AS tick, name, arg_max(count, ord) AS count FROM updates GROUP BY 1, 2
+),
+ticks AS (SELECT DISTINCT tick FROM coalesced),
+names AS (SELECT DISTINCT name FROM coalesced),
+grid AS (SELECT t.tick, n.name FROM ticks t CROSS JOIN names n),
+state AS (
+    SELECT g.tick, g.name, c.count FROM grid g ASOF JOIN coalesced c ON g.name = c.name AND g.tick >= c.tick
+),
+top AS (
+    SELECT tick, name, count FROM (
+        SELECT *, row_number() OVER (PARTITION BY tick ORDER BY count DESC, name) AS r FROM state WHERE count > 0
+    ) WHERE r <= {n}
+),
+steps AS (SELECT tick, lag(tick) OVER (ORDER BY tick) AS prev FROM ticks),
+cur AS (SELECT s.tick, t.name, t.count FROM steps s JOIN top t ON t.tick = s.tick),
+prv AS (SELECT s.tick, t.name, t.count FROM steps s JOIN top t ON t.tick = s.prev)
+SELECT tick, name, count FROM cur c
+WHERE NOT EXISTS (SELECT 1 FROM prv p WHERE p.tick = c.tick AND p.name = c.name AND p.count = c.count)
+UNION ALL
+SELECT tick, name, 0::BIGINT AS count FROM prv p
+WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.tick = p.tick AND c.name = p.name)"""
