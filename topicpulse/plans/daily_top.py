@@ -16,7 +16,13 @@ from topicpulse.operators import daily
 from topicpulse.operators.mentions import raw_record_topics, typed_record_topics
 from topicpulse.plans.sql_lines import DECODED_LINES, MENTIONS, topics_sql
 from topicpulse.session import prepare, run_dir
-from topicpulse.sinks.reports import daily_json_lines, daily_text_lines, read_daily_json, write_lines
+from topicpulse.sinks.reports import (
+    daily_json_lines,
+    daily_text_lines,
+    read_daily_json,
+    write_daily_json_arrays,
+    write_lines,
+)
 from topicpulse.sources.segments import read_lines, segment_range
 
 
@@ -43,15 +49,19 @@ def daily_top_topics_job(
     Files are chosen by slot from their names (all by default, or
     ``first``..``last`` as ``yyyy-MM-dd HH:mm``), read with the fixed
     record schema, and the results are written as one JSON line per day to
-    ``out_dir`` (a fresh folder under the shared folder by default).
-    Returns the ranked rows ``(day, topic, count, rank)``.
+    ``out_dir/json`` (``out_dir`` is a fresh folder under the shared folder
+    by default). The ranked rows are written once to ``out_dir/ranked``, the
+    JSON lines are nested from that small table, and the ranked table is
+    returned as ``(day, topic, count, rank)``.
     """
     prepare(spark)
     lines = read_lines(spark, data_dir)
     if first is not None or last is not None:
         lines = segment_range(lines, first=first or "2015-02-18 23:00", last=last, preset=None)
-    top = daily_top_topics(lines, k)
-    write_lines(daily_json_lines(daily_top_results(top)), out_dir or run_dir(spark, "daily_top_topics"))
+    out = out_dir or run_dir(spark, "daily_top_topics")
+    daily_top_topics(lines, k).write.parquet(f"{out}/ranked")
+    top = spark.read.parquet(f"{out}/ranked")
+    write_lines(daily_json_lines(daily_top_results(top)), f"{out}/json")
     return top
 
 
@@ -73,12 +83,14 @@ def daily_top_topics_raw_exact_job(
     """
     prepare(spark)
     counts = daily.daily_topic_counts(raw_record_topics(read_lines(spark, data_dir)))
-    top = daily.top_topics_exact(counts, k)
+    out = out_dir or run_dir(spark, "daily_top_topics_raw_exact")
+    daily.top_topics_exact(counts, k).write.parquet(f"{out}/ranked")
+    top = spark.read.parquet(f"{out}/ranked")
     nested = daily.nest_results(top)
     json_lines = nested.select(
         F.to_json(F.struct(F.col("day").alias("data"), F.col("result").alias("result"))).alias("value")
     )
-    write_lines(json_lines, out_dir or run_dir(spark, "daily_top_topics_raw_exact"))
+    write_lines(json_lines, f"{out}/json")
     return top
 
 
@@ -93,8 +105,10 @@ def daily_top_topics_nonempty_text_job(
     prepare(spark)
     counts = daily.daily_topic_counts(typed_record_topics(read_lines(spark, data_dir)))
     top = daily.top_topics_exact(counts, k, drop_empty=True)
-    report = daily_text_lines(daily.nest_results(top))
-    write_lines(report, out_dir or run_dir(spark, "daily_top_topics_nonempty_text"), column="report")
+    out = out_dir or run_dir(spark, "daily_top_topics_nonempty_text")
+    daily_text_lines(daily.nest_results(top)).write.parquet(f"{out}/reports")
+    report = spark.read.parquet(f"{out}/reports")
+    write_lines(report, f"{out}/text", column="report")
     return report
 
 
@@ -103,13 +117,23 @@ def daily_results_round_trip_job(
 ) -> DataFrame:
     """Write the flagship's results as JSON lines and read them back.
 
-    Returns ``(day, result)`` as read from the written folder, so the saved
+    The results are saved once as Parquet, then written both as JSON lines
+    (``out_dir/lines``) and as monthly JSON arrays (``out_dir/arrays``).
+    Returns ``(day, result)`` as read from the JSON lines, so the saved
     format itself is what gets checked.
     """
     prepare(spark)
-    path = out_dir or run_dir(spark, "daily_results")
-    write_lines(daily_json_lines(daily_top_results(daily_top_topics(read_lines(spark, data_dir), k))), path)
-    return read_daily_json(spark, path)
+    out = out_dir or run_dir(spark, "daily_results")
+    daily_top_results(daily_top_topics(read_lines(spark, data_dir), k)).write.parquet(f"{out}/results")
+    results = spark.read.parquet(f"{out}/results")
+    write_lines(daily_json_lines(results), f"{out}/lines")
+    write_daily_json_arrays(results, f"{out}/arrays")
+    return read_daily_json(spark, f"{out}/lines")
+
+
+def read_daily_results_arrays(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(day, result)`` read back from the array files of a round trip."""
+    return read_daily_json(spark, f"{out_dir}/arrays", multiline=True)
 
 
 # Reference SQL (DuckDB over the input tables) for the jobs above.

@@ -40,8 +40,18 @@ _SPLIT_STRIDE = 1 << 28
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``gkg_lines`` table of a data folder: ``(file_name, line_no, line)``."""
-    return spark.read.parquet(table_path(data_dir, "gkg_lines"))
+    """The ``gkg_lines`` table of a data folder: ``(file_name, line_no, line)``.
+
+    A large table scans as many splits as it has row groups, which keeps
+    every core busy. A table that plans fewer splits than the session has
+    cores (a small sample in a single row group) is spread round-robin, so
+    the per-line decoding does not run in one task.
+    """
+    lines = spark.read.parquet(table_path(data_dir, "gkg_lines"))
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
+    return lines
 
 
 def read_segment_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -84,8 +94,16 @@ def lenient(lines: DataFrame) -> DataFrame:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Decoded lines plus ``fields``, the tab-separated fields."""
-    return decoded(lines).withColumn("fields", split_fields(F.col("value")))
+    """Decoded lines plus ``fields``, the tab-separated fields.
+
+    ``value`` and ``fields`` come out of a one-row generator. Filters on
+    them then stay above it; Catalyst would otherwise push each filter below
+    the projection and decode and split a line once per reference to a field.
+    """
+    text = utf8_replacing(F.col("line"))
+    staged = lines.select("file_name", "line_no", text.alias("_text"))
+    pair = F.struct(F.col("_text").alias("value"), split_fields(F.col("_text")).alias("fields"))
+    return staged.select("file_name", "line_no", F.inline(F.array(pair)))
 
 
 def _typed_columns(fields: Column) -> list[Column]:
