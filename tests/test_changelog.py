@@ -109,9 +109,13 @@ def test_leaderboard_changes_match_replay_over_chunks(spark):
         seen.add((tick, name))
         ticks.append((tick, name, rng.choice([0, 1, 2, 3, 5, 8, 13])))
     df = spark.createDataFrame(ticks, "tick timestamp, name string, count bigint")
+    want = brute_leaderboard(ticks, 5)
     for chunk in (60, 600, 100000):
         got = sorted(tuple(r) for r in leaderboard.leaderboard_changes(df, 5, chunk_seconds=chunk).collect())
-        assert got == brute_leaderboard(ticks, 5), chunk
+        assert got == want, chunk
+    for size in (7, 40, 1000):
+        got = sorted(tuple(r) for r in leaderboard.leaderboard_changes(df, 5, min_chunk_updates=size).collect())
+        assert got == want, size
 
 
 def test_running_sums_and_positions_across_buckets(spark):
