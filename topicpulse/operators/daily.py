@@ -64,11 +64,16 @@ def nest_results(top: DataFrame) -> DataFrame:
 def daily_mention_bag(records: DataFrame) -> DataFrame:
     """``(day, topics)``: all topics of a day's records, repeats kept, sorted.
 
-    The bag is the output itself, so a day's list is built in one task; the
-    sort happens once per day on the concatenated list.
+    The bag is the output itself, so each day ends up in one row. Mentions
+    are first counted per ``(day, topic)`` with a partial aggregate, so only
+    distinct topics and their counts cross the shuffle (a name carried by a
+    large share of all records becomes one pair); the sorted pairs are then
+    expanded in one expression.
     """
-    mentions = explode_topics(records, "day")
-    return mentions.groupBy("day").agg(F.sort_array(F.collect_list("topic")).alias("topics"))
+    counts = daily_topic_counts(records)
+    pairs = F.sort_array(F.collect_list(F.struct("topic", "count")))
+    expanded = F.flatten(F.transform(pairs, lambda p: F.array_repeat(p["topic"], p["count"].cast("int"))))
+    return counts.groupBy("day").agg(expanded.alias("topics"))
 
 
 def daily_distinct_topics(records: DataFrame) -> DataFrame:
