@@ -2,10 +2,11 @@
 
 Plan shape: mentions are counted with a partial (map-side) and a final hash
 aggregate on ``(day, topic)``, so even a name carried by a large share of
-all records collapses to one row per task before the shuffle. Ranking then
-partitions by day; with a literal ``k`` Spark adds a partial
+all records collapses to one row per task before the shuffle. Top-k
+ranking then partitions by day; with a literal ``k`` Spark adds a partial
 ``WindowGroupLimit`` before that shuffle, so each day's task only sees the
-leading candidates of every partition.
+leading candidates of every partition. Full ranking of every topic works on
+the day's distinct count values, never on all of a day's topics at once.
 """
 
 from __future__ import annotations
@@ -25,14 +26,30 @@ def rank_topics(counts: DataFrame) -> DataFrame:
     """Adds ``rank``: 1 plus the number of the day's topics with a higher count.
 
     Ties share a rank and leave gaps. No tie-break is added on purpose.
+
+    A window over a whole day would sort all of that day's topics in one
+    task. The rank depends only on the count, so it is computed on the
+    day's distinct count values instead: ``(day, count, topics)`` has at
+    most sqrt(2 * mentions) rows per day (distinct counts add up to at most
+    the day's mentions), and a running sum over it gives each count's rank.
+    The ranks are joined back on ``(day, count)``; Spark broadcasts that
+    table when its measured size is under the broadcast threshold, and
+    adaptive skew handling splits a heavy ``(day, count)`` such as count 1.
     """
-    w = Window.partitionBy("day").orderBy(F.col("count").desc())
-    return counts.withColumn("rank", F.rank().over(w))
+    levels = counts.groupBy("day", "count").agg(F.count(F.lit(1)).alias("_tied"))
+    higher = Window.partitionBy("day").orderBy(F.col("count").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = levels.select("day", "count", (F.coalesce(F.sum("_tied").over(higher), F.lit(0)) + 1).cast("int").alias("rank"))
+    return counts.join(ranks, ["day", "count"]).select(*counts.columns, "rank")
 
 
 def top_topics_with_ties(counts: DataFrame, k: int = 10) -> DataFrame:
-    """``(day, topic, count, rank)`` with ``rank <= k``; a day may exceed k rows."""
-    return rank_topics(counts).where(F.col("rank") <= k)
+    """``(day, topic, count, rank)`` with ``rank <= k``; a day may exceed k rows.
+
+    With a literal ``k`` the day window gets a partial ``WindowGroupLimit``
+    before its shuffle, so a day's task sees only each partition's leaders.
+    """
+    w = Window.partitionBy("day").orderBy(F.col("count").desc())
+    return counts.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
 
 
 def top_topics_exact(counts: DataFrame, k: int = 10, drop_empty: bool = False) -> DataFrame:
