@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Spark setting that names a folder every executor can reach.
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -49,3 +49,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of one input table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def staged(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh table under the shared folder and read it back.
+
+    Used where a plan reads an expensive intermediate more than once (a size
+    probe, then the work itself): the intermediate is computed once, its
+    lineage ends at the written table, and a lost executor only costs the
+    tasks that read it, not a rerun of every shuffle before it.
+    """
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
