@@ -50,5 +50,9 @@ def nonempty(value: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    """True for a line holding nothing but white space."""
-    return F.regexp_replace(text, r"\s+", "") == ""
+    """True for a line holding nothing but white space.
+
+    Tested as "no non-space character": the search stops at the first
+    character of a normal line instead of rewriting the whole line.
+    """
+    return ~text.rlike(r"\S")

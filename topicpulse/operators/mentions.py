@@ -22,18 +22,19 @@ from topicpulse.sources.segments import time_and_names, with_fields
 def typed_record_topics(lines: DataFrame) -> DataFrame:
     """Records of the typed reading: ``(file_name, line_no, DATE, day, topics)``.
 
-    Records without a valid time or names are dropped here.
+    Records without a valid time or names are dropped here. The time and
+    the names come out of a one-row generator, so the validity filters and
+    the filter Catalyst infers from a later ``explode`` (non-empty topics)
+    stay above it; pushed below, each would parse the time or split the
+    names a second time per line.
     """
-    records = time_and_names(lines).where(
-        F.col("DATE").isNotNull() & F.col("AllNames").isNotNull()
-    )
-    return records.select(
-        "file_name",
-        "line_no",
-        "DATE",
-        F.to_date("DATE").alias("day"),
-        entry_names(F.col("AllNames")).alias("topics"),
+    row = F.struct(F.col("DATE").alias("DATE"), entry_names(F.col("AllNames")).alias("topics"))
+    records = (
+        time_and_names(lines)
+        .select("file_name", "line_no", F.inline(F.array(row)))
+        .where(F.col("DATE").isNotNull() & F.col("topics").isNotNull())
     )
+    return records.select("file_name", "line_no", "DATE", F.to_date("DATE").alias("day"), "topics")
 
 
 def raw_record_topics(lines: DataFrame) -> DataFrame:
