@@ -21,14 +21,14 @@ def read_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "daily_reports"))
 
 
-def _usable_report(parsed: Column, line: Column) -> Column:
+def _usable_report(parsed: Column, is_json: Column) -> Column:
     day_text = parsed["data"]
     items_ok = F.forall(
         parsed["result"],
         lambda i: i.isNotNull() & i["topic"].isNotNull() & i["count"].isNotNull(),
     )
     return (
-        F.try_parse_json(line).isNotNull()
+        is_json
         & parsed.isNotNull()
         & day_text.rlike(_DAY_TEXT)
         & F.try_to_date(day_text, "yyyy-MM-dd").isNotNull()
@@ -46,8 +46,11 @@ def parse_daily_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     order; ``quarantine`` keeps the unusable lines' text.
     """
     lines = reports.select("line").distinct()
-    parsed = lines.select("line", F.from_json("line", DAILY_RESULT_SCHEMA).alias("p"))
-    usable = _usable_report(F.col("p"), F.col("line"))
+    # Parsed in a one-row generator, so the usability filter stays above
+    # the parse instead of being pushed below it and parsing each line again.
+    row = F.struct(F.from_json("line", DAILY_RESULT_SCHEMA).alias("p"), F.try_parse_json("line").isNotNull().alias("_json"))
+    parsed = lines.select("line", F.inline(F.array(row)))
+    usable = _usable_report(F.col("p"), F.col("_json"))
     results = parsed.where(usable).select(
         F.to_date(F.col("p.data"), "yyyy-MM-dd").alias("day"), F.col("p.result").alias("result")
     )
@@ -99,11 +102,12 @@ def parse_update_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     payload)`` of payloads that do not parse.
     """
     text = F.regexp_replace(F.col("payload"), r"^\s+|\s+\z", "")
-    parsed = messages.select(
-        "tick", "payload", F.from_json(text, ArrayType(UPDATE_ITEM)).alias("items"), F.try_parse_json(text).alias("v")
-    )
+    # Parsed in a one-row generator, so the usability filter stays above
+    # the parse instead of being pushed below it and parsing each payload again.
+    row = F.struct(F.from_json(text, ArrayType(UPDATE_ITEM)).alias("items"), F.try_parse_json(text).isNotNull().alias("_json"))
+    parsed = messages.select("tick", "payload", F.inline(F.array(row)))
     usable = (
-        F.col("v").isNotNull()
+        F.col("_json")
         & F.col("items").isNotNull()
         & F.forall("items", lambda i: i.isNotNull() & i["name"].isNotNull() & i["count"].isNotNull())
     )

@@ -84,7 +84,8 @@ def count_updates(topic: DataFrame) -> DataFrame:
     ``order`` = (timestamp, partition, offset) totally orders the updates; a
     resent message is an update like any other.
     """
-    decoded = decode_counts(topic)
-    return decoded.where(F.col("name").isNotNull() & F.col("count").isNotNull()).select(
-        "name", "count", "ts", F.struct("ts", "partition", "seq").alias("order")
-    )
+    # A decoded name is null exactly when the key is, and a decoded count
+    # exactly when the value is not 8 bytes: testing the raw columns keeps
+    # the decoding out of the pushed-down filter, so it runs once per message.
+    valid = topic.where(F.col("key").isNotNull() & (F.octet_length("value") == 8))
+    return decode_counts(valid).select("name", "count", "ts", F.struct("ts", "partition", "seq").alias("order"))
