@@ -42,6 +42,38 @@ def test_trailing_log_matches_brute_force(spark):
     assert len(got) == 2 * len(occ)
 
 
+def test_tick_counts_equal_last_log_count_per_tick(spark):
+    rng = random.Random(11)
+    occ = [
+        (rng.choice(["a", "b", "c"]), T0 + dt.timedelta(seconds=rng.randrange(0, 9000), microseconds=rng.randrange(0, 10**6)))
+        for _ in range(400)
+    ]
+    # Arrival and expiry inside one second, and two arrivals at one instant.
+    occ += [("a", T0 + dt.timedelta(microseconds=900_000)), ("a", T0 + dt.timedelta(hours=1, microseconds=100_000))]
+    occ += [("d", T0), ("d", T0)]
+    df = spark.createDataFrame([("k", n, t) for n, t in occ], "key string, name string, ts timestamp")
+    brute = brute_trailing_log(occ, dt.timedelta(hours=1))
+    last = {}
+    for name, ts, _, count in brute:
+        last[(ts.replace(microsecond=0), name)] = count
+    for tick_seconds in (1, 60):
+        got = trailing.trailing_tick_counts(df, 3600, tick_seconds, bucket_seconds=1800)
+        want = leaderboard.ticks_from_updates(trailing.log_updates(trailing.trailing_count_log(df, 3600)), tick_seconds)
+        assert sorted(got.collect()) == sorted(want.select("tick", "name", "count").collect())
+    got = {(r["tick"], r["name"]): r["count"] for r in trailing.trailing_tick_counts(df, 3600, 1).collect()}
+    assert got == last
+
+
+def test_tick_counts_on_record_topic(spark, sf_small):
+    from topicpulse.plans.changelog import _occurrences
+
+    occ = _occurrences(spark, sf_small)
+    got = trailing.trailing_tick_counts(occ)
+    want = leaderboard.ticks_from_updates(trailing.log_updates(trailing.trailing_count_log(occ)), 1)
+    assert got.exceptAll(want.select("tick", "name", "count")).count() == 0
+    assert want.select("tick", "name", "count").exceptAll(got).count() == 0
+
+
 def test_hourly_top_names(spark):
     occ = [("a", T0 + dt.timedelta(minutes=10)), ("a", T0 + dt.timedelta(minutes=60)), ("b", T0 + dt.timedelta(minutes=61))]
     df = spark.createDataFrame([("k", n, t) for n, t in occ], "key string, name string, ts timestamp")

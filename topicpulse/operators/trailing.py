@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.functions.names import stream_names
 from topicpulse.functions.text import field, split_fields
+from topicpulse.operators.histogram import tick_of
 from topicpulse.operators.ordered import running_sums
 from topicpulse.schema import NAMES_FIELD
 
@@ -70,6 +71,25 @@ def trailing_count_log(
     ).select("name", "ts", F.col("delta").cast("int").alias("delta"), "count")
 
 
+def trailing_tick_counts(
+    occurrences: DataFrame, window_seconds: int = 3600, tick_seconds: int = 1, bucket_seconds: int = 3600
+) -> DataFrame:
+    """``(tick, name, count)``: each name's trailing count at the end of every
+    tick in which it has an arrival or an expiry.
+
+    The count after a tick's last event is the running sum of the name's
+    net change per tick, whatever the order inside the tick, so the +1/-1
+    events are first summed per ``(name, tick)`` (a partial aggregate that
+    combines a busy name's events before the shuffle) and the running sum
+    runs over those sums instead of over every event. Equal to the last
+    changelog count of each name and tick.
+    """
+    events = count_events(occurrences, window_seconds)
+    net = events.groupBy(tick_of(F.col("ts"), tick_seconds).alias("tick"), "name").agg(F.sum("delta").alias("net"))
+    bucket = F.floor(F.unix_seconds("tick") / bucket_seconds)
+    return running_sums(net, ["name"], [F.col("tick").asc()], "net", bucket, "count").select("tick", "name", "count")
+
+
 def log_updates(log: DataFrame) -> DataFrame:
     """The changelog as updates ``(name, count, ts, order)``.
 

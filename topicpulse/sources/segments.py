@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from topicpulse.functions.text import field, is_blank, nonempty, split_fields, utf8_dropping, utf8_replacing
 from topicpulse.functions.times import FEED_TIME_FORMAT, SEGMENT_SUFFIX, parse_feed_time
 from topicpulse.schema import ID_FIELD, NAMES_FIELD, RECORD_SCHEMA, TIME_FIELD
-from topicpulse.session import table_path
+from topicpulse.session import spread_splits, table_path
 
 #: First slot of the feed's archive, the default start of a slot range.
 FIRST_SLOT = "2015-02-18 23:00"
@@ -47,11 +47,7 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     cores (a small sample in a single row group) is spread round-robin, so
     the per-line decoding does not run in one task.
     """
-    lines = spark.read.parquet(table_path(data_dir, "gkg_lines"))
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
-    return lines
+    return spread_splits(spark.read.parquet(table_path(data_dir, "gkg_lines")))
 
 
 def read_segment_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

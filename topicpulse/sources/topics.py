@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from topicpulse.functions.codec import long_from_bytes
 from topicpulse.functions.text import utf8_replacing
 from topicpulse.schema import TOPIC_SCHEMA
-from topicpulse.session import table_path
+from topicpulse.session import spread_splits, table_path
 
 #: Table names of the two topics inside a data folder.
 RECORD_TOPIC = "record_topic"
@@ -23,8 +23,9 @@ COUNT_TOPIC = "count_updates"
 
 
 def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A saved topic table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """A saved topic table of a data folder (spread over the cores when it
+    plans fewer splits than that, as messages are decoded row by row)."""
+    return spread_splits(spark.read.parquet(table_path(data_dir, name)))
 
 
 def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
