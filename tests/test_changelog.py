@@ -74,6 +74,41 @@ def test_tick_counts_on_record_topic(spark, sf_small):
     assert want.select("tick", "name", "count").exceptAll(got).count() == 0
 
 
+def test_hourly_top_snapshots_match_brute_force(spark):
+    rng = random.Random(5)
+    rows = []
+    for seq in range(500):
+        ts = T0 + dt.timedelta(minutes=rng.randrange(0, 600))
+        rows.append((rng.choice("abcdefgh"), rng.choice([0, 0, 1, 2, 3, 5, -1]), ts, rng.randrange(0, 2), seq))
+    # On the hour, a resend at the same instant, and a quiet gap of two hours.
+    rows += [("z", 9, T0 + dt.timedelta(hours=2), 0, 900), ("z", 9, T0 + dt.timedelta(hours=2), 1, 901)]
+    rows += [("y", 4, T0 + dt.timedelta(hours=13, minutes=1), 0, 902)]
+    df = spark.createDataFrame(rows, "name string, count bigint, ts timestamp, partition int, seq int").select(
+        "name", "count", "ts", F.struct("ts", "partition", "seq").alias("order")
+    )
+    n = 3
+    first = min(r[2] for r in rows)
+    last = max(r[2] for r in rows)
+
+    def ceil_hour(t):
+        floor = t.replace(minute=0, second=0, microsecond=0)
+        return floor if floor == t else floor + dt.timedelta(hours=1)
+
+    want = []
+    hour = ceil_hour(first)
+    while hour <= ceil_hour(last):
+        state = {}
+        for name, count, ts, part, seq in sorted(rows, key=lambda r: (r[2], r[3], r[4])):
+            if ts <= hour:
+                state[name] = count
+        ranked = sorted(((-c, name) for name, c in state.items() if c != 0))[:n]
+        want += [(hour, name, -neg, i + 1) for i, (neg, name) in enumerate(ranked)]
+        hour += dt.timedelta(hours=1)
+    got = sorted(tuple(r) for r in histogram.hourly_top_snapshots(df, n).collect())
+    assert got == sorted(want)
+    assert any(r[0] == T0 + dt.timedelta(hours=12) for r in want)
+
+
 def test_hourly_top_names(spark):
     occ = [("a", T0 + dt.timedelta(minutes=10)), ("a", T0 + dt.timedelta(minutes=60)), ("b", T0 + dt.timedelta(minutes=61))]
     df = spark.createDataFrame([("k", n, t) for n, t in occ], "key string, name string, ts timestamp")
