@@ -18,7 +18,7 @@ def entry_names(all_names: Column) -> Column:
     name. A name is the text before the entry's first comma, untrimmed and
     case-sensitive, so an entry of commas only gives the empty name.
     """
-    stripped = F.regexp_replace(all_names, r";+\z", "")
+    stripped = F.rtrim(all_names, F.lit(";"))
     entries = F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, ";", -1)
     )
