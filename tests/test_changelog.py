@@ -185,6 +185,22 @@ def test_leaderboard_changes_match_replay_over_chunks(spark):
         assert got == want, size
 
 
+def test_leaderboard_with_few_busy_names_over_many_static_ones(spark):
+    rng = random.Random(17)
+    # Thirty names set once, then two names updated at almost every tick,
+    # swinging above and below the static ones.
+    ticks = [(T0, f"s{i:02d}", 10 + i) for i in range(30)]
+    for second in range(1, 1500):
+        for name in ("hot", "warm"):
+            if rng.random() < 0.9:
+                ticks.append((T0 + dt.timedelta(seconds=second), name, rng.choice([0, 5, 25, 33, 38, 60])))
+    df = spark.createDataFrame(ticks, "tick timestamp, name string, count bigint")
+    want = brute_leaderboard(ticks, 5)
+    for size in (10, 200, 5000):
+        got = sorted(tuple(r) for r in leaderboard.leaderboard_changes(df, 5, min_chunk_updates=size).collect())
+        assert got == want, size
+
+
 def test_running_sums_and_positions_across_buckets(spark):
     rng = random.Random(11)
     rows = [(i, rng.choice("xyz"), rng.randint(1, 3)) for i in range(200)]
