@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicpulse.llm.texts import small_or_shuffled, staged
+from topicpulse.llm.texts import small_or_shuffled
+from topicpulse.session import staged
 
 #: (host, path, verdict): a rule fits its host and all subdomains, for paths that start with its path.
 RULES = (

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from topicpulse.session import staged, table_path
+from topicpulse.session import table_path
 
 #: Rows of a written table up to which it is sent to every executor whole.
 BROADCAST_ROWS = 1_000_000
@@ -59,16 +61,51 @@ def part_of_five(column: str | Column) -> Column:
     return F.crc32(F.coalesce(column.cast("string"), F.lit("")).cast("binary")) % 5
 
 
-def batches_of(items: Iterator, size: int) -> Iterator[list]:
-    """``items`` in lists of ``size``, the last one shorter."""
-    held = []
-    for item in items:
-        held.append(item)
-        if len(held) == size:
-            yield held
-            held = []
-    if held:
-        yield held
+def per_group(table: DataFrame, key: str, function: Callable[[pa.Table], Iterator[tuple]], schema: str) -> DataFrame:
+    """Run ``function`` on the rows of each key, one group in memory at a time.
 
-
-__all__ = ["BROADCAST_ROWS", "batches_of", "part_of_five", "per_text", "read_table", "small_or_shuffled", "staged", "text_or_empty"]
+    Groups come out of one sorted stream per task, so many small ones cost
+    little more than their rows. Callers bound the size of a group.
+    """
+    types = pa.schema([(f.name, _ARROW[f.dataType.simpleString()]) for f in _fields(schema)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def groups() -> Iterator[pa.Table]:
+            held: list[pa.RecordBatch] = []
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                keys = np.asarray(batch.column(key))
+                cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+                if held and held[-1].column(key)[-1].as_py() != keys[0]:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                for start, end in zip(cuts, cuts[1:]):
+                    held.append(batch.slice(start, end - start))
+                    if end < len(keys):
+                        yield pa.Table.from_batches(held)
+                        held = []
+            if held:
+                yield pa.Table.from_batches(held)
+
+        rows: list[tuple] = []
+        for group in groups():
+            rows += function(group)
+            if len(rows) >= 10_000:
+                yield _batch(rows, types)
+                rows = []
+        if rows:
+            yield _batch(rows, types)
+
+    return table.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+
+
+_ARROW = {"bigint": pa.int64(), "binary": pa.binary(), "double": pa.float64()}
+
+
+def _fields(schema: str):
+    return StructType.fromDDL(schema).fields
+
+
+def _batch(rows: list[tuple], types: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(v), f.type) for v, f in zip(zip(*rows), types)], schema=types)

@@ -28,8 +28,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicpulse.llm.texts import small_or_shuffled, staged
-from topicpulse.session import run_dir
+from topicpulse.llm.texts import small_or_shuffled
+from topicpulse.session import run_dir, staged
 
 #: Most bytes fetched at once, and unselected bytes read along to save a read.
 READ_BYTES, GAP_BYTES = 8 << 20, 64 << 10
