@@ -33,6 +33,8 @@ from topicpulse.session import run_dir, staged
 
 #: Most bytes fetched at once, and unselected bytes read along to save a read.
 READ_BYTES, GAP_BYTES = 8 << 20, 64 << 10
+#: Archive bytes that one task reads.
+TASK_BYTES = 64 << 20
 #: Rows handed back to Spark at once.
 ROWS = 256
 
@@ -199,4 +201,7 @@ def read_records(index: DataFrame) -> DataFrame:
 
     places = index.select("file", "offset", "length")
     stretch = F.floor(F.col("offset") / READ_BYTES)
-    return places.repartition("file", stretch).sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS_SQL)
+    # By the bytes to read: the index rows themselves are so small that Spark would put them into one task.
+    total = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(places.sparkSession.sparkContext.defaultParallelism, total // TASK_BYTES)
+    return places.repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS_SQL)
