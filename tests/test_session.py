@@ -1,20 +1,8 @@
-"""Session helpers: the shared folder, staged tables and split spreading."""
+"""Session helpers: the shared folder and staged tables."""
 
 from __future__ import annotations
 
-from topicpulse.session import shared_dir, spread_splits, staged
-
-
-def test_spread_splits_spreads_a_single_split_and_keeps_rows(spark):
-    one = spark.range(0, 1000, numPartitions=1)
-    spread = spread_splits(one)
-    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-
-
-def test_spread_splits_leaves_a_wide_table_alone(spark):
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread_splits(wide) is wide
+from topicpulse.session import shared_dir, staged
 
 
 def test_staged_writes_under_the_shared_folder_and_reads_back(spark):

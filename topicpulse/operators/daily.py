@@ -85,10 +85,11 @@ def daily_mention_bag(records: DataFrame) -> DataFrame:
     are first counted per ``(day, topic)`` with a partial aggregate, so only
     distinct topics and their counts cross the shuffle (a name carried by a
     large share of all records becomes one pair); the sorted pairs are then
-    expanded in one expression.
+    expanded in one expression. A day whose records name nothing has an
+    empty bag.
     """
-    counts = daily_topic_counts(records)
-    pairs = F.sort_array(F.collect_list(F.struct("topic", "count")))
+    counts = records.select("day", F.explode_outer("topics").alias("topic")).groupBy("day", "topic").agg(F.count(F.lit(1)).alias("count"))
+    pairs = F.sort_array(F.collect_list(F.when(F.col("topic").isNotNull(), F.struct("topic", "count"))))
     expanded = F.flatten(F.transform(pairs, lambda p: F.array_repeat(p["topic"], p["count"].cast("int"))))
     return counts.groupBy("day").agg(expanded.alias("topics"))
 
@@ -96,17 +97,15 @@ def daily_mention_bag(records: DataFrame) -> DataFrame:
 def daily_distinct_topics(records: DataFrame) -> DataFrame:
     """``(day, records, mentions, distinct_topics)`` per day with records.
 
-    Distinct topics are counted exactly by first collapsing to
-    ``(day, topic)`` with a partial aggregate, then counting per day.
+    One pass: mentions collapse to ``(day, topic)`` with a partial aggregate
+    that also counts how many of them come first in their record, so the day's
+    records, mentions and distinct topics all follow from the same rows.
     """
-    per_day = records.groupBy("day").agg(
-        F.count(F.lit(1)).alias("records"), F.sum(F.size("topics")).cast("bigint").alias("mentions")
-    )
-    distinct = (
-        daily_topic_counts(records).groupBy("day").agg(F.count(F.lit(1)).alias("distinct_topics"))
-    )
-    return per_day.join(distinct, "day", "left").select(
-        "day", "records", "mentions", F.coalesce("distinct_topics", F.lit(0)).cast("bigint").alias("distinct_topics")
+    mentions = records.select("day", F.posexplode_outer("topics").alias("at", "topic"))
+    first = F.coalesce(F.col("at"), F.lit(0)) == 0
+    per_topic = mentions.groupBy("day", "topic").agg(F.count("topic").alias("n"), F.count_if(first).alias("records"))
+    return per_topic.groupBy("day").agg(
+        F.sum("records").alias("records"), F.sum("n").alias("mentions"), F.count("topic").alias("distinct_topics")
     )
 
 
@@ -114,9 +113,10 @@ def approx_daily_distinct_topics(records: DataFrame, relative_error: float = 0.0
     """``(day, distinct_topics_estimate)`` from a HyperLogLog++ sketch per day.
 
     Memory per day is fixed by ``relative_error`` (standard error), however
-    many names a day holds; sketches merge across tasks.
+    many names a day holds; sketches merge across tasks. A day whose
+    records name nothing counts 0.
     """
-    mentions = explode_topics(records, "day")
+    mentions = records.select("day", F.explode_outer("topics").alias("topic"))
     return mentions.groupBy("day").agg(
         F.approx_count_distinct("topic", rsd=relative_error).cast("double").alias("distinct_topics_estimate")
     )

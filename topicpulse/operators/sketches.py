@@ -19,6 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicpulse.operators.daily import top_topics_with_ties
+from topicpulse.session import staged
+
 _SUMMARY_SCHEMA = "day date, topic string, count long"
 
 
@@ -90,15 +93,31 @@ def daily_heavy_topics(mentions: DataFrame, k: int = 10, eps: float = 0.001, sal
     true k-th, excludes every topic more than ``eps*N`` below it, and each
     estimate is within ``eps*N`` of the true count. ``mentions`` is
     ``(day, topic)``.
+
+    A summary may lose topics of up to ``N / (capacity + 1)`` mentions. On a
+    flat day, whose k-th topic could be among them, all topics are counted
+    exactly instead.
     """
     capacity = math.ceil(2 / eps)
     local = mentions.select("day", "topic").mapInPandas(_summarize(capacity), _SUMMARY_SCHEMA)
     salted = local.withColumn("salt", F.spark_partition_id() % salts)
     first_round = salted.groupBy("day", "salt").applyInPandas(_merge(capacity), _SUMMARY_SCHEMA)
     merged = first_round.groupBy("day").applyInPandas(_merge(capacity), _SUMMARY_SCHEMA)
+    merged = staged(mentions.sparkSession, merged, "heavy-topics")
     totals = mentions.groupBy("day").agg(F.count(F.lit(1)).alias("mentions"))
-    return (
+    totals = staged(mentions.sparkSession, totals, "daily-mentions")
+    kth = merged.groupBy("day").agg(F.sort_array(F.collect_list("count"), asc=False)[k - 1].alias("kth"))
+    lost = F.floor(F.col("mentions") / (capacity + 1))
+    flat = totals.join(kth, "day", "left").where((lost > 0) & (F.coalesce("kth", F.lit(0)) <= lost)).select("day")
+    sketched = (
         merged.join(totals, "day")
+        .join(flat, "day", "left_anti")
         .groupBy("day")
         .applyInPandas(_report(k, eps), "day date, topic string, count_estimate long")
     )
+    days = [row.day for row in flat.collect()]
+    if not days:
+        return sketched
+    counted = mentions.where(F.col("day").isin(days)).groupBy("day", "topic").agg(F.count(F.lit(1)).alias("count"))
+    exact = top_topics_with_ties(counted, k)
+    return sketched.unionByName(exact.select("day", "topic", F.col("count").alias("count_estimate")))

@@ -119,8 +119,8 @@ def daily_results_round_trip_job(
 
     The results are saved once as Parquet, then written both as JSON lines
     (``out_dir/lines``) and as monthly JSON arrays (``out_dir/arrays``).
-    Returns ``(day, result)`` as read from the JSON lines, so the saved
-    format itself is what gets checked.
+    Both are read back: returns ``(day, result)`` of the JSON lines, and
+    fails if the arrays hold anything else.
     """
     prepare(spark)
     out = out_dir or run_dir(spark, "daily_results")
@@ -128,7 +128,10 @@ def daily_results_round_trip_job(
     results = spark.read.parquet(f"{out}/results")
     write_lines(daily_json_lines(results), f"{out}/lines")
     write_daily_json_arrays(results, f"{out}/arrays")
-    return read_daily_json(spark, f"{out}/lines")
+    lines, arrays = read_daily_json(spark, f"{out}/lines"), read_daily_results_arrays(spark, out)
+    if lines.exceptAll(arrays).union(arrays.exceptAll(lines)).head(1):
+        raise ValueError(f"the JSON lines and arrays under {out} differ")
+    return lines
 
 
 def read_daily_results_arrays(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -62,17 +62,3 @@ def staged(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def spread_splits(df: DataFrame) -> DataFrame:
-    """``df`` as read, or spread round-robin over the session's cores when
-    the scan plans fewer splits than that (a small table in one row group).
-
-    Large tables plan one split per row group or file block and are left
-    alone; the round-robin only keeps per-row decoding of a small table
-    from running in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -13,6 +13,9 @@ from pyspark.sql.types import ArrayType
 from topicpulse.schema import DAILY_RESULT_SCHEMA, UPDATE_ITEM
 from topicpulse.session import table_path
 
+#: Like the result schemas, with the values' own JSON types.
+_REPORT_TYPES = "data variant, result array<struct<topic: variant>>"
+_UPDATE_TYPES = "array<struct<name: variant>>"
 _DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -21,7 +24,12 @@ def read_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "daily_reports"))
 
 
-def _usable_report(parsed: Column, is_json: Column) -> Column:
+def _is_text(value: Column) -> Column:
+    """Whether a JSON value is a string, not a number that would be read as one."""
+    return F.schema_of_variant(value) == "STRING"
+
+
+def _usable_report(parsed: Column, types: Column, is_json: Column) -> Column:
     day_text = parsed["data"]
     items_ok = F.forall(
         parsed["result"],
@@ -34,6 +42,8 @@ def _usable_report(parsed: Column, is_json: Column) -> Column:
         & F.try_to_date(day_text, "yyyy-MM-dd").isNotNull()
         & parsed["result"].isNotNull()
         & items_ok
+        & _is_text(types["data"])
+        & F.forall(types["result"], lambda i: _is_text(i["topic"]))
     )
 
 
@@ -48,9 +58,13 @@ def parse_daily_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines = reports.select("line").distinct()
     # Parsed in a one-row generator, so the usability filter stays above
     # the parse instead of being pushed below it and parsing each line again.
-    row = F.struct(F.from_json("line", DAILY_RESULT_SCHEMA).alias("p"), F.try_parse_json("line").isNotNull().alias("_json"))
+    row = F.struct(
+        F.from_json("line", DAILY_RESULT_SCHEMA).alias("p"),
+        F.from_json("line", _REPORT_TYPES).alias("_types"),
+        F.try_parse_json("line").isNotNull().alias("_json"),
+    )
     parsed = lines.select("line", F.inline(F.array(row)))
-    usable = _usable_report(F.col("p"), F.col("_json"))
+    usable = _usable_report(F.col("p"), F.col("_types"), F.col("_json"))
     results = parsed.where(usable).select(
         F.to_date(F.col("p.data"), "yyyy-MM-dd").alias("day"), F.col("p.result").alias("result")
     )
@@ -104,12 +118,17 @@ def parse_update_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     text = F.regexp_replace(F.col("payload"), r"^\s+|\s+\z", "")
     # Parsed in a one-row generator, so the usability filter stays above
     # the parse instead of being pushed below it and parsing each payload again.
-    row = F.struct(F.from_json(text, ArrayType(UPDATE_ITEM)).alias("items"), F.try_parse_json(text).isNotNull().alias("_json"))
+    row = F.struct(
+        F.from_json(text, ArrayType(UPDATE_ITEM)).alias("items"),
+        F.from_json(text, _UPDATE_TYPES).alias("_types"),
+        F.try_parse_json(text).isNotNull().alias("_json"),
+    )
     parsed = messages.select("tick", "payload", F.inline(F.array(row)))
     usable = (
         F.col("_json")
         & F.col("items").isNotNull()
         & F.forall("items", lambda i: i.isNotNull() & i["name"].isNotNull() & i["count"].isNotNull())
+        & F.forall("_types", lambda i: _is_text(i["name"]))
     )
     rows = parsed.where(usable).select("tick", F.posexplode("items").alias("pos", "item")).select(
         "tick", (F.col("pos") + 1).alias("position"), F.col("item.name").alias("name"), F.col("item.count").alias("count")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from topicpulse.functions.text import field, is_blank, nonempty, split_fields, utf8_dropping, utf8_replacing
 from topicpulse.functions.times import FEED_TIME_FORMAT, SEGMENT_SUFFIX, parse_feed_time
 from topicpulse.schema import ID_FIELD, NAMES_FIELD, RECORD_SCHEMA, TIME_FIELD
-from topicpulse.session import spread_splits, table_path
+from topicpulse.session import table_path
 
 #: First slot of the feed's archive, the default start of a slot range.
 FIRST_SLOT = "2015-02-18 23:00"
@@ -47,7 +47,7 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     cores (a small sample in a single row group) is spread round-robin, so
     the per-line decoding does not run in one task.
     """
-    return spread_splits(spark.read.parquet(table_path(data_dir, "gkg_lines")))
+    return spark.read.parquet(table_path(data_dir, "gkg_lines"))
 
 
 def read_segment_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -182,16 +182,15 @@ def parse_slot(text: str) -> dt.datetime:
     return dt.datetime.strptime(text, "%Y-%m-%d %H:%M")
 
 
-def slot_range_filter(first: dt.datetime, last: dt.datetime) -> Column:
-    """A pushable filter on ``file_name`` for slots ``first`` to ``last`` inclusive.
+def slot_range_filter(first: dt.datetime, last: dt.datetime | None) -> Column:
+    """A pushable filter on ``file_name`` for slots ``first`` to ``last`` inclusive, or to the newest.
 
     File names start with the slot's 14 digits, so plain string bounds select
     them: Parquet skips row groups and the file source skips files.
     """
-    low = digits_of(first)
-    high = digits_of(last + dt.timedelta(seconds=1))
     name = F.col("file_name")
-    return (name >= F.lit(low)) & (name < F.lit(high))
+    from_first = name >= F.lit(digits_of(first))
+    return from_first if last is None else from_first & (name < F.lit(digits_of(last + dt.timedelta(seconds=1))))
 
 
 def segment_range(
@@ -202,14 +201,11 @@ def segment_range(
 ) -> DataFrame:
     """Lines of the files whose slot lies in ``[first, last]``.
 
-    ``last`` may instead come from a named preset; any other preset means all
-    files. Slots are ``yyyy-MM-dd HH:mm`` in UTC.
+    ``last`` may instead come from a named preset; with any other preset the
+    range has no end. Slots are ``yyyy-MM-dd HH:mm`` in UTC.
     """
-    if last is None:
-        if preset not in RANGE_PRESETS:
-            return lines
-        last = RANGE_PRESETS[preset]
-    return lines.where(slot_range_filter(parse_slot(first), parse_slot(last)))
+    last = last or RANGE_PRESETS.get(preset)
+    return lines.where(slot_range_filter(parse_slot(first), parse_slot(last) if last else None))
 
 
 def segment_range_scan(lines: DataFrame, **range_args) -> DataFrame:

@@ -16,6 +16,7 @@ hours behind another never makes its messages count as late.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,21 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from topicpulse.operators.trailing import name_occurrences
+from topicpulse.schema import TOPIC_SCHEMA
 from topicpulse.sources.topics import decode_records
 from topicpulse.streaming.sources import topic_stream, use_rocksdb_state, write_end_markers
 
 #: Output rows of the changelog.
 CHANGELOG_SCHEMA = "name string, ts timestamp, delta int, count long"
 
-_EMPTY = pd.DataFrame(
-    {
-        "name": pd.Series([], dtype=object),
-        "ts": pd.Series([], dtype="datetime64[us]"),
-        "delta": pd.Series([], dtype="int32"),
-        "count": pd.Series([], dtype="int64"),
-    }
-)
-
 
 class TrailingCountProcessor(StatefulProcessor):
     """Per-name trailing-window counter driven by event-time timers.
@@ -163,12 +156,22 @@ def topic_partitions(spark: SparkSession, source: str) -> list[int]:
     return sorted(r[0] for r in spark.read.parquet(source).select("partition").distinct().collect())
 
 
+class LateMessages(RuntimeError):
+    """Messages came too late to be counted."""
+
+
+def _past_last_expiry(spark: SparkSession, source: str, window_seconds: int, delay: str) -> dt.datetime | None:
+    """The event time at which every message now in ``source`` has expired, ``delay`` included."""
+    past = F.max("timestamp") + F.expr(f"INTERVAL {delay} + INTERVAL {int(window_seconds) + 1} SECONDS")
+    return spark.read.schema(TOPIC_SCHEMA).parquet(source).agg(past).first()[0]
+
+
 def run_trailing_counts(
     spark: SparkSession,
     source: str,
     out_dir: str,
     names_dir: str | None = None,
-    final: bool = True,
+    final: bool = False,
     window_seconds: int = 3600,
     delay: str = "6 hours",
     partitions: list[int] | None = None,
@@ -179,15 +182,19 @@ def run_trailing_counts(
     ``out_dir`` receives ``changelog/`` (Parquet file sink), ``control/``
     (end markers) and the checkpoints; ``names_dir`` the name side output.
     Calling again with the same ``out_dir`` resumes from the checkpoints:
-    only new files are read and no row is written twice. ``final`` marks the
-    end of the input, so every pending expiry is emitted; until then rows
-    later than the slowest partition's event time minus ``delay`` wait.
+    only new files are read and no row is written twice. Rows later than the
+    slowest partition's event time minus ``delay`` wait for more messages.
+    ``final`` emits them too: it moves event time past the last expiry of the
+    messages held now, and a later run goes on from there.
+
+    A message that comes later than ``delay`` allows can't be counted any
+    more; the run then ends with a ``LateMessages`` error that tells how many.
     """
     use_rocksdb_state(spark)
     control = f"{out_dir}/control"
     if partitions is None:
         partitions = topic_partitions(spark, source)
-    write_end_markers(spark, control, partitions if final else [])
+    write_end_markers(spark, control, partitions if final else [], _past_last_expiry(spark, source, window_seconds, delay) if final else None)
     messages = topic_stream(spark, source, max_files_per_trigger).unionByName(topic_stream(spark, control))
     decoded = decode_records(messages)
     changelog, names = trailing_counts(decoded, partitions, window_seconds, delay)
@@ -210,3 +217,6 @@ def run_trailing_counts(
     query.awaitTermination()
     if side is not None:
         side.awaitTermination()
+    late = sum(int(op["numRowsDroppedByWatermark"]) for progress in query.recentProgress for op in progress["stateOperators"])
+    if late:
+        raise LateMessages(f"{late} names in messages more than {delay} late were not counted")
