@@ -34,6 +34,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 #: Distinct words (and neighbour tests) a task remembers; beyond it, it starts afresh.
 REMEMBERED = 300_000
+#: Above any token id: numbers a pair of tokens.
+PAIR = 1 << 32
 
 
 def byte_letters() -> list[str]:
@@ -91,7 +93,7 @@ class PrefixEncoder:
             self._parts.setdefault(made, (rank, vocab[left], vocab[right]))
         self._ends = ahocorasick.Automaton()
         for token, i in vocab.items():
-            self._ends.add_word(token, (i, len(token)))
+            self._ends.add_word(token, (i, len(token), i * PAIR))
         self._ends.make_automaton()
         back = {letter: b for b, letter in self._letters.items()}
         self._bytes = {i: bytes(back[c] for c in token) for token, i in vocab.items()}
@@ -103,14 +105,14 @@ class PrefixEncoder:
         self._fits = _Memory(self._compatible)
         self._word_ids = _Memory(self._encode_word)
 
-    def _compatible(self, pair: tuple[int, int]) -> bool:
-        """Whether the two tokens stay as they are when merged anew.
+    def _compatible(self, pair: int) -> bool:
+        """Whether two tokens (left * PAIR + right) stay as they are when merged anew.
 
         Undo the merges next to the border, the latest first. If the two
         pieces at the border would have merged before the last undone merge
         took place, the border doesn't hold.
         """
-        left, right = pair
+        left, right = divmod(pair, PAIR)
         limit = len(self._merge)
         while True:
             rank = self._merge.get((left, right))
@@ -131,18 +133,19 @@ class PrefixEncoder:
         else:
             letters = "".join(map(self._letters.__getitem__, word.encode()))
         fits = self._fits
-        #: By the end of a prefix less 1: its last token and that token's length.
+        #: By the end of a prefix less 1: its last token, with its length and its share of a pair's number.
         last: list = [None] * len(letters)
+        done = -1
         for end, found in self._ends.iter(letters):
-            if last[end] is None:
-                token, size = found
-                if size > end:
-                    last[end] = found
-                elif (before := last[end - size]) and fits[before[0], token]:
+            if end != done:
+                token, size, first = found
+                # Before the word's start, nothing has to fit.
+                if size > end or ((before := last[end - size]) and fits[before[2] + token]):
                     last[end] = found
+                    done = end
         ids, at = [], len(letters) - 1
         while at >= 0:
-            token, size = last[at]
+            token, size, _ = last[at]
             ids.append(self._packed[token])
             at -= size
         ids.reverse()

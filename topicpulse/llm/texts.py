@@ -6,12 +6,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicpulse.session import table_path
 
+#: Rows that Spark hands to Python at once: texts can be long.
+BATCH_ROWS = 1_000
 #: Rows of a written table up to which it is sent to every executor whole.
 BROADCAST_ROWS = 1_000_000
 
@@ -29,9 +31,11 @@ def per_text(function: Callable[[str], tuple], schema: str, arrow: pa.StructType
     """A column function that runs ``function`` on each text of an Arrow batch.
 
     One text is a Python string at a time, so memory is bounded by the batch
-    Spark sends and not by its texts' Python copies. ``function`` returns the
-    values of ``arrow``'s fields in order.
+    Spark sends and not by its texts' Python copies; the session's batches
+    are set to ``BATCH_ROWS`` for that. ``function`` returns the values of
+    ``arrow``'s fields in order.
     """
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
     def run(batch: pa.Array) -> pa.Array:
         rows = [function(text.as_py() or "") for text in batch]
