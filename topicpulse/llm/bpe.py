@@ -33,7 +33,7 @@ from topicpulse.llm.texts import per_text, text_or_empty
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Distinct words (and neighbour tests) a task remembers; beyond it, it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Above any token id: numbers a pair of tokens.
 PAIR = 1 << 32
 
