@@ -58,7 +58,7 @@ def test_tick_counts_equal_last_log_count_per_tick(spark):
         last[(ts.replace(microsecond=0), name)] = count
     for tick_seconds in (1, 60):
         got = trailing.trailing_tick_counts(df, 3600, tick_seconds, bucket_seconds=1800)
-        want = leaderboard.ticks_from_updates(trailing.log_updates(trailing.trailing_count_log(df, 3600)), tick_seconds)
+        want = histogram.coalesce_updates(trailing.log_updates(trailing.trailing_count_log(df, 3600)), tick_seconds)
         assert sorted(got.collect()) == sorted(want.select("tick", "name", "count").collect())
     got = {(r["tick"], r["name"]): r["count"] for r in trailing.trailing_tick_counts(df, 3600, 1).collect()}
     assert got == last
@@ -69,7 +69,7 @@ def test_tick_counts_on_record_topic(spark, sf_small):
 
     occ = _occurrences(spark, sf_small)
     got = trailing.trailing_tick_counts(occ)
-    want = leaderboard.ticks_from_updates(trailing.log_updates(trailing.trailing_count_log(occ)), 1)
+    want = histogram.coalesce_updates(trailing.log_updates(trailing.trailing_count_log(occ)), 1)
     assert got.exceptAll(want.select("tick", "name", "count")).count() == 0
     assert want.select("tick", "name", "count").exceptAll(got).count() == 0
 
@@ -177,11 +177,8 @@ def test_leaderboard_changes_match_replay_over_chunks(spark):
         ticks.append((tick, name, rng.choice([0, 1, 2, 3, 5, 8, 13])))
     df = spark.createDataFrame(ticks, "tick timestamp, name string, count bigint")
     want = brute_leaderboard(ticks, 5)
-    for chunk in (60, 600, 100000):
-        got = sorted(tuple(r) for r in leaderboard.leaderboard_changes(df, 5, chunk_seconds=chunk).collect())
-        assert got == want, chunk
     for size in (7, 40, 1000):
-        got = sorted(tuple(r) for r in leaderboard.leaderboard_changes(df, 5, min_chunk_updates=size).collect())
+        got = sorted(tuple(r) for r in leaderboard.leaderboard_changes(df, 5, chunk_updates=size).collect())
         assert got == want, size
 
 
@@ -197,10 +194,20 @@ def test_leaderboard_with_few_busy_names_over_many_static_ones(spark):
     df = spark.createDataFrame(ticks, "tick timestamp, name string, count bigint")
     want = brute_leaderboard(ticks, 5)
     for size in (10, 200, 5000):
-        got = sorted(tuple(r) for r in leaderboard.leaderboard_changes(df, 5, min_chunk_updates=size).collect())
+        got = sorted(tuple(r) for r in leaderboard.leaderboard_changes(df, 5, chunk_updates=size).collect())
         assert got == want, size
 
 
+def test_leaderboard_of_a_busy_minute_with_names_that_stay(spark):
+    rng = random.Random(23)
+    # Every name is set once and most never change again; all of it in one minute.
+    ticks = [(T0 + dt.timedelta(seconds=i % 50), f"s{i:03d}", 1 + i % 40) for i in range(300)]
+    ticks += [(T0 + dt.timedelta(seconds=s), f"s{rng.randrange(300):03d}", rng.choice([0, 20, 39, 50])) for s in range(50, 60)]
+    df = spark.createDataFrame(ticks, "tick timestamp, name string, count bigint")
+    got = sorted(tuple(r) for r in leaderboard.leaderboard_changes(df, 7, chunk_updates=9).collect())
+    assert got == brute_leaderboard(ticks, 7)
+
+
 def test_running_sums_and_positions_across_buckets(spark):
     rng = random.Random(11)
     rows = [(i, rng.choice("xyz"), rng.randint(1, 3)) for i in range(200)]

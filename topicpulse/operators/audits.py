@@ -52,29 +52,19 @@ def scan_agreement(lines: DataFrame) -> DataFrame:
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines occurring more than once in a file (exact bytes).
 
-    ``(file_name, record_id, copies, first_line_no)``. Lines are first
-    grouped by a SHA-256 digest, so the shuffle carries 32 bytes per line
-    instead of the line; only lines whose digest repeats are then grouped
-    by their exact bytes, which keeps the comparison exact.
+    ``(file_name, record_id, copies, first_line_no)``. Lines are grouped by
+    their SHA-256 digest in one pass, so the shuffle carries 32 bytes and the
+    record id of each distinct line instead of its text.
     """
-    digested = lines.select("file_name", "line", F.sha2(F.col("line"), 256).alias("digest"))
-    repeated_digests = (
-        digested.groupBy("file_name", "digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).drop("n")
-    )
-    candidates = lines.withColumn("digest", F.sha2(F.col("line"), 256)).join(
-        repeated_digests, ["file_name", "digest"], "left_semi"
+    value = utf8_replacing(F.col("line"))
+    digested = lines.where(~is_blank(value)).select(
+        "file_name", "line_no", F.substring_index(value, "\t", 1).alias("record_id"), F.sha2("line", 256).alias("digest")
     )
-    grouped = (
-        candidates.groupBy("file_name", "line")
+    return (
+        digested.groupBy("file_name", "record_id", "digest")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"))
         .where(F.col("copies") >= 2)
-    )
-    value = utf8_replacing(F.col("line"))
-    return grouped.where(~is_blank(value)).select(
-        "file_name",
-        F.substring_index(value, "\t", 1).alias("record_id"),
-        "copies",
-        "first_line_no",
+        .drop("digest")
     )
 
 
@@ -172,17 +162,11 @@ def segment_coverage(index: DataFrame, lines: DataFrame) -> DataFrame:
 def replayed_messages(topic: DataFrame) -> DataFrame:
     """Messages sent more than once: equal key, value and timestamp.
 
-    ``(key, ts, copies, first_offset, partitions)``. Messages are grouped by
-    a digest of key and value first, so full values cross the shuffle only
-    for the messages whose digest and timestamp repeat.
+    ``(key, ts, copies, first_offset, partitions)``. Messages are grouped in
+    one pass by key, time and the SHA-256 digest of the value (null for a null
+    value), so values never cross the shuffle.
     """
-    digest = F.sha2(F.concat(F.coalesce(F.col("key"), F.lit(b"")), F.coalesce(F.col("value"), F.lit(b""))), 256)
-    keyed = topic.withColumn("digest", digest)
-    repeated = (
-        keyed.groupBy("digest", "timestamp").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).drop("n")
-    )
-    candidates = keyed.join(repeated, ["digest", "timestamp"], "left_semi")
-    grouped = candidates.groupBy("key", "value", "timestamp").agg(
+    grouped = topic.groupBy("key", F.sha2("value", 256).alias("digest"), "timestamp").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("partition", "offset")).alias("first"),
         F.sort_array(F.collect_set("partition")).alias("partitions"),

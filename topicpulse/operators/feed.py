@@ -24,22 +24,21 @@ LINE_BUCKET = 1 << 16
 def spread_times(lines: DataFrame, text: str = "value") -> DataFrame:
     """Adds ``ts`` to ``(file_name, line_no, <text>)`` rows, spreading each file
     over its slot in ``line_no`` order."""
+    headed = lines.withColumn("_minute", F.substring(text, 1, 12))
     numbered = positions_in_groups(
-        lines, ["file_name"], "line_no", F.floor(F.col("line_no") / LINE_BUCKET), first_of=[text]
-    )
-    start = F.coalesce(
-        id_minute(F.substring(F.col(f"first_{text}"), 1, 12)), file_slot(F.col("file_name"))
+        headed, ["file_name"], "line_no", F.floor(F.col("line_no") / LINE_BUCKET), first_of=["_minute"]
     )
+    start = F.coalesce(id_minute(F.col("first__minute")), file_slot(F.col("file_name")))
     step = F.floor(F.lit(SLOT_SECONDS * 1000) / F.col("group_size"))
     return numbered.withColumn(
         "ts", F.timestamp_millis(F.unix_millis(start) + F.col("position") * step)
-    ).drop(f"first_{text}", "group_size", "position")
+    ).drop("_minute", "first__minute", "group_size", "position")
 
 
 def segment_event_times(lines: DataFrame) -> DataFrame:
     """``(file_name, line_no, ts)`` for every line, blank ones included."""
-    decoded = lines.select("file_name", "line_no", utf8_replacing(F.col("line")).alias("value"))
-    return spread_times(decoded).select("file_name", "line_no", "ts")
+    heads = lines.select("file_name", "line_no", F.substring(utf8_replacing(F.col("line")), 1, 12).alias("value"))
+    return spread_times(heads).select("file_name", "line_no", "ts")
 
 
 def selected_feed_files(index: DataFrame, as_of: str, window_minutes: int = 60) -> DataFrame:
