@@ -6,9 +6,14 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from lines import lines_frame, record_line
+from topicpulse.operators.audits import repeated_lines, replayed_messages
 from topicpulse.operators.daily import approx_daily_distinct_topics, daily_distinct_topics, daily_mention_bag
 from topicpulse.operators.ordered import global_positions
 from topicpulse.operators.sketches import daily_heavy_topics
+from topicpulse.plans.saved import daily_report_parse_job, update_batch_parse_job
+from topicpulse.plans.scans import typed_segment_scan_job
+from topicpulse.schema import TOPIC_SCHEMA
 from topicpulse.sources.reports import parse_daily_reports, parse_update_messages
 from topicpulse.sources.segments import segment_range
 
@@ -37,6 +42,28 @@ def test_one_scan_for_distinct_topics(spark, scratch_dir):
     assert plan.count("FileScan") == 1
 
 
+def test_one_scan_for_repeats(spark, scratch_dir):
+    lines_frame(spark, [("f", 0, b"x\ty"), ("f", 1, b" "), ("f", 2, b"x\ty"), ("f", 3, b" ")]).write.parquet(f"{scratch_dir}/lines")
+    spark.createDataFrame([(None, b"v", "t", p, p, None) for p in (1, 2)] + [(b"", b"v", "t", 0, 0, None)], TOPIC_SCHEMA).write.parquet(f"{scratch_dir}/topic")
+    repeats = repeated_lines(spark.read.parquet(f"{scratch_dir}/lines"))
+    replays = replayed_messages(spark.read.parquet(f"{scratch_dir}/topic"))
+    assert [tuple(r) for r in repeats.collect()] == [("f", "x", 2, 0)]
+    assert [tuple(r) for r in replays.collect()] == [(None, None, 2, 1, [1, 2])]
+    for found in (repeats, replays):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
+def test_unusable_rows_are_written_apart(spark, scratch_dir):
+    rows = [("f", 0, record_line("a", "20150219000000", "x,1")), ("f", 1, b"short"), ("f", 2, record_line("b", "2015", "x,1"))]
+    lines_frame(spark, rows).write.parquet(f"{scratch_dir}/gkg_lines.parquet")
+    spark.createDataFrame([('{"data":"2015-02-19","result":[]}',), ("{",)], "line string").write.parquet(f"{scratch_dir}/daily_reports.parquet")
+    spark.createDataFrame([(None, "[]"), (None, "[{")], "tick timestamp, payload string").write.parquet(f"{scratch_dir}/update_messages.parquet")
+    jobs = {"lines": (typed_segment_scan_job, 3, 2), "reports": (daily_report_parse_job, 1, 1), "updates": (update_batch_parse_job, 0, 1)}
+    for name, (job, usable, unusable) in jobs.items():
+        apart = f"{scratch_dir}/{name}"
+        assert (job(spark, scratch_dir, apart).count(), spark.read.parquet(apart).count()) == (usable, unusable), name
+
+
 def test_flat_and_skewed_days_report_every_heavy_topic(spark):
     flat = spark.range(5_000).select(F.lit(DAY).alias("day"), F.col("id").cast("string").alias("topic"))
     skewed = spark.range(20_000).select(F.lit(DAY + dt.timedelta(1)).alias("day"), F.when(F.col("id") % 2 == 0, F.col("id") % 24).otherwise(F.col("id")).cast("string").alias("topic"))

@@ -1,4 +1,4 @@
-"""The trailing-count stream over small made-up record messages."""
+"""The streams over small made-up record messages, updates and segment files."""
 
 from __future__ import annotations
 
@@ -6,9 +6,14 @@ import datetime as dt
 
 import pytest
 
-from lines import record_line
+from lines import lines_frame, record_line
 from topicpulse.schema import TOPIC_SCHEMA
-from topicpulse.streaming.trailing import LateMessages, run_trailing_counts
+from topicpulse.sources.topics import count_updates
+from topicpulse.operators.histogram import coalesce_updates
+from topicpulse.operators.leaderboard import leaderboard_changes
+from topicpulse.streaming.feed import run_record_feed
+from topicpulse.streaming.histogram import histogram_of, latest_snapshot, run_leaderboard_feed
+from topicpulse.streaming.trailing import LateMessages, publish_counts, run_trailing_counts
 
 START = dt.datetime(2015, 2, 19, 12, tzinfo=dt.UTC)
 
@@ -42,3 +47,63 @@ def test_a_message_too_late_to_count_is_reported(spark, scratch_dir):
     send(spark, source, (13, "bob"), (21, "ann"))
     with pytest.raises(LateMessages):
         run_trailing_counts(spark, source, out)
+
+
+def send_counts(spark, folder, *updates):
+    """Append updates of (offset, seconds after the start, name, count) to the changelog."""
+    rows = [(n.encode(), c.to_bytes(8, "big"), "counts", 0, o, START + dt.timedelta(seconds=s)) for o, s, n, c in updates]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def published(spark, out):
+    changes = sorted(tuple(r) for r in spark.read.parquet(f"{out}/changes").select("tick", "name", "count").collect())
+    return changes, sorted(tuple(r) for r in spark.read.parquet(f"{out}/json").select("tick", "value").collect())
+
+
+def test_leaderboard_feed_is_the_same_over_one_and_many_batches(spark, scratch_dir):
+    # The second at 100.x is split over two files, and "c" at 95 comes after later updates.
+    parts = [
+        [(1, 0, "a", 3), (2, 0.5, "b", 2), (3, 100.2, "a", 5)],
+        [(4, 100.7, "a", 1), (5, 95, "c", 9), (6, 90, "a", 7)],
+        [(7, 300, "b", 0), (8, 301, "d", 4)],
+    ]
+    send_counts(spark, f"{scratch_dir}/one", *sum(parts, []))
+    run_leaderboard_feed(spark, f"{scratch_dir}/one", f"{scratch_dir}/whole", n=2, final=True)
+    for i, part in enumerate(parts):
+        send_counts(spark, f"{scratch_dir}/many", *part)
+        run_leaderboard_feed(spark, f"{scratch_dir}/many", f"{scratch_dir}/parts", n=2, final=i == len(parts) - 1)
+    whole = published(spark, f"{scratch_dir}/whole")
+    assert published(spark, f"{scratch_dir}/parts") == whole
+    updates = count_updates(spark.read.parquet(f"{scratch_dir}/one"))
+    assert whole[0] == sorted(tuple(r) for r in leaderboard_changes(coalesce_updates(updates), 2).collect())
+    assert whole[1][0][1] == '[{"name":"a","count":3},{"name":"b","count":2}]'
+
+
+def test_updates_of_published_ticks_count_unless_outdated(spark, scratch_dir):
+    source, out = f"{scratch_dir}/counts", f"{scratch_dir}/out"
+    send_counts(spark, source, (1, 50, "a", 3))
+    run_leaderboard_feed(spark, source, out, final=True)
+    send_counts(spark, source, (2, 10, "a", 8), (3, 20, "b", 4))
+    run_leaderboard_feed(spark, source, out, final=True)
+    assert [(r[0].second, *r[1:]) for r in published(spark, out)[0]] == [(50, "a", 3), (51, "b", 4)]
+    assert {tuple(r) for r in histogram_of(latest_snapshot(spark, out)).collect()} == {("a", 3), ("b", 4)}
+
+
+def test_from_segment_files_to_the_leaderboard_with_a_stop(spark, scratch_dir):
+    names = ["20150219120000.gkg.csv", "20150219121500.gkg.csv", "20150219130000.gkg.csv"]
+    segment = [(f, i, record_line(f"{f[:14]}-{i}", f[:14], "Ann,1;Bob,5" if i else "Ann,1")) for f in names for i in range(3)]
+    lines = lines_frame(spark, segment)
+    feed, counts, board = (f"{scratch_dir}/{part}" for part in ("feed", "counts", "board"))
+    for upto in (2, 2, 3):
+        files = spark.createDataFrame([(f,) for f in names[:upto]], "file_name string")
+        run_record_feed(spark, lines, files, feed, max_files_per_trigger=1)
+        log = spark.read.parquet(f"{feed}/log")
+        assert log.count() == 3 * upto == log.select("partition", "offset").distinct().count()
+        run_trailing_counts(spark, f"{feed}/log", counts, final=upto == 3)
+        publish_counts(spark, counts)
+        if upto == 3:
+            run_leaderboard_feed(spark, f"{counts}/counts", board, final=True)
+    changes = [(r[0].strftime("%H:%M"), *r[1:]) for r in published(spark, board)[0]]
+    assert changes[:3] == [("12:00", "ann", 1), ("12:05", "ann", 2), ("12:05", "bob", 1)]
+    assert [c for c in changes if c[0] == "12:25"] == [("12:25", "ann", 6), ("12:25", "bob", 4)]
+    assert histogram_of(latest_snapshot(spark, board)).count() == 0

@@ -57,8 +57,8 @@ def selected_feed_files(index: DataFrame, as_of: str, window_minutes: int = 60)
     )
 
 
-def record_feed(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """``(key, value, ts)`` messages for every line of the chosen files.
+def timed_records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``(file_name, line_no, key, value, ts)`` for every line of the chosen files.
 
     ``value`` is the line with invalid bytes deleted, ``key`` the text
     before its first tab. The chosen files come from the file list, one row
@@ -66,8 +66,7 @@ def record_feed(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     chosen = lines.join(files.select("file_name"), "file_name", "left_semi")
     cleaned = chosen.select("file_name", "line_no", utf8_dropping(F.col("line")).alias("value"))
-    timed = spread_times(cleaned)
-    return timed.select(F.substring_index("value", "\t", 1).alias("key"), "value", "ts")
+    return spread_times(cleaned).select("file_name", "line_no", F.substring_index("value", "\t", 1).alias("key"), "value", "ts")
 
 
 def running_totals(increments: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:

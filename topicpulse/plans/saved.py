@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicpulse.session import prepare
+from topicpulse.session import prepare, run_dir
 from topicpulse.sources import reports
 
 
@@ -14,16 +14,16 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
     return results
 
 
-def daily_report_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(day, result)`` of every distinct usable saved line."""
-    return _results(spark, data_dir)
+def daily_report_parse_job(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """``(day, result)`` of every distinct usable saved line.
 
-
-def daily_report_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(line)`` of saved lines that do not parse."""
+    Lines that don't parse are written to ``quarantine_dir`` (a fresh shared
+    folder if not given).
+    """
     prepare(spark)
-    _, quarantine = reports.parse_daily_reports(reports.read_daily_reports(spark, data_dir))
-    return quarantine
+    results, unusable = reports.parse_daily_reports(reports.read_daily_reports(spark, data_dir))
+    unusable.write.parquet(quarantine_dir or run_dir(spark, "unusable-reports"))
+    return results
 
 
 def result_date_extent_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +43,15 @@ def calendar_results_job(
     return reports.calendar_results(_results(spark, data_dir), start, end, step_days)
 
 
-def update_batch_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(tick, position, name, count)`` of every valid update message."""
+def update_batch_parse_job(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """``(tick, position, name, count)`` of every valid update message.
+
+    Messages that don't parse are written to ``quarantine_dir`` (a fresh shared
+    folder if not given).
+    """
     prepare(spark)
-    rows, _ = reports.parse_update_messages(reports.read_update_messages(spark, data_dir))
+    rows, unusable = reports.parse_update_messages(reports.read_update_messages(spark, data_dir))
+    unusable.write.parquet(quarantine_dir or run_dir(spark, "unusable-updates"))
     return rows
 
 

@@ -11,8 +11,10 @@ from topicpulse.functions.times import id_minute, next_slot, parse_feed_time, sl
 from topicpulse.operators import feed
 from topicpulse.plans.sql_lines import DECODED_LINES, TYPED_TIME, utf8_dropping_sql, utf8_replacing_sql
 from topicpulse.schema import ID_FIELD, RECORD_COLUMNS, TIME_FIELD
-from topicpulse.session import prepare, table_path
+from topicpulse.session import prepare, run_dir, table_path
 from topicpulse.sources import segments
+from topicpulse.sources.topics import decode_records
+from topicpulse.streaming.feed import run_record_feed
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +37,15 @@ def lenient_utf8_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.lenient(_lines(spark, data_dir))
 
 
-def typed_segment_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-blank line as a typed 27-column record."""
-    records, _ = segments.typed_scan(_lines(spark, data_dir))
-    return records
-
+def typed_segment_scan_job(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every non-blank line as a typed 27-column record.
 
-def typed_segment_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines the typed reading cannot use, with the reason."""
-    _, quarantine = segments.typed_scan(_lines(spark, data_dir))
-    return quarantine
+    Lines that can't serve as records are also written to ``quarantine_dir``
+    (a fresh shared folder if not given) with their place and the reason.
+    """
+    records, unusable = segments.typed_scan(_lines(spark, data_dir))
+    unusable.write.parquet(quarantine_dir or run_dir(spark, "unusable-lines"))
+    return records
 
 
 def valid_raw_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +110,12 @@ def segment_event_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_record_feed_job(
     spark: SparkSession, data_dir: str, as_of: str = "2015-02-19 00:07", window_minutes: int = 60
 ) -> DataFrame:
-    """``(key, value, ts)`` messages replaying the recent and newly listed files."""
+    """``(key, value, ts)`` of the messages published for the recent and newly listed files."""
     lines = _lines(spark, data_dir)
     files = feed.selected_feed_files(read_segment_index(spark, data_dir), as_of, window_minutes)
-    return feed.record_feed(lines, files)
+    out = run_dir(spark, "segment_record_feed")
+    run_record_feed(spark, lines, files, out)
+    return decode_records(spark.read.parquet(f"{out}/log")).select("key", "value", "ts")
 
 
 # Reference SQL (DuckDB over the input tables) for the jobs above.

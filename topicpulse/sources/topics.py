@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicpulse.functions.codec import long_from_bytes
+from topicpulse.functions.codec import bytes_from_long, long_from_bytes
 from topicpulse.functions.text import utf8_replacing
 from topicpulse.schema import TOPIC_SCHEMA
 from topicpulse.session import table_path
@@ -23,8 +23,7 @@ COUNT_TOPIC = "count_updates"
 
 
 def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A saved topic table of a data folder (spread over the cores when it
-    plans fewer splits than that, as messages are decoded row by row)."""
+    """A saved topic table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -90,3 +89,20 @@ def count_updates(topic: DataFrame) -> DataFrame:
     # the decoding out of the pushed-down filter, so it runs once per message.
     valid = topic.where(F.col("key").isNotNull() & (F.octet_length("value") == 8))
     return decode_counts(valid).select("name", "count", "ts", F.struct("ts", "partition", "seq").alias("order"))
+
+
+def count_messages(changelog: DataFrame) -> DataFrame:
+    """Trailing-count rows ``(name, ts, delta, count)`` as changelog messages.
+
+    The key is the name and the value its count in 8 bytes. Within one instant
+    a name first counts down, then up, so ``delta * count`` rises with every
+    row; it is the offset and puts equal times in order.
+    """
+    return changelog.select(
+        F.encode("name", "UTF-8").alias("key"),
+        bytes_from_long(F.col("count")).alias("value"),
+        F.lit(COUNT_TOPIC).alias("topic"),
+        F.lit(0).alias("partition"),
+        (F.col("delta") * F.col("count")).cast("bigint").alias("offset"),
+        F.col("ts").alias("timestamp"),
+    )

@@ -9,26 +9,25 @@ name never appears again. The rows equal the batch backfill
 micro-batches, as long as no message is later than the allowed delay within
 its partition.
 
-Event time advances per topic partition: each partition gets its own
-watermark and the stream follows the slowest one, so a partition that is
-hours behind another never makes its messages count as late.
+The source is read once, under one watermark. A partition may lie hours behind
+another, so each run first measures how late the messages held now are and how
+far the slowest partition is behind, and lets event time wait that much longer.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from topicpulse.operators.trailing import name_occurrences
 from topicpulse.schema import TOPIC_SCHEMA
-from topicpulse.sources.topics import decode_records
-from topicpulse.streaming.sources import topic_stream, use_rocksdb_state, write_end_markers
+from topicpulse.sources.topics import count_messages, decode_records, stream_topic
+from topicpulse.streaming.sources import use_rocksdb_state, write_end_marker
 
 #: Output rows of the changelog.
 CHANGELOG_SCHEMA = "name string, ts timestamp, delta int, count long"
@@ -112,58 +111,43 @@ class TrailingCountProcessor(StatefulProcessor):
         pass
 
 
-def _per_partition_watermarks(messages: DataFrame, partitions: list[int], delay: str) -> DataFrame:
-    """Union of one branch per partition, each with its own watermark.
+def trailing_counts(messages: DataFrame, window_seconds: int = 3600, delay_seconds: int = 21_600) -> DataFrame:
+    """``(name, ts, delta, count)`` stream from a stream of decoded record messages.
 
-    Spark's global watermark is the minimum over the branches, so event
-    time follows the slowest partition. A branch that has never seen data
-    would hold the minimum at zero, so there is no branch for unknown
-    partitions: their messages travel with the first listed partition.
+    The names are shuffled by name into the processor.
     """
-    if not partitions:
-        return messages.withWatermark("ts", delay)
-    lane = F.when(F.col("partition").isin(partitions), F.col("partition")).otherwise(F.lit(min(partitions)))
-    laned = messages.withColumn("_lane", lane)
-    branches = [laned.where(F.col("_lane") == p).drop("_lane").withWatermark("ts", delay) for p in partitions]
-    out = branches[0]
-    for branch in branches[1:]:
-        out = out.unionByName(branch)
-    return out
-
-
-def trailing_counts(
-    messages: DataFrame, partitions: list[int], window_seconds: int = 3600, delay: str = "6 hours"
-) -> tuple[DataFrame, DataFrame]:
-    """``(changelog, names)`` streams from a stream of decoded record messages.
-
-    ``messages`` has ``(partition, key, value, ts)``; ``names`` is the
-    stateless ``(key, name, ts)`` side output and ``changelog`` the
-    ``(name, ts, delta, count)`` rows, shuffled by name into the processor.
-    """
-    timed = _per_partition_watermarks(messages, partitions, delay)
-    names = name_occurrences(timed)
-    changelog = names.groupBy("name").transformWithStateInPandas(
+    names = name_occurrences(messages.withWatermark("ts", f"{int(delay_seconds)} seconds"))
+    return names.groupBy("name").transformWithStateInPandas(
         statefulProcessor=TrailingCountProcessor(window_seconds),
         outputStructType=CHANGELOG_SCHEMA,
         outputMode="Append",
         timeMode="EventTime",
     )
-    return changelog, name_occurrences(messages)
-
-
-def topic_partitions(spark: SparkSession, source: str) -> list[int]:
-    """Partitions present in a topic folder (a small distinct over one column)."""
-    return sorted(r[0] for r in spark.read.parquet(source).select("partition").distinct().collect())
 
 
 class LateMessages(RuntimeError):
     """Messages came too late to be counted."""
 
 
-def _past_last_expiry(spark: SparkSession, source: str, window_seconds: int, delay: str) -> dt.datetime | None:
-    """The event time at which every message now in ``source`` has expired, ``delay`` included."""
-    past = F.max("timestamp") + F.expr(f"INTERVAL {delay} + INTERVAL {int(window_seconds) + 1} SECONDS")
-    return spark.read.schema(TOPIC_SCHEMA).parquet(source).agg(past).first()[0]
+def source_lateness(spark: SparkSession, source: str) -> tuple[int | None, int]:
+    """``(newest, late)`` of a topic folder: its last event time in Unix seconds,
+    and by how many seconds its messages trail.
+
+    That is the larger of how far a file reaches back behind the files before
+    it, and how far the slowest partition is behind the newest message. Only
+    the times are read, and reduced to one row per file and partition.
+    """
+    stamped = spark.read.schema(TOPIC_SCHEMA).parquet(source).select(
+        "partition", "timestamp", F.col("_metadata.file_modification_time").alias("landed"), F.col("_metadata.file_path").alias("file")
+    )
+    spans = stamped.groupBy("landed", "file", "partition").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    files = spans.groupBy("landed", "file").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    before = Window.orderBy("landed", "file").rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.unix_seconds(F.max("last").over(before)) - F.unix_seconds("first")
+    back = files.select(reach.alias("back")).agg(F.max("back")).first()[0]
+    ends = spans.groupBy("partition").agg(F.unix_seconds(F.max("last")).alias("end"))
+    newest, slowest = ends.agg(F.max("end"), F.min("end")).first()
+    return newest, 0 if newest is None else max(back or 0, newest - slowest) + 1
 
 
 def run_trailing_counts(
@@ -173,31 +157,31 @@ def run_trailing_counts(
     names_dir: str | None = None,
     final: bool = False,
     window_seconds: int = 3600,
-    delay: str = "6 hours",
-    partitions: list[int] | None = None,
+    delay_seconds: int = 21_600,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Run the trailing-count stream over what ``source`` holds now, then stop.
 
     ``out_dir`` receives ``changelog/`` (Parquet file sink), ``control/``
-    (end markers) and the checkpoints; ``names_dir`` the name side output.
+    (the end marker) and the checkpoints; ``names_dir`` the name side output.
     Calling again with the same ``out_dir`` resumes from the checkpoints:
     only new files are read and no row is written twice. Rows later than the
-    slowest partition's event time minus ``delay`` wait for more messages.
+    slowest partition's event time minus ``delay_seconds`` wait for more messages.
     ``final`` emits them too: it moves event time past the last expiry of the
     messages held now, and a later run goes on from there.
 
-    A message that comes later than ``delay`` allows can't be counted any
+    A message that comes later than ``delay_seconds`` allows can't be counted any
     more; the run then ends with a ``LateMessages`` error that tells how many.
     """
     use_rocksdb_state(spark)
     control = f"{out_dir}/control"
-    if partitions is None:
-        partitions = topic_partitions(spark, source)
-    write_end_markers(spark, control, partitions if final else [], _past_last_expiry(spark, source, window_seconds, delay) if final else None)
-    messages = topic_stream(spark, source, max_files_per_trigger).unionByName(topic_stream(spark, control))
+    newest, late = source_lateness(spark, source)
+    delay = delay_seconds + late
+    write_end_marker(spark, control, newest + window_seconds + 1 + delay if final and newest is not None else None)
+    messages = stream_topic(spark, source, max_files_per_trigger).unionByName(stream_topic(spark, control))
     decoded = decode_records(messages)
-    changelog, names = trailing_counts(decoded, partitions, window_seconds, delay)
+    changelog = trailing_counts(decoded, window_seconds, delay)
+    names = name_occurrences(decoded)
     query = (
         changelog.writeStream.format("parquet")
         .option("checkpointLocation", f"{out_dir}/_checkpoints/changelog")
@@ -217,6 +201,23 @@ def run_trailing_counts(
     query.awaitTermination()
     if side is not None:
         side.awaitTermination()
-    late = sum(int(op["numRowsDroppedByWatermark"]) for progress in query.recentProgress for op in progress["stateOperators"])
-    if late:
-        raise LateMessages(f"{late} names in messages more than {delay} late were not counted")
+    dropped = sum(int(op["numRowsDroppedByWatermark"]) for progress in query.recentProgress for op in progress["stateOperators"])
+    if dropped:
+        raise LateMessages(f"{dropped} names in messages more than {delay} seconds late were not counted")
+
+
+def publish_counts(spark: SparkSession, out_dir: str) -> None:
+    """Publish a trailing-count run's new changelog rows as messages, then stop.
+
+    ``counts/`` receives them with a topic's columns and 8-byte values, each
+    row once over all runs; the leaderboard feed reads that folder.
+    """
+    changelog = spark.readStream.schema(CHANGELOG_SCHEMA).parquet(f"{out_dir}/changelog")
+    query = (
+        count_messages(changelog)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/counts")
+        .trigger(availableNow=True)
+        .start(f"{out_dir}/counts")
+    )
+    query.awaitTermination()
