@@ -94,17 +94,51 @@ def daily_mention_bag(records: DataFrame) -> DataFrame:
     return counts.groupBy("day").agg(expanded.alias("topics"))
 
 
-def daily_distinct_topics(records: DataFrame) -> DataFrame:
-    """``(day, records, mentions, distinct_topics)`` per day with records.
+def topic_and_record_counts(records: DataFrame) -> DataFrame:
+    """``(day, topic, n, records)``: a topic's mentions, and how many come first in their record.
 
-    One pass: mentions collapse to ``(day, topic)`` with a partial aggregate
-    that also counts how many of them come first in their record, so the day's
-    records, mentions and distinct topics all follow from the same rows.
+    The ``records`` of a day add up to its number of records. Those that name
+    nothing are counted under a null topic.
     """
     mentions = records.select("day", F.posexplode_outer("topics").alias("at", "topic"))
     first = F.coalesce(F.col("at"), F.lit(0)) == 0
-    per_topic = mentions.groupBy("day", "topic").agg(F.count("topic").alias("n"), F.count_if(first).alias("records"))
-    return per_topic.groupBy("day").agg(
+    return mentions.groupBy("day", "topic").agg(F.count("topic").alias("n"), F.count_if(first).alias("records"))
+
+
+def emerging_topics(per_topic: DataFrame, k: int = 10) -> DataFrame:
+    """``(day, topic, count, previous_count, rise, rank)``: topics whose share of the records rose most.
+
+    Takes the rows of ``topic_and_record_counts`` and compares each day with the
+    calendar day before; days without one give no rows. Ranks compare
+    ``count * previous_records - previous_count * records``, which orders a day
+    like the difference of shares but is exact. A topic's own rows are one per
+    day, so finding its previous count never gathers more than that.
+    """
+    totals = per_topic.groupBy("day").agg(F.sum("records").alias("records"))
+    before = totals.select(F.date_add("day", 1).alias("day"), F.col("records").alias("previous_records"))
+    by_topic = Window.partitionBy("topic").orderBy("day")
+    previous = F.when(F.lag("day").over(by_topic) == F.date_sub("day", 1), F.lag("n").over(by_topic))
+    counts = per_topic.where(F.col("topic") != "").select(
+        "day", "topic", F.col("n").alias("count"), F.coalesce(previous, F.lit(0)).alias("previous_count")
+    )
+    count, last_count, records, last_records = (
+        F.col(c).cast("decimal(18,0)") for c in ("count", "previous_count", "records", "previous_records")
+    )
+    risen = counts.join(totals.join(before, "day"), "day").withColumn("_gain", count * last_records - last_count * records)
+    ranked = risen.where(F.col("_gain") > 0).withColumn(
+        "rank", F.rank().over(Window.partitionBy("day").orderBy(F.col("_gain").desc()))
+    )
+    rise = F.col("count") / F.col("records") - F.col("previous_count") / F.col("previous_records")
+    return ranked.where(F.col("rank") <= k).select("day", "topic", "count", "previous_count", rise.alias("rise"), "rank")
+
+
+def daily_distinct_topics(records: DataFrame) -> DataFrame:
+    """``(day, records, mentions, distinct_topics)`` per day with records.
+
+    One pass: mentions collapse to ``(day, topic)`` with a partial aggregate,
+    and all three figures follow from the same rows.
+    """
+    return topic_and_record_counts(records).groupBy("day").agg(
         F.sum("records").alias("records"), F.sum("n").alias("mentions"), F.count("topic").alias("distinct_topics")
     )
 

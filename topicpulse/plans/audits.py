@@ -3,15 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicpulse.operators import audits
 from topicpulse.plans.scans import read_segment_index
 from topicpulse.plans.sql_lines import DECODED_LINES, RECORDS, TYPED_TIME, topics_sql, utf8_replacing_sql
-from topicpulse.session import prepare
-from topicpulse.sources.segments import read_lines
+from topicpulse.plans.saved import USABLE_REPORTS
+from topicpulse.session import prepare, run_dir
+from topicpulse.sources import reports
+from topicpulse.sources.segments import read_lines, rejected_lines
 from topicpulse.sources.topics import RECORD_TOPIC, read_topic
 
 
+def rejected_input_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``(source, reason, file_name, line_no, tick, content)`` of all input that can't be used.
+
+    Covers segment lines, saved reports and viewer messages. The rows are written
+    to ``out_dir`` (a fresh shared folder if not given) as a quarantine table.
+    """
+    prepare(spark)
+    segment = rejected_lines(read_lines(spark, data_dir)).select(
+        F.lit("segment").alias("source"), "reason", "file_name", "line_no", F.col("value").alias("content")
+    )
+    saved_lines = reports.checked_reports(reports.read_daily_reports(spark, data_dir)).where("NOT usable")
+    report = saved_lines.select(F.lit("report").alias("source"), F.lit("format").alias("reason"), F.col("line").alias("content"))
+    _, payloads = reports.parse_update_messages(reports.read_update_messages(spark, data_dir))
+    viewer = payloads.select(
+        F.lit("viewer").alias("source"), F.lit("format").alias("reason"), "tick", F.col("payload").alias("content")
+    )
+    rejected = segment.unionByName(report, allowMissingColumns=True).unionByName(viewer, allowMissingColumns=True)
+    path = out_dir or run_dir(spark, "rejected-input")
+    rejected.select("source", "reason", "file_name", "line_no", "tick", "content").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def raw_typed_day_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose raw and typed day disagree."""
     prepare(spark)
@@ -126,3 +151,23 @@ LAST_PUBLISHED_KEYS_SQL = f"""SELECT partition, {utf8_replacing_sql('arg_max(key
 FROM record_topic GROUP BY partition
 UNION ALL
 SELECT 0, '20150218230000-0' WHERE NOT EXISTS (SELECT 1 FROM record_topic)"""
+
+REJECTED_INPUT_REPORT_SQL = f"""WITH {DECODED_LINES},
+{USABLE_REPORTS},
+payloads AS (
+    SELECT tick, payload, CASE WHEN json_type(j) = 'OBJECT' THEN json_array(j) WHEN json_type(j) = 'ARRAY' THEN j END AS items
+    FROM (SELECT *, TRY_CAST(payload AS JSON) AS j FROM update_messages)
+)
+SELECT 'segment' AS source, CASE WHEN len(fields) < 24 THEN 'fields' ELSE 'time' END AS reason,
+       file_name, line_no, NULL AS tick, value AS content
+FROM decoded WHERE value <> '' AND (len(fields) < 24 OR {TYPED_TIME} IS NULL)
+UNION ALL
+SELECT 'report', 'format', NULL, NULL, NULL, line FROM daily_reports
+WHERE line IS NULL OR line NOT IN (SELECT line FROM usable)
+UNION ALL
+SELECT 'viewer', 'format', NULL, NULL, tick, payload FROM payloads
+WHERE items IS NULL OR EXISTS (
+    SELECT 1 FROM (SELECT unnest(json_extract(items, '$[*]')) AS item)
+    WHERE json_type(item) <> 'OBJECT' OR json_type(item, '$.name') IS DISTINCT FROM 'VARCHAR'
+       OR coalesce(json_type(item, '$.count'), '') NOT IN ('BIGINT', 'UBIGINT')
+)"""

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicpulse.operators import audits, daily, sketches
+from topicpulse.operators import audits, daily, network, sketches
 from topicpulse.operators.mentions import explode_topics, record_mentions, typed_record_topics
 from topicpulse.plans.sql_lines import MENTIONS, RECORDS
-from topicpulse.session import prepare, run_dir
+from topicpulse.session import prepare, run_dir, staged
 from topicpulse.sources.segments import read_lines
 
 
@@ -60,6 +60,18 @@ def approx_daily_heavy_topics_job(spark: SparkSession, data_dir: str, k: int = 1
     return sketches.daily_heavy_topics(mentions, k=k, eps=eps)
 
 
+def emerging_topics_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``(day, topic, count, previous_count, rise, rank)``: what is new each day."""
+    per_topic = staged(spark, daily.topic_and_record_counts(_records(spark, data_dir)), "topic-counts")
+    return daily.emerging_topics(per_topic, k)
+
+
+def name_network_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(name, partners, score)``: the names that link the news."""
+    links = staged(spark, network.name_links(_records(spark, data_dir)), "name-links")
+    return network.network_scores(spark, links)
+
+
 def name_case_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(lowered, spellings, records)``: spellings the stream would merge."""
     prepare(spark)
@@ -87,6 +99,19 @@ FROM (SELECT day, count(*)::BIGINT AS records, sum(len(topics))::BIGINT AS menti
 JOIN (SELECT day, count(DISTINCT t)::BIGINT AS distinct_topics
       FROM (SELECT day, unnest(topics) AS t FROM records) GROUP BY day) d ON r.day = d.day"""
 
+EMERGING_TOPICS_SQL = f"""WITH {MENTIONS},
+totals AS (SELECT day, count(*)::HUGEINT AS records FROM records GROUP BY day),
+counts AS (SELECT day, topic, count(*)::BIGINT AS count FROM mentions WHERE topic <> '' GROUP BY day, topic),
+compared AS (
+    SELECT c.day, c.topic, c.count, coalesce(p.count, 0)::BIGINT AS previous_count, t.records, b.records AS previous_records
+    FROM counts c JOIN totals t ON t.day = c.day JOIN totals b ON b.day = c.day - 1
+    LEFT JOIN counts p ON p.day = c.day - 1 AND p.topic = c.topic
+),
+gains AS (SELECT *, count * previous_records - previous_count * records AS gain FROM compared)
+SELECT day, topic, count, previous_count, count / records - previous_count / previous_records AS rise, rank
+FROM (SELECT *, (rank() OVER (PARTITION BY day ORDER BY gain DESC))::INT AS rank FROM gains WHERE gain > 0)
+WHERE rank <= 10"""
+
 NAME_CASE_VARIANTS_SQL = f"""WITH {MENTIONS}
 SELECT lower(topic) AS lowered, list_sort(list(DISTINCT topic)) AS spellings, count(*)::BIGINT AS records
 FROM mentions GROUP BY lower(topic) HAVING count(DISTINCT topic) >= 2"""

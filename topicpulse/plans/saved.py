@@ -57,7 +57,7 @@ def update_batch_parse_job(spark: SparkSession, data_dir: str, quarantine_dir: s
 
 # Reference SQL (DuckDB over the input tables) for the jobs above.
 
-_USABLE_REPORTS = """parsed AS (
+USABLE_REPORTS = """parsed AS (
     SELECT line, json_type(j) AS kind, json_type(j, '$.data') AS data_kind, json_extract_string(j, '$.data') AS data,
            json_type(j, '$.result') AS result_kind, j
     FROM (SELECT DISTINCT line, TRY_CAST(line AS JSON) AS j FROM daily_reports)
@@ -76,16 +76,16 @@ results AS (
     SELECT day, from_json(json_extract(j, '$.result'), '[{"topic":"VARCHAR","count":"BIGINT"}]') AS result FROM usable
 )"""
 
-DAILY_REPORT_PARSE_SQL = f"""WITH {_USABLE_REPORTS}
+DAILY_REPORT_PARSE_SQL = f"""WITH {USABLE_REPORTS}
 SELECT day, result FROM results"""
 
-RESULT_DATE_EXTENT_SQL = f"""WITH {_USABLE_REPORTS}
+RESULT_DATE_EXTENT_SQL = f"""WITH {USABLE_REPORTS}
 SELECT min(day) AS first_day, max(day) AS last_day FROM results"""
 
-DAILY_TIMELINE_GRID_SQL = f"""WITH {_USABLE_REPORTS}
+DAILY_TIMELINE_GRID_SQL = f"""WITH {USABLE_REPORTS}
 SELECT day, {", ".join(f"result[{i}].topic AS topic_{i}" for i in range(1, 11))} FROM results"""
 
-CALENDAR_RESULTS_SQL = f"""WITH {_USABLE_REPORTS},
+CALENDAR_RESULTS_SQL = f"""WITH {USABLE_REPORTS},
 calendar AS (
     SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM results
 )

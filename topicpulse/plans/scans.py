@@ -188,7 +188,7 @@ SELECT file_name, line_no, id_minute, event_time,
        time_bucket(INTERVAL 15 MINUTE, event_time) + INTERVAL 15 MINUTE AS next_slot
 FROM timed"""
 
-_SPREAD = """numbered AS (
+SPREAD_TIMES = """numbered AS (
     SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS i,
            count(*) OVER (PARTITION BY file_name) AS n,
            first(value ORDER BY line_no) OVER (PARTITION BY file_name) AS first_value
@@ -202,7 +202,7 @@ timed AS (
 )"""
 
 SEGMENT_EVENT_TIMES_SQL = f"""WITH texts AS (SELECT file_name, line_no, {utf8_replacing_sql('line')} AS value FROM gkg_lines),
-{_SPREAD}
+{SPREAD_TIMES}
 SELECT file_name, line_no, make_timestamp((epoch_ms(start) + i * (900000 // n)) * 1000) AS ts FROM timed"""
 
 SEGMENT_RECORD_FEED_SQL = f"""WITH chosen AS (
@@ -213,5 +213,5 @@ texts AS (
     SELECT l.file_name, l.line_no, {utf8_dropping_sql('l.line')} AS value
     FROM gkg_lines l JOIN chosen c ON c.file_name = l.file_name
 ),
-{_SPREAD}
+{SPREAD_TIMES}
 SELECT split_part(value, chr(9), 1) AS key, value, make_timestamp((epoch_ms(start) + i * (900000 // n)) * 1000) AS ts FROM timed"""

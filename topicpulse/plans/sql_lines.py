@@ -115,13 +115,8 @@ COUNT_UPDATES = f"""updates AS (
     WHERE key IS NOT NULL AND octet_length(value) = 8
 )"""
 
-#: CTE ``occurrences(key, name, ts)``: names of record messages as the stream counts them.
-MESSAGE_NAMES = f"""messages AS (
-    SELECT row_number() OVER () AS msg, {utf8_replacing_sql('key')} AS key, timestamp AS ts,
-           string_split({utf8_replacing_sql('value')}, chr(9)) AS fields
-    FROM record_topic
-),
-usable AS (
+#: CTE ``occurrences(key, name, ts)`` from ``messages(msg, key, ts, fields)``: names as the stream counts them.
+OCCURRENCES = """usable AS (
     SELECT msg, key, ts, regexp_replace(fields[24], ';+$', '') AS stripped
     FROM messages WHERE len(fields) >= 24 AND fields[24] <> ''
 ),
@@ -140,9 +135,16 @@ occurrences AS (
     SELECT key, '' AS name, ts FROM usable WHERE stripped = ''
 )"""
 
+#: CTE ``occurrences(key, name, ts)`` of the record topic.
+MESSAGE_NAMES = f"""messages AS (
+    SELECT row_number() OVER () AS msg, {utf8_replacing_sql('key')} AS key, timestamp AS ts,
+           string_split({utf8_replacing_sql('value')}, chr(9)) AS fields
+    FROM record_topic
+),
+{OCCURRENCES}"""
+
 #: CTE ``trailing_log(name, ts, delta, count)`` on top of ``occurrences``.
-TRAILING_LOG = f"""{MESSAGE_NAMES},
-trailing_events AS (
+TRAILING_EVENTS = """trailing_events AS (
     SELECT name, ts, 1 AS delta FROM occurrences
     UNION ALL
     SELECT name, ts + INTERVAL 1 HOUR AS ts, -1 AS delta FROM occurrences
@@ -154,6 +156,11 @@ trailing_log AS (
 )"""
 
 
+#: CTE ``trailing_log`` of the record topic.
+TRAILING_LOG = f"""{MESSAGE_NAMES},
+{TRAILING_EVENTS}"""
+
+
 def leaderboard_sql(n: int = 100) -> str:
     """Per-tick top-n changes from a CTE ``updates(name, count, ts, ord)``, by brute force."""
     return f"""coalesced AS (

@@ -29,6 +29,18 @@ def _is_text(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
+def _is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    Spark's parser stops at the end of the first value, so the text is parsed
+    inside an array and inside an object. Anything after the value would have to
+    continue both, and nothing but white space does.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return in_array.isNotNull() & in_object.isNotNull()
+
+
 def _usable_report(parsed: Column, types: Column, is_json: Column) -> Column:
     day_text = parsed["data"]
     items_ok = F.forall(
@@ -47,6 +59,19 @@ def _usable_report(parsed: Column, types: Column, is_json: Column) -> Column:
     )
 
 
+def checked_reports(reports: DataFrame) -> DataFrame:
+    """``(line, p, usable)``: each saved line, its parsed form and whether it can be used."""
+    # Parsed in a one-row generator, so the usability filter stays above
+    # the parse instead of being pushed below it and parsing each line again.
+    row = F.struct(
+        F.from_json("line", DAILY_RESULT_SCHEMA).alias("p"),
+        F.from_json("line", _REPORT_TYPES).alias("_types"),
+        _is_json(F.col("line")).alias("_json"),
+    )
+    usable = _usable_report(F.col("p"), F.col("_types"), F.col("_json"))
+    return reports.select("line", F.inline(F.array(row))).select("line", "p", F.coalesce(usable, F.lit(False)).alias("usable"))
+
+
 def parse_daily_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(results, quarantine)`` from saved lines ``(line)``.
 
@@ -55,20 +80,11 @@ def parse_daily_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines count once. ``results`` is ``(day, result)`` with items in line
     order; ``quarantine`` keeps the unusable lines' text.
     """
-    lines = reports.select("line").distinct()
-    # Parsed in a one-row generator, so the usability filter stays above
-    # the parse instead of being pushed below it and parsing each line again.
-    row = F.struct(
-        F.from_json("line", DAILY_RESULT_SCHEMA).alias("p"),
-        F.from_json("line", _REPORT_TYPES).alias("_types"),
-        F.try_parse_json("line").isNotNull().alias("_json"),
-    )
-    parsed = lines.select("line", F.inline(F.array(row)))
-    usable = _usable_report(F.col("p"), F.col("_types"), F.col("_json"))
-    results = parsed.where(usable).select(
+    parsed = checked_reports(reports.select("line").distinct())
+    results = parsed.where("usable").select(
         F.to_date(F.col("p.data"), "yyyy-MM-dd").alias("day"), F.col("p.result").alias("result")
     )
-    quarantine = parsed.where(~F.coalesce(usable, F.lit(False))).select("line")
+    quarantine = parsed.where("NOT usable").select("line")
     return results, quarantine
 
 
@@ -121,7 +137,7 @@ def parse_update_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     row = F.struct(
         F.from_json(text, ArrayType(UPDATE_ITEM)).alias("items"),
         F.from_json(text, _UPDATE_TYPES).alias("_types"),
-        F.try_parse_json(text).isNotNull().alias("_json"),
+        _is_json(text).alias("_json"),
     )
     parsed = messages.select("tick", "payload", F.inline(F.array(row)))
     usable = (

@@ -147,6 +147,18 @@ def typed_scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, quarantine
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, reason, value)`` of non-empty lines that are no records.
+
+    The reason is ``fields`` (fewer than 24) or ``time`` (no valid time in the second).
+    """
+    short = F.size("fields") < NAMES_FIELD + 1
+    bad_time = parse_feed_time(field(F.col("fields"), TIME_FIELD)).isNull()
+    reason = F.when(short, "fields").when(bad_time, "time")
+    filled = with_fields(lines).where(F.col("value") != "")
+    return filled.select("file_name", "line_no", reason.alias("reason"), "value").where(F.col("reason").isNotNull())
+
+
 def time_and_names(lines: DataFrame) -> DataFrame:
     """The typed reading narrowed to what counting needs.
 
@@ -223,6 +235,16 @@ def file_name_of(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)\z", 1)
 
 
+def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``lines`` of the files named in ``files``, with the columns of both.
+
+    The first and last name bound the scan, so Parquet skips the row groups
+    of other slots.
+    """
+    first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
+    return lines.where(F.col("file_name").between(F.lit(first), F.lit(last))).join(files, "file_name")
+
+
 def first_segments(index: DataFrame, lines: DataFrame, n: int = 100, broadcast_limit: int = 1_000_000) -> DataFrame:
     """Lines of the first ``n`` files of the segment list, in list order.
 
@@ -286,6 +308,8 @@ __all__ = [
     "segment_range_scan",
     "file_name_of",
     "first_segments",
+    "lines_of_files",
+    "rejected_lines",
     "recent_slots",
     "recent_segments",
 ]

@@ -1,7 +1,7 @@
 """Streaming ingestion of segment lines.
 
-``run_rate_limited_ingest`` drains a landing folder of segment files, a
-bounded number of files per trigger. ``run_listed_file_ingest`` follows the
+``run_rate_limited_ingest`` works off a backlog of listed files in the order
+of their slots, a bounded number of files per trigger. ``run_listed_file_ingest`` follows the
 feed's file list as a stream and reads the lines of every newly listed file
 once, however late or out of order it is listed. Both write each batch
 under its batch id with replace semantics, so a retried batch rewrites the
@@ -14,37 +14,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicpulse.functions.text import utf8_dropping, utf8_replacing
-from topicpulse.sources.segments import file_name_of
-
-#: Columns of a landed segment file in the lines-table layout; the file's
-#: name comes from its ``file_name=<name>`` folder.
-LANDED_LINES_SCHEMA = "line_no bigint, line binary, file_name string"
+from topicpulse.sources.segments import file_name_of, lines_of_files
 
 #: Columns of the feed's file list.
 INDEX_SCHEMA = "position bigint, path string, published_at timestamp"
 
 
 def run_rate_limited_ingest(
-    spark: SparkSession, landing: str, out_dir: str, max_files_per_trigger: int = 4
+    spark: SparkSession, lines: DataFrame, files: DataFrame, out_dir: str, max_files_per_trigger: int = 4
 ) -> None:
-    """Read every landed segment file once, at most ``max_files_per_trigger`` per batch.
+    """Read the lines of every file of ``files`` once, at most ``max_files_per_trigger`` per batch.
 
-    Lines are decoded with invalid bytes deleted. Output rows
-    ``(file_name, line_no, value)`` land in ``rows/batch_id=<b>``.
+    ``queue/`` lists the names by slot in portions of that size, one small file
+    each, written one after the other; the stream takes one portion per trigger.
+    Calling again with the same ``out_dir`` goes on where the last run stopped
+    and queues files listed since. Lines are decoded with invalid bytes deleted;
+    rows ``(file_name, line_no, value)`` land in ``rows/batch_id=<b>``.
     """
-    stream = (
-        spark.readStream.schema(LANDED_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing)
-    )
-    decoded = stream.select("file_name", "line_no", utf8_dropping(F.col("line")).alias("value"))
+    queue = f"{out_dir}/queue"
+    spark.createDataFrame([], "file_name string").write.mode("append").parquet(queue)
+    waiting = files.select("file_name").distinct().join(spark.read.parquet(queue), "file_name", "left_anti")
+    by_slot = waiting.repartition(1).sortWithinPartitions("file_name")
+    by_slot.write.option("maxRecordsPerFile", max_files_per_trigger).mode("append").parquet(queue)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/rows/batch_id={batch_id}")
+        names = [row.file_name for row in batch.collect()]  # at most max_files_per_trigger
+        chosen = lines.where(F.col("file_name").isin(names))
+        rows = chosen.select("file_name", "line_no", utf8_dropping(F.col("line")).alias("value"))
+        rows.write.mode("overwrite").parquet(f"{out_dir}/rows/batch_id={batch_id}")
 
     query = (
-        decoded.writeStream.foreachBatch(write)
+        spark.readStream.schema("file_name string")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(queue)
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/ingest")
         .trigger(availableNow=True)
         .start()
@@ -57,7 +60,6 @@ def run_listed_file_ingest(
     index_source: str,
     lines: DataFrame,
     out_dir: str,
-    broadcast_limit: int = 100_000,
 ) -> None:
     """Ingest the lines of each newly listed file exactly once.
 
@@ -65,8 +67,7 @@ def run_listed_file_ingest(
     published_at)`` that grows as files are published; ``lines`` is the
     ``(file_name, line_no, line)`` table of all segment lines. A file name
     seen before is skipped (streaming de-duplication keeps one key per file
-    in state). Each batch's new files are joined to the lines, broadcast
-    while the batch lists at most ``broadcast_limit`` files.
+    in state). Each batch reads the lines between its first and last file.
     """
     listed = (
         spark.readStream.schema(INDEX_SCHEMA)
@@ -78,9 +79,7 @@ def run_listed_file_ingest(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         files = batch.groupBy("file_name").agg(F.min("published_at").alias("published_at"))
-        if files.count() <= broadcast_limit:
-            files = F.broadcast(files)
-        rows = lines.join(files, "file_name").select(
+        rows = lines_of_files(lines, files).select(
             "file_name", "line_no", "published_at", utf8_replacing(F.col("line")).alias("value")
         )
         rows.write.mode("overwrite").parquet(f"{out_dir}/rows/batch_id={batch_id}")
