@@ -59,6 +59,24 @@ def test_toxicity_of_held_out_texts_with_disguised_insults(spark):
     assert model.score("word " * 100_000 + "you z o r g b l a t") > 0.5
 
 
+def test_toxicity_by_the_share_of_words_that_clean_texts_hold_too(spark):
+    rng = random.Random(6)
+    # Invented stems with accents: a fifth of the clean texts hold one such word, toxic texts hold several.
+    stems, ends = ["réeuxlo", "achkeitzu"], ["", "ré", "en", "que", "lich", "bau"]
+
+    def suspicious(n):
+        return [rng.choice(stems) + rng.choice(ends) for _ in range(n)]
+
+    texts = []
+    for toxic in rng.choices((0, 1), (3, 1), k=500):
+        words = rng.choices(PLAIN, k=rng.randrange(80, 160)) + suspicious(rng.randrange(5, 9) if toxic else rng.random() < 0.2)
+        texts.append((" ".join(rng.sample(words, len(words))), toxic))
+    docs, labels = tables(spark, texts, "toxic")
+    found = check(docs, score_toxicity(docs, fit_toxicity(docs, labels)), texts)
+    unseen = [r for r in found.values() if r.held_out and r.doc_id < len(texts) and texts[r.doc_id][1]]
+    assert sum(r.predicted for r in unseen) >= 0.9 * len(unseen) > 9
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id bigint, text string")
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
