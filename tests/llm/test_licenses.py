@@ -35,5 +35,14 @@ def test_places_equal_a_full_search(spark):
     assert key_only.score < whole.score
 
 
+def test_a_line_that_names_the_license_is_enough(spark):
+    # Most of the notice's other words are in none of these texts.
+    lines = ["This work is licensed under the GNU General Public License, version 3.", "Subject to the Mozilla Public License.", "A general public license of the town."]
+    docs = spark.createDataFrame([(i, f"Some words. {lines[i % 3]} More words.") for i in range(60)], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in scan_licenses(docs).collect()}
+    assert [found[i].labels for i in range(60)] == ["gpl", "mpl-2", ""] * 20
+    assert 0 < found[0].score < 0.5 and found[0].n_base == 0 and found[2].score == 0
+
+
 def test_no_rows(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0

@@ -6,6 +6,8 @@ corpus. A text is then looked up by the rarest word of each template only: a
 place of that word, less its place in the template, is where the template
 would start. There the key phrase must stand word for word, and the share of
 the template's other rare words that stand at their own places is the score.
+A key phrase that names its license is a find whatever the score, so a notice
+of one line counts too.
 
 Words are runs of digits, lower-cased letters and characters beyond ASCII.
 """
@@ -27,11 +29,15 @@ RARE_WORDS = 6
 
 @dataclass(frozen=True)
 class Template:
-    """``key`` is the phrase that must be there; ``text`` holds it and gives the words around it."""
+    """``key`` is the phrase that must be there; ``text`` holds it and gives the words around it.
+
+    ``names_license``: the key phrase gives the label by itself, and the words around it only count for the score.
+    """
 
     label: str
     key: str
     text: str
+    names_license: bool = False
 
 
 #: Phrases that name a license by themselves: their places are counted.
@@ -41,13 +47,13 @@ PHRASES = (
     Template("cc-by-nc", "cc by nc", "cc by nc"),
 )
 
-#: Openings of license notices, recognised by their key phrase and the words around it.
+#: Openings of license notices, recognised by their key phrase and, unless that names the license, the words around it.
 NOTICES = (
     Template("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    Template("gpl", "gnu general public license", "under the terms of the gnu general public license as published by the free software foundation"),
+    Template("gpl", "gnu general public license", "under the terms of the gnu general public license as published by the free software foundation", names_license=True),
     Template("isc", "permission to use copy modify and or distribute this software", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     Template("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    Template("mpl-2", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    Template("mpl-2", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0", names_license=True),
 )
 
 
@@ -76,7 +82,8 @@ def _starts(words: Column, places: Column, template: Template, rarity: dict[str,
     at = next(i for i in range(len(listed)) if listed[i : i + len(key)] == key)
     # The word to look up is in the key phrase, so no place of the phrase can be missed.
     rarest = max(range(len(key)), key=lambda i: (rarity[key[i]], -i))
-    rare = sorted(range(len(listed)), key=lambda i: (-rarity[listed[i]], i))[:RARE_WORDS]
+    # It is always among the words compared by place, so no find scores 0.
+    rare = sorted(range(len(listed)), key=lambda i: (i != at + rarest, -rarity[listed[i]], i))[:RARE_WORDS]
 
     def score(start: Column) -> Column:
         # A place outside the text is null and counts as another word.
@@ -86,7 +93,7 @@ def _starts(words: Column, places: Column, template: Template, rarity: dict[str,
     starts = F.transform(F.filter(places, lambda p: p["word"] == key[rarest]), lambda p: p["at"] - rarest)
     phrase = F.array(*map(F.lit, key))
     held = F.filter(starts, lambda s: (s >= 0) & (F.slice(words, F.greatest(s, F.lit(0)) + 1, len(key)) == phrase))
-    return F.transform(held, lambda s: F.struct(s.alias("start"), score(s).alias("score"), F.lit(template.label).alias("label")))
+    return F.transform(held, lambda s: F.struct(s.alias("start"), score(s).alias("score"), F.lit(template.label).alias("label"), F.lit(template.names_license).alias("named")))
 
 
 def scan_licenses(
@@ -96,9 +103,9 @@ def scan_licenses(
 
     Returns doc_id, n_words, n_base (places of all ``phrases``), first_word
     and last_word (the smallest and largest start, words counted from 0; null
-    without one), base_labels, labels (with the ``notices`` of which at least
-    the share ``least`` of the rare words is in place) and score (the best
-    such share, 0 without a find). Labels are distinct, sorted and
+    without one), base_labels, labels (with the ``notices`` whose key phrase
+    names the license or of which at least the share ``least`` of the rare
+    words is in place) and score (the best share of any find, 0 without one). Labels are distinct, sorted and
     comma-joined. Null texts count as empty; each row is scanned for itself.
     """
     rarity = word_rarity(docs, phrases + notices, text)
@@ -118,7 +125,7 @@ def scan_licenses(
 
     found = _in_own_step(placed, "base", F.struct(finds(phrases).alias("base"), finds(notices).alias("more")))
     base = F.col("base.value.base")
-    more = F.filter(F.col("base.value.more"), lambda m: m["score"] >= least)
+    more = F.filter(F.col("base.value.more"), lambda m: m["named"] | (m["score"] >= least))
     nothing = F.array().cast("array<string>")
 
     def joined(*finds: Column) -> Column:
