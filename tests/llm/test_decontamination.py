@@ -21,12 +21,20 @@ def test_verbatim_reparameterised_and_inconsistent(spark):
     torn = anew.replace("75 empty", "76 empty")
     texts = [f"Words before. {ITEM}. And after", anew.upper(), f"so {anew} then", f"so {torn} then", None, "", f"Well, {SHORT}?", "a train leaves the station with many passengers every hour", "word " * 40_000 + ITEM]
     docs, benchmark, pairs = found(spark, texts)
-    assert set(pairs) == {(0, 0), (2, 0), (6, 1), (8, 0)}
-    assert pairs[0, 0].verbatim and pairs[0, 0].share > 0.8 and not pairs[2, 0].verbatim
-    assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [1, 3, 4, 5, 7]
+    assert set(pairs) == {(0, 0), (1, 0), (2, 0), (6, 1), (8, 0)}
+    assert pairs[0, 0].verbatim and pairs[0, 0].share > 0.8 and not pairs[1, 0].verbatim and not pairs[2, 0].verbatim
+    assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [3, 4, 5, 7]
     assert drop_contaminated(docs, benchmark).columns == docs.columns
 
 
+def test_capitals_do_not_hide_an_item(spark):
+    named = "may will asks how far Will and May Rose walk to Lisbon"
+    texts = [f"Words before. {ITEM.upper()} AND AFTER", f"so {ITEM.lower()} then", "Question: How tall is the old tower?", named.upper(), "Question: How Tall Are The Old Towers?"]
+    pairs = found(spark, texts, (ITEM, SHORT, named))[2]
+    assert set(pairs) == {(0, 0), (1, 0), (2, 1), (3, 2)}
+    assert all(r.verbatim and r.share > 0.8 for r in pairs.values())
+
+
 def test_random_passages_are_found_and_others_left(spark):
     rng = random.Random(8)
     vocabulary = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne", "ru") for b in ("ta", "so", "vi", "du", "pe", "an", "el")]

@@ -7,6 +7,10 @@ hash. Where neighbouring windows of an item match in order, the values behind
 the placeholders are compared: the same value in the item must stand for the
 same value in the text. That tells a question asked anew with other parameters
 from words that merely have the same shape.
+
+Capitals don't always mark a name: whole sentences are written in them, and a
+first word has one after a colon too. So windows with capitalised words get a
+second hash, in which those that the items use as ordinary words count as such.
 """
 
 from __future__ import annotations
@@ -32,14 +36,21 @@ def _own_step(table: DataFrame, name: str, value: Column, *keep: str) -> DataFra
     return table.select(*keep, F.explode(F.array(F.struct(value.alias("value")))).alias("_one")).select(*keep, F.col("_one.value").alias(name))
 
 
-def _templates(table: DataFrame, *keep: str) -> DataFrame:
-    """``keep``, the words of ``text`` and their template codes (a type's number or a word's hash)."""
+def _split_words(table: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and the words of ``text``."""
     # Sentence ends stay with their word, to tell names from first words.
     words = F.filter(F.split("text", r"[^\p{L}\p{N}%.!?]+"), lambda w: (w >= "0") & ~w.startswith("?") | w.startswith("%"))
-    split = _own_step(table, "words", words, *keep)
+    return _own_step(table, "words", words, *keep)
+
+
+def _plain(word: Column) -> Column:
+    return F.lower(F.rtrim(word, F.lit(".!?")))
 
+
+def _codes() -> Column:
+    """The template codes of ``words``: a type's number or a word's hash."""
     def code(word: Column, i: Column) -> Column:
-        before, plain = F.get("words", i - 1), F.lower(F.rtrim(word, F.lit(".!?")))
+        before, plain = F.get("words", i - 1), _plain(word)
         in_sentence = (i > 0) & ~before.endswith(".") & ~before.endswith("!") & ~before.endswith("?")
         return (
             F.when((word >= "0") & (word < ":"), F.lit(NUMBER).cast("bigint"))
@@ -48,37 +59,60 @@ def _templates(table: DataFrame, *keep: str) -> DataFrame:
             .otherwise(F.xxhash64(plain))
         )
 
-    return _own_step(split, "codes", F.transform("words", code), *keep, "words")
+    return F.transform("words", code)
+
+
+def _without_names(ordinary: list[int] | None = None) -> Column:
+    """``codes`` with names read as words: all of them, or those whose hash is in ``ordinary``."""
+    def code(known: Column, i: Column) -> Column:
+        word, before = F.get("words", i), F.get("words", i - 1)
+        unit = (before >= "0") & (before < ":") & _plain(word).isin(*UNITS)
+        as_word = F.when(unit, F.lit(UNIT).cast("bigint")).otherwise(F.xxhash64(_plain(word)))
+        read = as_word if ordinary is None else F.when(unit | F.xxhash64(_plain(word)).isin(ordinary), as_word).otherwise(known)
+        return F.when(known == NAME, read).otherwise(known)
+
+    return F.transform("codes", code)
 
 
 def _windows(sizes: list[int]) -> Column:
-    """Hashes of all windows of each size, with the size and the place of the first word."""
+    """For each size the hashes of all windows, then those of ``other_codes`` (null where they are the same)."""
     def of(size: int) -> Column:
         places = F.when(F.size("codes") >= size, F.sequence(F.lit(0), F.size("codes") - size))
-        return F.coalesce(F.transform(places, lambda i: F.xxhash64(F.slice("codes", i + 1, size))), F.array().cast("array<bigint>"))
+        first = F.transform(places, lambda i: F.xxhash64(F.slice("codes", i + 1, size)))
+        second = F.transform(places, lambda i: F.when(F.slice("codes", i + 1, size) != F.slice("other_codes", i + 1, size), F.xxhash64(F.slice("other_codes", i + 1, size))))
+        nothing = F.array().cast("array<bigint>")
+        return F.coalesce(F.when(F.col("codes") == F.col("other_codes"), first).otherwise(F.concat(first, second)), nothing)
 
     return F.array(*map(of, sizes))
 
 
-def _slots(at: Column, size: Column) -> Column:
-    """The values behind a window's placeholders, in order."""
-    places = F.filter(F.sequence(at, at + size - 1), lambda i: F.get("codes", i) <= UNIT)
-    held = F.filter(places, lambda i: F.get("codes", i) >= NUMBER)
-    return F.transform(held, lambda i: F.lower(F.rtrim(F.get("words", i), F.lit(".!?"))))
+def _values(words: Column | str, at: Column, places: Column) -> Column:
+    """The words at ``places``, counted from ``at``."""
+    return F.transform(places, lambda i: _plain(F.get(words, at + i)))
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
-    """A row per distinct item and window: hash, item_id, item_at, size, item_slots, n_windows."""
+def _item_windows(items: DataFrame) -> tuple[DataFrame, list[int]]:
+    """A row per distinct item, window and reading of its names, and the hashes of the items' ordinary words.
+
+    The rows have hash, item_id, item_at, size, slots (the placeholders' places in the window), item_slots (the values
+    there) and n_windows.
+    """
     items = items.select("item_id", text_or_empty("text").alias("text")).distinct()
-    templates = _templates(items, "item_id").filter(F.size("codes") >= LEAST_WORDS)
+    templates = _own_step(_split_words(items, "item_id"), "codes", _codes(), "item_id", "words").filter(F.size("codes") >= LEAST_WORDS)
+    templates = staged(items.sparkSession, templates, "benchmark-templates")
+    ordinary = [r.code for r in templates.select(F.explode("codes").alias("code")).distinct().filter(~F.col("code").between(NUMBER, UNIT)).collect()]
     size = F.least(F.size("codes"), F.lit(WINDOW))
-    placed = templates.select("item_id", "words", "codes", size.alias("size"), F.explode(F.sequence(F.lit(0), F.size("codes") - size)).alias("item_at"))
-    window = F.slice("codes", F.col("item_at") + 1, F.col("size"))
+    # Names stand for any name, for themselves where they are also ordinary words, or all for themselves.
+    readings = F.explode(F.array_distinct(F.array("codes", _without_names(ordinary), _without_names()))).alias("read")
+    placed = templates.select("item_id", "words", "codes", size.alias("size"), readings)
+    placed = placed.select("*", F.explode(F.sequence(F.lit(0), F.size("codes") - F.col("size"))).alias("item_at"))
     # A window of placeholders alone says nothing.
-    telling = F.size(F.filter(window, lambda c: ~c.between(NUMBER, UNIT))) * 2 >= F.col("size")
-    rows = placed.filter(telling).select(F.xxhash64(window).alias("hash"), "item_id", "item_at", "size", _slots(F.col("item_at"), F.col("size")).alias("item_slots"))
+    telling = F.size(F.filter(F.slice("codes", F.col("item_at") + 1, F.col("size")), lambda c: ~c.between(NUMBER, UNIT))) * 2 >= F.col("size")
+    slots = F.filter(F.sequence(F.lit(0), F.col("size") - 1), lambda i: F.get("read", F.col("item_at") + i).between(NUMBER, UNIT))
+    rows = placed.filter(telling).select(F.xxhash64(F.slice("read", F.col("item_at") + 1, F.col("size"))).alias("hash"), "item_id", "item_at", "size", slots.alias("slots"), "words")
+    rows = rows.select("hash", "item_id", "item_at", "size", "slots", _values("words", F.col("item_at"), F.col("slots")).alias("item_slots")).distinct()
     counts = rows.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows"))
-    return staged(items.sparkSession, rows.join(counts, "item_id"), "benchmark-windows")
+    return staged(items.sparkSession, rows.join(counts, "item_id"), "benchmark-windows"), ordinary
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, share: float = SHARE) -> DataFrame:
@@ -91,21 +125,24 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, share: float = SHARE
     they occur in clean texts. Rows that repeat id and text give one row, and
     repeated items count once.
     """
-    windows = _item_windows(items)
+    windows, ordinary = _item_windows(items)
     sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())
     text = text_or_empty("text")
     texts = docs.select("doc_id", F.unhex(F.md5(text.cast("binary"))).alias("key"), text.alias("text"))
-    templates = _own_step(_templates(texts, "doc_id", "key"), "windows", _windows(sizes or [WINDOW]), "doc_id", "key", "words", "codes")
+    templates = _own_step(_split_words(texts, "doc_id", "key"), "codes", _codes(), "doc_id", "key", "words")
+    templates = _own_step(templates, "other_codes", _without_names(ordinary), "doc_id", "key", "words", "codes")
+    templates = _own_step(templates, "windows", _windows(sizes or [WINDOW]), "doc_id", "key", "words")
     # Items beyond what may be broadcast are compared in blocks of that size.
     blocks = 1 + windows.count() // BROADCAST_ROWS
     found = []
     for i, size in enumerate(sizes or [WINDOW]):
-        placed = templates.select("doc_id", "key", "words", "codes", F.posexplode(F.col("windows")[i]).alias("at", "hash"))
+        placed = templates.select("doc_id", "key", "words", F.posexplode(F.col("windows")[i]).alias("place", "hash"))
+        placed = placed.withColumn("at", F.col("place") % (F.size("words") - size + 1))
         for block in range(blocks):
             part = windows.filter((F.col("size") == size) & (F.pmod(F.col("hash"), F.lit(blocks)) == block))
             found.append(placed.join(F.broadcast(part), "hash"))
     hits = reduce(DataFrame.unionByName, found)
-    values = F.arrays_zip("item_slots", _slots(F.col("at"), F.col("size")).alias("text_slots"))
+    values = F.arrays_zip("item_slots", _values("words", F.col("at"), F.col("slots")).alias("text_slots"))
     hits = hits.select("doc_id", "key", "item_id", "n_windows", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), F.transform(values, lambda v: F.struct(v["item_slots"].alias("item"), v["text_slots"].alias("text"))).alias("values"))
     # One place of the item in the text: at most as many rows as the item has windows.
     places = hits.groupBy("doc_id", "key", "item_id", "n_windows", "shift").agg(
