@@ -35,6 +35,16 @@ def test_capitals_do_not_hide_an_item(spark):
     assert all(r.verbatim and r.share > 0.8 for r in pairs.values())
 
 
+def test_a_long_passage_of_a_longer_item(spark):
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne", "ru", "sa") for b in ("ta", "so", "vi", "du", "pe", "an", "el", "or", "im", "us")]
+    words[20] = "17"
+    texts = [" ".join(["before", *words[a:b], "after"]) for a, b in ((10, 42), (15, 35), (15, 34), (0, 60))]
+    texts += [texts[0].replace("17", "18"), f"{' '.join(words[:14])} and {' '.join(words[30:44])}"]
+    pairs = found(spark, texts, (" ".join(words), SHORT))[2]
+    assert set(pairs) == {(0, 0), (1, 0), (3, 0), (4, 0)}
+    assert pairs[0, 0].share < 0.5 and pairs[0, 0].verbatim and pairs[3, 0].share == 1 and not pairs[4, 0].verbatim
+
+
 def test_random_passages_are_found_and_others_left(spark):
     rng = random.Random(8)
     vocabulary = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne", "ru") for b in ("ta", "so", "vi", "du", "pe", "an", "el")]

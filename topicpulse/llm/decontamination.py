@@ -27,6 +27,8 @@ from topicpulse.session import staged
 WINDOW, LEAST_WORDS = 8, 5
 #: Share of an item's windows that a text must hold.
 SHARE = 0.5
+#: Neighbouring words of an item that are a find whatever their share of it, if all values equal the item's.
+PASSAGE = 20
 NUMBER, NAME, UNIT = 1, 2, 3
 UNITS = ("%", "cm", "dollars", "euros", "feet", "g", "grams", "hours", "inches", "kg", "km", "l", "litres", "m", "meters", "metres", "miles", "minutes", "mm", "percent", "pounds", "s", "seconds", "years")
 
@@ -91,6 +93,15 @@ def _values(words: Column | str, at: Column, places: Column) -> Column:
     return F.transform(places, lambda i: _plain(F.get(words, at + i)))
 
 
+def _longest(held: Column, size: Column) -> Column:
+    """The most neighbouring words that windows of ``size`` words at the sorted places ``held`` cover."""
+    def step(run: Column, at: Column) -> Column:
+        start = F.when(at <= run["end"], run["start"]).otherwise(at)
+        return F.struct(start.alias("start"), (at + size).alias("end"), F.greatest(run["longest"], at + size - start).alias("longest"))
+
+    return F.aggregate(held, F.struct(F.lit(0).alias("start"), F.lit(-1).alias("end"), F.lit(0).alias("longest")), step)["longest"]
+
+
 def _item_windows(items: DataFrame) -> tuple[DataFrame, list[int]]:
     """A row per distinct item, window and reading of its names, and the hashes of the items' ordinary words.
 
@@ -120,7 +131,8 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, share: float = SHARE
 
     Returns doc_id, key (a digest of the text), item_id, share (of the
     item's windows that the text has with consistent values) and verbatim
-    (whether all values equal the item's); only pairs with at least ``share``.
+    (whether all values equal the item's); only pairs with at least ``share``
+    or with ``PASSAGE`` neighbouring words of the item verbatim.
     Null texts count as empty. Items of under five words are left out, as
     they occur in clean texts. Rows that repeat id and text give one row, and
     repeated items count once.
@@ -143,15 +155,18 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, share: float = SHARE
             found.append(placed.join(F.broadcast(part), "hash"))
     hits = reduce(DataFrame.unionByName, found)
     values = F.arrays_zip("item_slots", _values("words", F.col("at"), F.col("slots")).alias("text_slots"))
-    hits = hits.select("doc_id", "key", "item_id", "n_windows", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), F.transform(values, lambda v: F.struct(v["item_slots"].alias("item"), v["text_slots"].alias("text"))).alias("values"))
+    hits = hits.select("doc_id", "key", "item_id", "n_windows", "item_at", "size", (F.col("at") - F.col("item_at")).alias("shift"), F.transform(values, lambda v: F.struct(v["item_slots"].alias("item"), v["text_slots"].alias("text"))).alias("values"))
     # One place of the item in the text: at most as many rows as the item has windows.
-    places = hits.groupBy("doc_id", "key", "item_id", "n_windows", "shift").agg(
-        F.sort_array(F.collect_set("item_at")).alias("held"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
+    same = F.forall("values", lambda v: v["item"] == v["text"])
+    places = hits.groupBy("doc_id", "key", "item_id", "n_windows", "size", "shift").agg(
+        F.collect_set("item_at").alias("held"), F.sort_array(F.collect_set(F.when(same, F.col("item_at")))).alias("copied"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
     )
     consistent = F.size(F.array_distinct(F.col("values.item"))) == F.size("values")
-    places = places.filter(consistent).withColumn("verbatim", F.forall("values", lambda v: v["item"] == v["text"]))
-    held = places.groupBy("doc_id", "key", "item_id", "n_windows").agg(F.size(F.array_distinct(F.flatten(F.collect_set("held")))).alias("held"), F.every("verbatim").alias("verbatim"))
-    return held.select("doc_id", "key", "item_id", (F.col("held") / F.col("n_windows")).alias("share"), "verbatim").filter(F.col("share") >= share)
+    places = places.withColumn("passage", _longest(F.col("copied"), F.col("size"))).filter(consistent | (F.col("passage") >= PASSAGE))
+    # Where values contradict each other, only the windows copied verbatim count.
+    places = places.withColumn("held", F.when(consistent, F.col("held")).otherwise(F.col("copied"))).withColumn("verbatim", same)
+    held = places.groupBy("doc_id", "key", "item_id", "n_windows").agg(F.size(F.array_distinct(F.flatten(F.collect_set("held")))).alias("held"), F.every("verbatim").alias("verbatim"), F.max("passage").alias("passage"))
+    return held.select("doc_id", "key", "item_id", (F.col("held") / F.col("n_windows")).alias("share"), "verbatim", "passage").filter((F.col("share") >= share) | (F.col("passage") >= PASSAGE)).drop("passage")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, share: float = SHARE) -> DataFrame:
