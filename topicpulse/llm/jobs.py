@@ -11,15 +11,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicpulse.llm import bpe, decontamination, hosts, licenses, near_copies, pii, quality, toxicity, vectors, warc
+from topicpulse.llm import alignment, bpe, decontamination, hosts, languages, licenses, near_copies, pii, quality, ranking, toxicity, vectors, warc
 from topicpulse.llm.texts import read_table
 
 #: Tokenizer file of the encoding jobs, in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
+#: The tokenizer it is aligned with.
+PIECES_FILE = "piece_bpe_32k.model"
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(file: str = TOKENIZER_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
 def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +75,18 @@ def token_digests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    return languages.predict_languages(read_table(spark, data_dir, "documents"))
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return alignment.align_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(), tokenizer_path(PIECES_FILE))
+
+
+def lexical_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share most with each benchmark item."""
+    return ranking.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
