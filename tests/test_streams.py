@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
 from lines import lines_frame, record_line
 from topicpulse.operators.histogram import coalesce_updates
 from topicpulse.operators.leaderboard import leaderboard_changes
@@ -13,7 +11,9 @@ from topicpulse.schema import TOPIC_SCHEMA
 from topicpulse.sources.topics import count_updates
 from topicpulse.streaming.feed import run_record_feed
 from topicpulse.streaming.histogram import histogram_of, latest_snapshot, run_leaderboard_feed
-from topicpulse.streaming.trailing import LateMessages, publish_counts, run_trailing_counts
+from topicpulse.streaming.clock import run_clock_counts
+from topicpulse.streaming.corrections import read_corrections, run_late_corrections
+from topicpulse.streaming.trailing import publish_counts, read_changelog, run_trailing_counts
 
 START = dt.datetime(2015, 2, 19, 12, tzinfo=dt.UTC)
 
@@ -24,11 +24,26 @@ def send(spark, folder, *messages):
     spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
-def rows(spark, out):
-    found = spark.read.parquet(f"{out}/changelog").selectExpr("name", "unix_seconds(ts) AS at", "delta", "count").collect()
+def in_order(log):
+    found = log.selectExpr("name", "unix_seconds(ts) AS at", "delta", "count").collect()
     return sorted((r.name, (r.at - START.timestamp()) / 3600, r.delta, r["count"]) for r in found)
 
 
+def rows(spark, out):
+    return in_order(read_changelog(spark, out))
+
+
+def log_of(*messages):
+    """The changelog of (hours, name) messages, counted one by one."""
+    found = []
+    for name in {n for _, n in messages}:
+        count = 0
+        for at, delta in sorted((h + later, 1 - 2 * later) for h, n in messages if n == name for later in (0, 1)):
+            count += delta
+            found.append((name, at, delta, count))
+    return sorted(found)
+
+
 def test_messages_after_a_finished_run_still_count(spark, scratch_dir):
     source, out = f"{scratch_dir}/topic", f"{scratch_dir}/out"
     send(spark, source, (0, "ann"), (0.5, "ann"))
@@ -40,13 +55,68 @@ def test_messages_after_a_finished_run_still_count(spark, scratch_dir):
     assert rows(spark, out) == sorted([*first, ("ann", 30, 1, 1), ("ann", 31, -1, 0), ("bob", 30.5, 1, 1), ("bob", 31.5, -1, 0)])
 
 
-def test_a_message_too_late_to_count_is_reported(spark, scratch_dir):
+def test_late_messages_count_over_batches_and_runs(spark, scratch_dir):
     source, out = f"{scratch_dir}/topic", f"{scratch_dir}/out"
-    send(spark, source, (0, "ann"), (20, "ann"))
+    first = [(0, "ann"), (20, "ann"), (20.25, "ann"), (40, "bob")]
+    for message in first:
+        send(spark, source, message)
+    run_trailing_counts(spark, source, out, max_files_per_trigger=1)
+    # "ann" at 19.5 changes rows that are published, "bob" comes seven hours late.
+    later = [(19.5, "ann"), (33, "bob"), (41, "ann"), (20.25, "ann"), (0.5, "cid")]
+    for message in later:
+        send(spark, source, message)
+    run_trailing_counts(spark, source, out, max_files_per_trigger=1)
+    run_trailing_counts(spark, source, out, final=True)
+    assert rows(spark, out) == log_of(*first, *later)
+    # After the end of the input, too.
+    send(spark, source, (41.5, "ann"), (60, "bob"))
+    run_trailing_counts(spark, source, out, final=True)
+    assert rows(spark, out) == log_of(*first, *later, (41.5, "ann"), (60, "bob"))
+
+
+def test_a_busy_name_has_state_for_each_stretch(spark, scratch_dir):
+    source, out = f"{scratch_dir}/topic", f"{scratch_dir}/out"
+    messages = [(h / 8, "ann") for h in range(200)]
+    send(spark, source, *messages)
     run_trailing_counts(spark, source, out)
-    send(spark, source, (13, "bob"), (21, "ann"))
-    with pytest.raises(LateMessages):
-        run_trailing_counts(spark, source, out)
+    state = spark.read.format("statestore").option("stateVarName", "count").load(f"{out}/_checkpoints/changelog")
+    assert state.select("key").distinct().count() >= 2
+    run_trailing_counts(spark, source, out, final=True)
+    assert rows(spark, out) == log_of(*messages)
+
+
+def test_corrections_of_a_published_changelog(spark, scratch_dir):
+    source, later, out = (f"{scratch_dir}/{part}" for part in ("topic", "later", "out"))
+    first = [(0, "ann"), (0.5, "ann"), (9, "bob")]
+    send(spark, source, *first)
+    run_trailing_counts(spark, source, out, final=True)
+    published = read_changelog(spark, out)
+    parts = [[(0.25, "ann"), (30, "cid")], [(1.25, "ann"), (9, "bob"), (0.25, "ann")], [(-0.5, "ann")]]
+    for part in parts:
+        send(spark, later, *part)
+        for _ in range(2):  # the second run finds nothing new
+            run_late_corrections(spark, published, later, out, max_files_per_trigger=1)
+    corrections = read_corrections(spark, out)
+    old, new = log_of(*first), log_of(*first, *sum(parts, []))
+    assert in_order(corrections.where("action = 'remove'")) == sorted(set(old) - set(new))
+    assert in_order(corrections.where("action = 'add'")) == sorted(set(new) - set(old))
+
+
+def test_counts_by_the_clock_expire_without_input_and_after_a_stop(spark, scratch_dir):
+    source, out = f"{scratch_dir}/topic", f"{scratch_dir}/out"
+    send(spark, source, (0, "ann"), (500, "ann"), (3, "bob"))
+    run_clock_counts(spark, source, out, window_seconds=20, until_expired=False, trigger_seconds=1)
+    begun = spark.read.parquet(f"{out}/changelog")
+    assert sorted((r.name, r.seq, r["count"]) for r in begun.collect()) == [("ann", 1, 1), ("ann", 2, 2), ("bob", 1, 1)]
+    send(spark, source, (0, "ann"))
+    run_clock_counts(spark, source, out, window_seconds=20, trigger_seconds=1)
+    changes = sorted(spark.read.parquet(f"{out}/changelog").collect())
+    ann = [r for r in changes if r.name == "ann"]
+    assert [r.seq for r in ann] == list(range(1, 7)) and [r.delta for r in ann] == [1, 1, 1, -1, -1, -1]
+    assert [r["count"] for r in ann] == [1, 2, 3, 2, 1, 0]
+    assert [r.ts for r in ann] == sorted(r.ts for r in ann)
+    assert all(b.ts - a.ts >= dt.timedelta(seconds=20) for a, b in zip(ann[:3], ann[3:]))
+    assert [(r.seq, r["count"]) for r in changes if r.name == "bob"] == [(1, 1), (2, 0)]
 
 
 def send_counts(spark, folder, *updates):

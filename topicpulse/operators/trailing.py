@@ -15,6 +15,7 @@ from topicpulse.functions.text import field, split_fields
 from topicpulse.operators.histogram import tick_of
 from topicpulse.operators.ordered import running_sums
 from topicpulse.schema import NAMES_FIELD
+from topicpulse.session import staged
 
 
 def message_names(value: Column) -> Column:
@@ -71,6 +72,46 @@ def trailing_count_log(
     ).select("name", "ts", F.col("delta").cast("int").alias("delta"), "count")
 
 
+def _hours(ts: str, window_seconds: int) -> Column:
+    return F.floor(F.unix_micros(ts) / (int(window_seconds) * 1_000_000))
+
+
+def log_corrections(log: DataFrame, occurrences: DataFrame, window_seconds: int = 3600) -> DataFrame:
+    """``(action, name, ts, delta, count)``: how further ``occurrences`` change a changelog.
+
+    ``log`` lacks the occurrences ``(name, ts)``. One at t changes only rows of
+    its name from t to t + window, so just these stretches are counted anew, in
+    windows of their own: a busy name is spread over many tasks. Rows that no
+    longer hold come with ``remove``, those that take their place with ``add``.
+    """
+    def both(column: Column, step: int) -> Column:
+        return F.explode(F.array(column, column + step)).alias("stretch")
+
+    at = _hours("ts", window_seconds)
+    touched = staged(log.sparkSession, occurrences.select("name", both(at, 1)).distinct(), "touched-stretches")
+    counted = touched.select("name", both(F.col("stretch"), -1)).distinct()
+    stretched = log.withColumn("stretch", at)
+    known = stretched.where("delta = 1").join(counted, ["name", "stretch"], "left_semi").select("name", "ts")
+    fresh = trailing_count_log(known.unionByName(occurrences.select("name", "ts")), window_seconds)
+    fresh = fresh.withColumn("stretch", at).join(touched, ["name", "stretch"], "left_semi")
+    old = stretched.join(touched, ["name", "stretch"], "left_semi")
+    signed = fresh.withColumn("sign", F.lit(1)).unionByName(old.select(*fresh.columns).withColumn("sign", F.lit(-1)))
+    return net_corrections(signed)
+
+
+def net_corrections(signed: DataFrame) -> DataFrame:
+    """``(action, name, ts, delta, count)`` of changelog rows with a ``sign``; opposite ones cancel out."""
+    net = signed.groupBy("name", "ts", "delta", "count").agg(F.sum("sign").alias("sign")).where("sign != 0")
+    return net.select(F.when(F.col("sign") > 0, "add").otherwise("remove").alias("action"), "name", "ts", "delta", "count")
+
+
+def corrected_log(log: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The changelog after its corrections. No two rows of a changelog are equal."""
+    row = ["name", "ts", "delta", "count"]
+    kept = log.join(corrections.where("action = 'remove'"), row, "left_anti")
+    return kept.select(*row).unionByName(corrections.where("action = 'add'").select(*row))
+
+
 def trailing_tick_counts(
     occurrences: DataFrame, window_seconds: int = 3600, tick_seconds: int = 1, bucket_seconds: int = 3600
 ) -> DataFrame:

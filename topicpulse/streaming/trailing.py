@@ -1,17 +1,17 @@
 """The trailing-hour changelog as a stateful stream.
 
-Each name occurrence at event time t is a +1 at t and a -1 at t + window.
-Per name, the processor keeps the current count and the pending signed
-events; when the watermark passes them it emits them in (ts, delta) order
-with the running count, -1 before +1 at equal times, down to 0, even if the
-name never appears again. The rows equal the batch backfill
-(``operators.trailing.trailing_count_log``) however the input is split into
-micro-batches, as long as no message is later than the allowed delay within
-its partition.
-
-The source is read once, under one watermark. A partition may lie hours behind
-another, so each run first measures how late the messages held now are and how
-far the slowest partition is behind, and lets event time wait that much longer.
+Each name occurrence at event time t is a +1 at t and a -1 at t + window. A
+name's time is cut into stretches, and each stretch is a key of its own with
+its own state and timer, so a name that fills half of the feed is spread over
+many tasks. An occurrence goes to the stretches its two changes fall in: what a
+stretch still has to take back from before is also the count it starts with.
+When the watermark passes a change, it is emitted with the running count, -1
+before +1 at equal times, even if the name never appears again.
+
+A message that comes after its time has been published is kept beside the
+changelog. ``read_changelog`` counts the stretches it changes anew, so the rows
+equal the batch backfill (``operators.trailing.trailing_count_log``) in
+whatever order and however late the messages come.
 """
 
 from __future__ import annotations
@@ -20,136 +20,117 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from topicpulse.operators.trailing import name_occurrences
+from topicpulse.operators.trailing import corrected_log, log_corrections, name_occurrences
 from topicpulse.schema import TOPIC_SCHEMA
 from topicpulse.sources.topics import count_messages, decode_records, stream_topic
 from topicpulse.streaming.sources import use_rocksdb_state, write_end_marker
 
-#: Output rows of the changelog.
-CHANGELOG_SCHEMA = "name string, ts timestamp, delta int, count long"
+#: Output rows of the changelog; ``late`` marks occurrences that came too late for it.
+CHANGELOG_SCHEMA = "name string, ts timestamp, delta int, count long, late boolean"
+#: Windows in a stretch: more make fewer keys, fewer spread a busy name more.
+STRETCH_WINDOWS = 4
 
 
 class TrailingCountProcessor(StatefulProcessor):
-    """Per-name trailing-window counter driven by event-time timers.
+    """Trailing-window counter of one name over one stretch of time.
 
-    State per name: ``count`` (value), ``events`` (list of pending
-    ``(ts_micros, delta, n)``), ``flushed`` (watermark of the last flush).
-    One timer is kept at the earliest pending event; a flush handles every
-    pending event at or before the watermark in one pass, so a name with
-    many events costs one state read and write per micro-batch.
+    State: ``events`` (pending ``(ts_micros, delta, n)``) and ``count``, the
+    count after all emitted changes. One timer stands at the earliest pending
+    event, or at the end of the stretch, when its state goes.
     """
 
-    def __init__(self, window_seconds: int = 3600):
-        self.window_micros = int(window_seconds) * 1_000_000
+    def __init__(self, window_seconds: int, stretch_micros: int):
+        self.window_micros, self.stretch_micros = int(window_seconds) * 1_000_000, stretch_micros
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.count = handle.getValueState("count", "count long")
         self.events = handle.getListState("events", "ts long, delta int, n long")
-        self.flushed = handle.getValueState("flushed", "wm long")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        micros = np.concatenate([frame["ts"].to_numpy(dtype="datetime64[us]").astype("int64") for frame in rows])
-        stamps, n = np.unique(micros, return_counts=True)
-        arrivals = [(int(t), 1, int(c)) for t, c in zip(stamps, n)]
-        expiries = [(int(t) + self.window_micros, -1, int(c)) for t, c in zip(stamps, n)]
-        self.events.appendList(arrivals + expiries)
-        self._arm(int(stamps[0]))
-        return iter([])
+        start = int(key[1]) * self.stretch_micros
+        end = start + self.stretch_micros
+        micros = np.concatenate([frame["at"].to_numpy(dtype="int64") for frame in rows])
+        late = micros <= timerValues.getCurrentWatermarkInMs() * 1000
+        stamps, n = np.unique(micros[~late], return_counts=True)
+        if len(stamps):
+            arrivals = [(int(t), 1, int(c)) for t, c in zip(stamps, n) if t >= start]
+            expiries = [(int(t) + self.window_micros, -1, int(c)) for t, c in zip(stamps, n) if t + self.window_micros < end]
+            before = int(n[stamps < start].sum())
+            if before:
+                known = self.count.get()
+                self.count.update((before + (known[0] if known else 0),))
+            self.events.appendList(arrivals + expiries)
+            self._arm(min(event[0] for event in arrivals + expiries))
+        missed = micros[late & (micros >= start)]
+        return iter([_changelog(key[0], missed, np.ones(len(missed)), np.zeros(len(missed)), True)] if len(missed) else [])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark = timerValues.getCurrentWatermarkInMs()
-        last = self.flushed.get()
-        if last is not None and last[0] >= watermark:
-            return iter([])
-        self.flushed.update((watermark,))
+        limit = timerValues.getCurrentWatermarkInMs() * 1000
+        end = (int(key[1]) + 1) * self.stretch_micros
         pending = pd.DataFrame(list(self.events.get()), columns=["ts", "delta", "n"])
-        limit = watermark * 1000
         due = pending[pending["ts"] <= limit].sort_values(["ts", "delta"], kind="stable")
         rest = pending[pending["ts"] > limit]
-        start = self.count.get()
-        current = 0 if start is None else int(start[0])
-        stamps = np.repeat(due["ts"].to_numpy(dtype="int64"), due["n"].to_numpy(dtype="int64"))
-        deltas = np.repeat(due["delta"].to_numpy(dtype="int64"), due["n"].to_numpy(dtype="int64"))
-        counts = current + np.cumsum(deltas)
-        final = int(counts[-1]) if len(counts) else current
-        if rest.empty:
+        known = self.count.get()
+        times = due["n"].to_numpy(dtype="int64")
+        stamps, deltas = (np.repeat(due[c].to_numpy(dtype="int64"), times) for c in ("ts", "delta"))
+        counts = (known[0] if known else 0) + np.cumsum(deltas)
+        if limit >= end:
             self.events.clear()
-        else:
-            self.events.put(list(rest.itertuples(index=False, name=None)))
-            self._arm(int(rest["ts"].min()), force=True)
-        if rest.empty and final == 0:
             self.count.clear()
-            self.flushed.clear()
         else:
-            self.count.update((final,))
-        if not len(stamps):
-            return iter([])
-        out = pd.DataFrame(
-            {
-                "name": np.full(len(stamps), key[0], dtype=object),
-                "ts": stamps.astype("datetime64[us]"),
-                "delta": deltas.astype("int32"),
-                "count": counts.astype("int64"),
-            }
-        )
-        return iter([out])
-
-    def _arm(self, micros: int, force: bool = False) -> None:
-        """Keep a timer at the earliest pending event (milliseconds, rounded up)."""
+            if len(counts):
+                self.count.update((int(counts[-1]),))
+                if len(rest):
+                    self.events.put(list(rest.itertuples(index=False, name=None)))
+                else:
+                    self.events.clear()
+            self._arm(int(rest["ts"].min()) if len(rest) else end, fired=True)
+        return iter([_changelog(key[0], stamps, deltas, counts, False)] if len(stamps) else [])
+
+    def _arm(self, micros: int, fired: bool = False) -> None:
+        """Keep a timer at ``micros`` or earlier (milliseconds, rounded up); one that has just ``fired`` doesn't count."""
         due_ms = -(-micros // 1000)
         timers = list(self.handle.listTimers())
-        if force or not timers or min(timers) > due_ms:
-            if due_ms not in timers:
-                self.handle.registerTimer(due_ms)
+        if due_ms not in timers and (fired or not timers or min(timers) > due_ms):
+            self.handle.registerTimer(due_ms)
 
     def close(self) -> None:
         pass
 
 
-def trailing_counts(messages: DataFrame, window_seconds: int = 3600, delay_seconds: int = 21_600) -> DataFrame:
-    """``(name, ts, delta, count)`` stream from a stream of decoded record messages.
+def _changelog(name: str, stamps: np.ndarray, deltas: np.ndarray, counts: np.ndarray, late: bool) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "name": np.full(len(stamps), name, dtype=object),
+            "ts": stamps.astype("datetime64[us]"),
+            "delta": deltas.astype("int32"),
+            "count": counts.astype("int64"),
+            "late": np.full(len(stamps), late),
+        }
+    )
 
-    The names are shuffled by name into the processor.
-    """
+
+def trailing_counts(messages: DataFrame, window_seconds: int = 3600, delay_seconds: int = 21_600) -> DataFrame:
+    """``(name, ts, delta, count, late)`` stream from a stream of decoded record messages."""
+    stretch = STRETCH_WINDOWS * int(window_seconds) * 1_000_000
     names = name_occurrences(messages.withWatermark("ts", f"{int(delay_seconds)} seconds"))
-    return names.groupBy("name").transformWithStateInPandas(
-        statefulProcessor=TrailingCountProcessor(window_seconds),
+    # The time goes on as a plain number: Spark would drop late rows of an event-time column.
+    at = F.unix_micros("ts")
+    stretches = F.array_distinct(F.array(F.floor(at / stretch), F.floor((at + int(window_seconds) * 1_000_000) / stretch)))
+    keyed = names.select("name", F.explode(stretches).alias("stretch"), at.alias("at"))
+    return keyed.groupBy("name", "stretch").transformWithStateInPandas(
+        statefulProcessor=TrailingCountProcessor(window_seconds, stretch),
         outputStructType=CHANGELOG_SCHEMA,
         outputMode="Append",
         timeMode="EventTime",
     )
 
 
-class LateMessages(RuntimeError):
-    """Messages came too late to be counted."""
-
-
-def source_lateness(spark: SparkSession, source: str) -> tuple[int | None, int]:
-    """``(newest, late)`` of a topic folder: its last event time in Unix seconds,
-    and by how many seconds its messages trail.
-
-    That is the larger of how far a file reaches back behind the files before
-    it, and how far the slowest partition is behind the newest message. Only
-    the times are read, and reduced to one row per file and partition.
-    """
-    stamped = spark.read.schema(TOPIC_SCHEMA).parquet(source).select(
-        "partition", "timestamp", F.col("_metadata.file_modification_time").alias("landed"), F.col("_metadata.file_path").alias("file")
-    )
-    spans = stamped.groupBy("landed", "file", "partition").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
-    files = spans.groupBy("landed", "file").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    before = Window.orderBy("landed", "file").rowsBetween(Window.unboundedPreceding, -1)
-    reach = F.unix_seconds(F.max("last").over(before)) - F.unix_seconds("first")
-    back = files.select(reach.alias("back")).agg(F.max("back")).first()[0]
-    ends = spans.groupBy("partition").agg(F.unix_seconds(F.max("last")).alias("end"))
-    newest, slowest = ends.agg(F.max("end"), F.min("end")).first()
-    return newest, 0 if newest is None else max(back or 0, newest - slowest) + 1
-
-
 def run_trailing_counts(
     spark: SparkSession,
     source: str,
@@ -162,57 +143,62 @@ def run_trailing_counts(
 ) -> None:
     """Run the trailing-count stream over what ``source`` holds now, then stop.
 
-    ``out_dir`` receives ``changelog/`` (Parquet file sink), ``control/``
-    (the end marker) and the checkpoints; ``names_dir`` the name side output.
-    Calling again with the same ``out_dir`` resumes from the checkpoints:
-    only new files are read and no row is written twice. Rows later than the
-    slowest partition's event time minus ``delay_seconds`` wait for more messages.
-    ``final`` emits them too: it moves event time past the last expiry of the
-    messages held now, and a later run goes on from there.
-
-    A message that comes later than ``delay_seconds`` allows can't be counted any
-    more; the run then ends with a ``LateMessages`` error that tells how many.
+    ``out_dir`` receives ``changelog/`` (Parquet file sink, see
+    ``read_changelog``), ``control/`` (the end marker) and the checkpoints;
+    ``names_dir`` the name side output. Calling again with the same ``out_dir``
+    resumes from the checkpoints: only new files are read and no row is
+    written twice. Rows less than ``delay_seconds`` before the newest message
+    wait for more messages. ``final`` emits them too: it moves event time past
+    the last expiry of the messages held now, and a later run goes on from there.
     """
     use_rocksdb_state(spark)
-    control = f"{out_dir}/control"
-    newest, late = source_lateness(spark, source)
-    delay = delay_seconds + late
-    write_end_marker(spark, control, newest + window_seconds + 1 + delay if final and newest is not None else None)
+    control, end = f"{out_dir}/control", None
+    if final:
+        newest = spark.read.schema(TOPIC_SCHEMA).parquet(source).agg(F.unix_seconds(F.max("timestamp"))).first()[0]
+        end = None if newest is None else newest + window_seconds + 2 + delay_seconds
+    write_end_marker(spark, control, end)
     messages = stream_topic(spark, source, max_files_per_trigger).unionByName(stream_topic(spark, control))
     decoded = decode_records(messages)
-    changelog = trailing_counts(decoded, window_seconds, delay)
-    names = name_occurrences(decoded)
     query = (
-        changelog.writeStream.format("parquet")
+        trailing_counts(decoded, window_seconds, delay_seconds)
+        .writeStream.format("parquet")
+        .partitionBy("late")
         .option("checkpointLocation", f"{out_dir}/_checkpoints/changelog")
         .outputMode("append")
         .trigger(availableNow=True)
         .start(f"{out_dir}/changelog")
     )
-    side = None
     if names_dir:
         side = (
-            names.writeStream.format("parquet")
+            name_occurrences(decoded)
+            .writeStream.format("parquet")
             .option("checkpointLocation", f"{out_dir}/_checkpoints/names")
             .outputMode("append")
             .trigger(availableNow=True)
             .start(names_dir)
         )
-    query.awaitTermination()
-    if side is not None:
         side.awaitTermination()
-    dropped = sum(int(op["numRowsDroppedByWatermark"]) for progress in query.recentProgress for op in progress["stateOperators"])
-    if dropped:
-        raise LateMessages(f"{dropped} names in messages more than {delay} seconds late were not counted")
+    query.awaitTermination()
+
+
+def read_changelog(spark: SparkSession, out_dir: str, window_seconds: int = 3600) -> DataFrame:
+    """``(name, ts, delta, count)``: the published changelog with late messages counted in.
+
+    The expiries of late messages are listed at once, also those still to come.
+    """
+    written = spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{out_dir}/changelog")
+    log, late = written.where("not late").drop("late"), written.where("late").select("name", "ts")
+    return log if late.isEmpty() else corrected_log(log, log_corrections(log, late, window_seconds))
 
 
 def publish_counts(spark: SparkSession, out_dir: str) -> None:
     """Publish a trailing-count run's new changelog rows as messages, then stop.
 
     ``counts/`` receives them with a topic's columns and 8-byte values, each
-    row once over all runs; the leaderboard feed reads that folder.
+    row once over all runs; the leaderboard feed reads that folder. What was
+    published stays: late messages only change what ``read_changelog`` gives.
     """
-    changelog = spark.readStream.schema(CHANGELOG_SCHEMA).parquet(f"{out_dir}/changelog")
+    changelog = spark.readStream.schema(CHANGELOG_SCHEMA).parquet(f"{out_dir}/changelog").where("not late")
     query = (
         count_messages(changelog)
         .writeStream.format("parquet")
