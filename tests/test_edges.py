@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from lines import lines_frame, record_line
 from topicpulse.operators.audits import repeated_lines, replayed_messages
 from topicpulse.operators.daily import approx_daily_distinct_topics, daily_distinct_topics, daily_mention_bag
 from topicpulse.operators.ordered import global_positions
-from topicpulse.operators.sketches import daily_heavy_topics
+from topicpulse.operators.sketches import daily_heavy_topics, daily_summaries, heavy_topics, period_summaries
 from topicpulse.plans.saved import daily_report_parse_job, update_batch_parse_job
 from topicpulse.plans.scans import typed_segment_scan_job
 from topicpulse.schema import TOPIC_SCHEMA
@@ -64,11 +66,33 @@ def test_unusable_rows_are_written_apart(spark, scratch_dir):
         assert (job(spark, scratch_dir, apart).count(), spark.read.parquet(apart).count()) == (usable, unusable), name
 
 
-def test_flat_and_skewed_days_report_every_heavy_topic(spark):
-    flat = spark.range(5_000).select(F.lit(DAY).alias("day"), F.col("id").cast("string").alias("topic"))
-    skewed = spark.range(20_000).select(F.lit(DAY + dt.timedelta(1)).alias("day"), F.when(F.col("id") % 2 == 0, F.col("id") % 24).otherwise(F.col("id")).cast("string").alias("topic"))
-    found = daily_heavy_topics(flat.union(skewed)).groupBy("day").count().collect()
-    assert {r.day: r["count"] for r in found} == {DAY: 5_000, DAY + dt.timedelta(1): 12}
+def test_days_of_any_shape_report_every_heavy_topic(spark):
+    def day(number, *topics):
+        return [(DAY + dt.timedelta(number), [str(t)]) for t in topics]
+
+    flat, wide = day(0, *range(5_000)), day(1, *range(9_000))
+    skewed = day(2, *(i % 24 if i % 2 == 0 else i for i in range(20_000)))
+    few = [*day(3, "a", "a", "b", "c"), (DAY + dt.timedelta(4), [])]
+    records = spark.createDataFrame(flat + wide + skewed + few, "day date, topics array<string>")
+    found = {r.day.day - DAY.day: r["count"] for r in daily_heavy_topics(records).groupBy("day").count().collect()}
+    assert found == {0: 5_000, 1: 9_000, 2: 12, 3: 3}
+
+
+def test_periods_are_answered_from_daily_summaries(spark):
+    rng, days = random.Random(4), (0, 1, 2, 6, 9)
+    rows = [(DAY + dt.timedelta(d), [f"t{int(rng.paretovariate(0.7))}" for _ in range(3)]) for d in days for _ in range(20_000)]
+    rows = [(d, sorted(set(t))) for d, t in rows] + [(DAY + dt.timedelta(30), [])]
+    summaries = daily_summaries(spark.createDataFrame(rows, "day date, topics array<string>"))
+    assert summaries.count() == 6
+    found = {}
+    for r in heavy_topics(period_summaries(summaries), "last_day").collect():
+        found.setdefault((r.last_day - DAY).days, {})[r.topic] = r.count_estimate
+    assert sorted(found) == list(days)
+    for last in days:
+        counts = Counter(t for d, topics in rows for t in topics if last - 7 < (d - DAY).days <= last)
+        mentions, tenth = sum(counts.values()), counts.most_common(10)[-1][1]
+        assert {t for t, c in counts.items() if c >= tenth} <= set(found[last])
+        assert all(counts[t] >= tenth - 0.001 * mentions and abs(counts[t] - e) <= 0.001 * mentions for t, e in found[last].items())
 
 
 def test_numbers_are_no_topics_or_names(spark):

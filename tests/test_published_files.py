@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import numpy as np
 import pytest
@@ -10,10 +11,12 @@ import pytest
 from lines import lines_frame, record_line
 from topicpulse.operators.mentions import typed_record_topics
 from topicpulse.operators.network import name_links, network_scores
+from topicpulse.plans.day_index import read_day_index, top_topics_of_day, update_day_index
 from topicpulse.plans.incremental import reissued_results, update_daily_results
 from topicpulse.session import staged
 from topicpulse.sources.reports import parse_update_messages
-from topicpulse.streaming.ingest import ingested_rows, run_rate_limited_ingest
+from topicpulse.sources.segments import read_segment_files
+from topicpulse.streaming.ingest import ingested_rows, run_rate_limited_ingest, run_segment_file_ingest
 
 
 def lines_of(spark, *records):
@@ -62,6 +65,45 @@ def test_a_backlog_is_read_by_slot_and_goes_on_after_a_stop(spark, scratch_dir):
     assert batches == [["10", "11"], ["12", "13"], ["14"]]
 
 
+def test_segment_files_are_read_as_they_land(spark, scratch_dir):
+    folder, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    os.makedirs(folder)
+    portions = [["20150219120000", "20150219121500"], ["20150219130000"], ["20150219114500"]]  # the last comes late
+    for portion in portions:
+        for slot in portion:
+            # Made-up lines, one with bytes that are no UTF-8.
+            lines = [record_line(f"{slot}-{i}", slot, "a,1") for i in range(5)] + [b"", b"\xff\xfe half"]
+            with open(f"{folder}/{slot}.gkg.csv", "wb") as f:
+                f.write(b"\n".join(lines) + b"\n")
+        run_segment_file_ingest(spark, folder, out, max_files_per_trigger=1)
+
+    def in_order(rows):
+        return [(r.file_name, bytes(r.line)) for r in sorted(rows.collect(), key=lambda r: (r.file_name, r.line_no))]
+
+    assert in_order(ingested_rows(spark, out)) == in_order(read_segment_files(spark, folder))
+    assert ingested_rows(spark, out).count() == 4 * 7
+
+
+def test_the_day_index_grows_and_finds_late_records(spark, scratch_dir):
+    lines = lines_frame(spark, [
+        ("20150224000000.gkg.csv", 0, record_line("a", "20150224000000", "x,1")),
+        ("20150224000000.gkg.csv", 1, record_line("b", "20150223234500", "x,1;y,1")),
+        ("20150225060000.gkg.csv", 0, record_line("c", "20150224050000", "x,1")),
+        ("20150226000000.gkg.csv", 0, b"no record"),
+        ("20150227000000.gkg.csv", 0, record_line("d", "20150224050000", "z,1")),
+    ])
+    files = lines.select("file_name").distinct().orderBy("file_name")
+    index = f"{scratch_dir}/index"
+    update_day_index(spark, lines, files.limit(3), index)
+    held = {(r.day.day, r.file_name[6:8], r.records) for r in read_day_index(spark, index).collect()}
+    assert held == {(23, "24", 1), (24, "24", 1), (24, "25", 1)}
+    # Files that were read are not read again: their lines may be gone.
+    update_day_index(spark, lines.where("file_name > '20150227'"), files, index)
+    update_day_index(spark, lines.limit(0), files, index)
+    top = top_topics_of_day(lines, read_day_index(spark, index), dt.date(2015, 2, 24))
+    assert sorted((r.topic, r["count"]) for r in top.collect()) == [("x", 2), ("z", 1)]
+
+
 def test_text_after_a_json_value_is_refused(spark):
     good, tails = '{"name":"a","count":1}', ["", " \n", " x", "]", "}", ',"b":2', ', {"name":"b","count":1}', "] x", "} x"]
     messages = spark.createDataFrame([(None, good + tail) for tail in tails], "tick timestamp, payload string")

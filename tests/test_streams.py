@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from lines import lines_frame, record_line
 from topicpulse.operators.histogram import coalesce_updates
@@ -13,7 +14,9 @@ from topicpulse.streaming.feed import run_record_feed
 from topicpulse.streaming.histogram import histogram_of, latest_snapshot, run_leaderboard_feed
 from topicpulse.streaming.clock import run_clock_counts
 from topicpulse.streaming.corrections import read_corrections, run_late_corrections
+from topicpulse.streaming.levels import RUN_SCHEMA, read_latest, runs_of, write_batch
 from topicpulse.streaming.trailing import publish_counts, read_changelog, run_trailing_counts
+from topicpulse.streaming.viewers import run_viewer_session
 
 START = dt.datetime(2015, 2, 19, 12, tzinfo=dt.UTC)
 
@@ -159,6 +162,51 @@ def test_updates_of_published_ticks_count_unless_outdated(spark, scratch_dir):
     assert {tuple(r) for r in histogram_of(latest_snapshot(spark, out)).collect()} == {("a", 3), ("b", 4)}
 
 
+def test_a_viewer_gets_the_histogram_once_and_then_every_change(spark, scratch_dir):
+    source, out = f"{scratch_dir}/counts", f"{scratch_dir}/out"
+    joined = (START + dt.timedelta(seconds=100)).replace(tzinfo=None)
+    parts = [
+        [(1, 0, "a", 3), (2, 10, "b", 2), (3, 20, "a", 4)],
+        [(4, 99.9, "b", 0), (5, 100, "a", 5), (6, 100.5, "a", 6), (7, 160, "c", 1)],
+        [(8, 50, "d", 7), (9, 161, "a", 7)],
+        [(10, 300, "b", 8)],
+        [(11, 120, "c", 9), (12, 110, "e", 5)],  # both late, and "c" is outdated
+    ]
+    for i, part in enumerate(parts):
+        send_counts(spark, source, *part)
+        run_viewer_session(spark, source, out, joined, final=i == len(parts) - 1)
+    found = spark.read.parquet(f"{out}/messages").collect()
+    sent = sorted((r.kind, int(r.tick.timestamp() - START.timestamp()), r.name, r["count"]) for r in found)
+    assert sent == [
+        ("change", 100, "a", 6), ("change", 160, "c", 1), ("change", 161, "a", 7), ("change", 240, "e", 5), ("change", 300, "b", 8),
+        ("snapshot", 100, "a", 4), ("snapshot", 100, "b", 0), ("snapshot", 100, "d", 7),
+    ]
+    arrays = {(r.kind, int(r.tick.timestamp() - START.timestamp())): r.value for r in spark.read.parquet(f"{out}/json").collect()}
+    assert arrays["snapshot", 100] == '[{"name":"a","count":4},{"name":"b","count":0},{"name":"d","count":7}]' and len(arrays) == 6
+
+
+def test_levels_hold_the_latest_counts_and_rewrite_little(spark, scratch_dir):
+    for batches in range(70):
+        covered = [end for _, end in runs_of(batches, 3)]
+        widths = [3**level for level, _ in runs_of(batches, 3)]
+        assert sum(widths) == batches and covered == [sum(widths[: i + 1]) - 1 for i in range(len(widths))]
+    rng, latest, changes = random.Random(1), {}, 0
+    for batch in range(10):
+        names = rng.sample(range(1000), 1000 if batch == 0 else 5)
+        updates = [(f"n{n}", rng.choice([0, 5]), (START + dt.timedelta(days=2 * batch), 0, n)) for n in names]
+        changes += len(updates)
+        latest |= {name: count for name, count, _ in updates}
+        write_batch(spark, scratch_dir, batch, spark.createDataFrame(updates, RUN_SCHEMA), radix=3)
+        if batch in (0, 4, 9):
+            found = histogram_of(read_latest(spark, scratch_dir, radix=3)).collect()
+            assert {tuple(r) for r in found} == {(n, c) for n, c in latest.items() if c}
+    written = spark.read.parquet(scratch_dir).groupBy("level", "batch_id").count().collect()
+    # The first batch's names are written once per level, not with every batch.
+    assert sum(r["count"] for r in written) <= 3 * changes
+    bottom = spark.read.schema(RUN_SCHEMA).parquet(f"{scratch_dir}/level=2/batch_id=8")
+    assert bottom.where("count = 0 and order.ts < '2015-03-06'").isEmpty()
+
+
 def test_from_segment_files_to_the_leaderboard_with_a_stop(spark, scratch_dir):
     names = ["20150219120000.gkg.csv", "20150219121500.gkg.csv", "20150219130000.gkg.csv"]
     segment = [(f, i, record_line(f"{f[:14]}-{i}", f[:14], "Ann,1;Bob,5" if i else "Ann,1")) for f in names for i in range(3)]

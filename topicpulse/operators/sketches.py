@@ -1,123 +1,92 @@
-"""Heavy hitters per day with bounded memory (Misra-Gries summaries).
-
-Each task keeps, per day, at most ``capacity`` counters over its stream of
-mentions, folding in one Arrow batch at a time. Summaries are mergeable
-(Agarwal et al., "Mergeable Summaries", PODS 2012): add the counters, then
-subtract the (capacity + 1)-th largest value and drop what is not positive.
-Estimates never exceed the true count and fall short by at most
-``N / (capacity + 1)`` for a day of N mentions. Merging runs in two rounds
-(a salted round, then one per day) so no task receives every task's
-summary of a day.
+"""Heavily mentioned topics from small mergeable summaries.
+
+A day's summary is one of Spark's frequent-items sketches
+(``approx_top_k_accumulate``) with its number of mentions. Sketches of any
+days add up to one of the same size (``approx_top_k_combine``). An estimate is
+never below the true count, and above it by at most 3.5 / map size of the
+mentions; topics with fewer than twice that many may be missing.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.operators.daily import top_topics_with_ties
+from topicpulse.operators.mentions import explode_topics
 from topicpulse.session import staged
 
-_SUMMARY_SCHEMA = "day date, topic string, count long"
-
-
-def _summarize(capacity: int):
-    def shrink(counters: dict) -> dict:
-        # Subtract the (capacity + 1)-th largest counter and keep what stays positive.
-        if len(counters) <= capacity:
-            return counters
-        cut = sorted(counters.values(), reverse=True)[capacity]
-        return {k: v - cut for k, v in counters.items() if v > cut}
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        per_day: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf.groupby(["day", "topic"], sort=False).size()
-            for (day, topic), n in counts.items():
-                summary = per_day.setdefault(day, {})
-                summary[topic] = summary.get(topic, 0) + int(n)
-            for day in {d for d, _ in counts.index}:
-                per_day[day] = shrink(per_day[day])
-        rows = [(day, topic, count) for day, s in per_day.items() for topic, count in s.items()]
-        yield pd.DataFrame(rows, columns=["day", "topic", "count"])
-
-    return summarize
-
-
-def _merge(capacity: int):
-    def shrink(counters: dict) -> dict:
-        # Subtract the (capacity + 1)-th largest counter and keep what stays positive.
-        if len(counters) <= capacity:
-            return counters
-        cut = sorted(counters.values(), reverse=True)[capacity]
-        return {k: v - cut for k, v in counters.items() if v > cut}
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        summed = pdf.groupby(["day", "topic"], sort=False)["count"].sum()
-        out = []
-        for day, group in summed.groupby(level=0):
-            kept = shrink({t: int(c) for (_, t), c in group.items()})
-            out.extend((day, t, c) for t, c in kept.items())
-        return pd.DataFrame(out, columns=["day", "topic", "count"])
-
-    return merge
-
-
-def _report(k: int, eps: float):
-    def report(pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty:
-            return pd.DataFrame(columns=["day", "topic", "count_estimate"])
-        estimates = pdf.sort_values("count", ascending=False)
-        kth = int(estimates["count"].iloc[min(k, len(estimates)) - 1])
-        threshold = kth - eps * float(pdf["mentions"].iloc[0]) / 2
-        chosen = estimates[estimates["count"] >= threshold]
-        return pd.DataFrame(
-            {"day": chosen["day"], "topic": chosen["topic"], "count_estimate": chosen["count"].astype("int64")}
-        )
-
-    return report
-
-
-def daily_heavy_topics(mentions: DataFrame, k: int = 10, eps: float = 0.001, salts: int = 32) -> DataFrame:
-    """``(day, topic, count_estimate)``: the heavy topics of each day.
 
-    With ``capacity = ceil(2 / eps)`` counters the error is below ``eps*N/2``.
-    Reporting every topic whose estimate reaches the k-th largest estimate
-    minus ``eps*N/2`` then includes every topic at least as frequent as the
-    true k-th, excludes every topic more than ``eps*N`` below it, and each
-    estimate is within ``eps*N`` of the true count. ``mentions`` is
-    ``(day, topic)``.
+def _map_size(eps: float) -> int:
+    """Size of a sketch whose estimates are off by at most half of ``eps``."""
+    return 1 << math.ceil(math.log2(7 / eps))
+
+
+def _tracked(eps: float) -> int:
+    """Topics a sketch counts exactly; Spark sizes its map by them."""
+    return _map_size(eps) * 3 // 4
+
 
-    A summary may lose topics of up to ``N / (capacity + 1)`` mentions. On a
-    flat day, whose k-th topic could be among them, all topics are counted
-    exactly instead.
+def daily_summaries(records: DataFrame, eps: float = 0.001) -> DataFrame:
+    """``(day, mentions, sketch)``: one summary of bounded size for each day with records.
+
+    Built in one pass and combined in every task before the shuffle.
     """
-    capacity = math.ceil(2 / eps)
-    local = mentions.select("day", "topic").mapInPandas(_summarize(capacity), _SUMMARY_SCHEMA)
-    salted = local.withColumn("salt", F.spark_partition_id() % salts)
-    first_round = salted.groupBy("day", "salt").applyInPandas(_merge(capacity), _SUMMARY_SCHEMA)
-    merged = first_round.groupBy("day").applyInPandas(_merge(capacity), _SUMMARY_SCHEMA)
-    merged = staged(mentions.sparkSession, merged, "heavy-topics")
-    totals = mentions.groupBy("day").agg(F.count(F.lit(1)).alias("mentions"))
-    totals = staged(mentions.sparkSession, totals, "daily-mentions")
-    kth = merged.groupBy("day").agg(F.sort_array(F.collect_list("count"), asc=False)[k - 1].alias("kth"))
-    lost = F.floor(F.col("mentions") / (capacity + 1))
-    flat = totals.join(kth, "day", "left").where((lost > 0) & (F.coalesce("kth", F.lit(0)) <= lost)).select("day")
-    sketched = (
-        merged.join(totals, "day")
-        .join(flat, "day", "left_anti")
-        .groupBy("day")
-        .applyInPandas(_report(k, eps), "day date, topic string, count_estimate long")
+    mentions = records.select("day", F.explode_outer("topics").alias("topic"))
+    sketch = F.expr(f"approx_top_k_accumulate(topic, {_tracked(eps)})")
+    return mentions.groupBy("day").agg(F.count("topic").alias("mentions"), sketch.alias("sketch"))
+
+
+def _estimated(summaries: DataFrame, k: int, eps: float) -> DataFrame:
+    """Adds ``topics`` (item, count), ``kth`` (count of the k-th, or of the last) and ``off`` (largest error)."""
+    found = F.filter(F.expr(f"approx_top_k_estimate(sketch, {_tracked(eps)})"), lambda e: e["item"].isNotNull())
+    counts = F.sort_array(F.transform("topics", lambda e: e["count"]), asc=False)
+    return (
+        summaries.withColumn("topics", found)
+        .withColumn("kth", F.get(counts, F.least(F.lit(k), F.size("topics")) - 1))
+        .withColumn("off", F.col("mentions") * (3.5 / _map_size(eps)))
     )
-    days = [row.day for row in flat.collect()]
-    if not days:
+
+
+def heavy_topics(summaries: DataFrame, key: str, k: int = 10, eps: float = 0.001) -> DataFrame:
+    """``(key, topic, count_estimate)`` from summaries ``(key, mentions, sketch)``.
+
+    Holds every topic as frequent as the k-th and none that has ``eps`` of the
+    mentions less. Estimates are off by less than that, too.
+    """
+    estimated = _estimated(summaries, k, eps)
+    chosen = F.filter("topics", lambda e: e["count"] >= F.col("kth") - F.col("off"))
+    rows = estimated.select(key, F.explode(chosen).alias("e"))
+    return rows.select(key, F.col("e.item").alias("topic"), F.col("e.count").alias("count_estimate"))
+
+
+def _too_flat(k: int, eps: float) -> Column:
+    """Whether one of the first k topics could be missing from the estimates."""
+    return (F.col("mentions") > _tracked(eps)) & ((F.size("topics") < k) | (F.col("kth") <= 2 * F.col("off")))
+
+
+def daily_heavy_topics(records: DataFrame, k: int = 10, eps: float = 0.001) -> DataFrame:
+    """``(day, topic, count_estimate)``: the heavy topics of each day.
+
+    Days so flat that their k-th topic could be missing from the summary are
+    counted exactly. Days without topics have no rows.
+    """
+    summaries = staged(records.sparkSession, daily_summaries(records, eps), "daily-summaries")
+    flat = _estimated(summaries, k, eps).where(_too_flat(k, eps)).select("day")
+    sketched = heavy_topics(summaries.join(flat, "day", "left_anti"), "day", k, eps)
+    if flat.isEmpty():
         return sketched
-    counted = mentions.where(F.col("day").isin(days)).groupBy("day", "topic").agg(F.count(F.lit(1)).alias("count"))
+    counted = explode_topics(records.join(flat, "day", "left_semi"), "day").groupBy("day", "topic").agg(F.count(F.lit(1)).alias("count"))
     exact = top_topics_with_ties(counted, k)
     return sketched.unionByName(exact.select("day", "topic", F.col("count").alias("count_estimate")))
+
+
+def period_summaries(summaries: DataFrame, days: int = 7, eps: float = 0.001) -> DataFrame:
+    """``(last_day, mentions, sketch)``: for each summarised day, the ``days`` calendar days that end with it."""
+    ends = summaries.select(F.col("day").alias("last_day"))
+    spread = summaries.select(F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("later"), "*")
+    spread = spread.select(F.date_add("day", F.col("later")).alias("last_day"), "mentions", "sketch").join(ends, "last_day", "left_semi")
+    sketch = F.expr(f"approx_top_k_combine(sketch, {_tracked(eps)})")
+    return spread.groupBy("last_day").agg(F.sum("mentions").alias("mentions"), sketch.alias("sketch"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicpulse.operators import audits, daily, network, sketches
-from topicpulse.operators.mentions import explode_topics, record_mentions, typed_record_topics
+from topicpulse.operators.mentions import record_mentions, typed_record_topics
 from topicpulse.plans.sql_lines import MENTIONS, RECORDS
 from topicpulse.session import prepare, run_dir, staged
 from topicpulse.sources.segments import read_lines
@@ -56,8 +56,20 @@ def approx_daily_distinct_topics_job(spark: SparkSession, data_dir: str, relativ
 
 def approx_daily_heavy_topics_job(spark: SparkSession, data_dir: str, k: int = 10, eps: float = 0.001) -> DataFrame:
     """``(day, topic, count_estimate)``: each day's heavy topics, bounded memory."""
-    mentions = explode_topics(_records(spark, data_dir), "day")
-    return sketches.daily_heavy_topics(mentions, k=k, eps=eps)
+    return sketches.daily_heavy_topics(_records(spark, data_dir), k=k, eps=eps)
+
+
+def period_top_topics_job(
+    spark: SparkSession, data_dir: str, days: int = 7, k: int = 10, eps: float = 0.001, out_dir: str | None = None
+) -> DataFrame:
+    """``(last_day, topic, count_estimate)``: the top names of the week that ends with each day.
+
+    The records are only read to write one small summary per day to
+    ``out_dir``; every period is answered from these.
+    """
+    path = out_dir or run_dir(spark, "daily_summaries")
+    sketches.daily_summaries(_records(spark, data_dir), eps).write.parquet(path)
+    return sketches.heavy_topics(sketches.period_summaries(spark.read.parquet(path), days, eps), "last_day", k, eps)
 
 
 def emerging_topics_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

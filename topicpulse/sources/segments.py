@@ -40,13 +40,7 @@ _SPLIT_STRIDE = 1 << 28
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``gkg_lines`` table of a data folder: ``(file_name, line_no, line)``.
-
-    A large table scans as many splits as it has row groups, which keeps
-    every core busy. A table that plans fewer splits than the session has
-    cores (a small sample in a single row group) is spread round-robin, so
-    the per-line decoding does not run in one task.
-    """
+    """The ``gkg_lines`` table of a data folder: ``(file_name, line_no, line)``."""
     return spark.read.parquet(table_path(data_dir, "gkg_lines"))
 
 
@@ -58,24 +52,24 @@ def read_segment_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
     offset scaled up plus the row's index in its task, which increases in file
     order (it is not contiguous).
     """
-    raw = (
-        spark.read.option("pathGlobFilter", "*" + SEGMENT_SUFFIX)
-        .text(paths)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").cast("binary").alias("line"),
-        )
-    )
-    in_task = F.col("row_id").bitwiseAND(F.lit((1 << 33) - 1))
-    return raw.select(
-        "file_name",
-        (F.col("block") * F.lit(_SPLIT_STRIDE) + in_task).alias("line_no"),
-        "line",
+    return numbered_lines(placed_lines(spark.read.option("pathGlobFilter", "*" + SEGMENT_SUFFIX).text(paths)))
+
+
+def placed_lines(text: DataFrame) -> DataFrame:
+    """``(file_name, block, line)`` of a text source, batch or stream; ``block`` is where the line's split starts."""
+    return text.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").cast("binary").alias("line"),
     )
 
 
+def numbered_lines(placed: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` of ``placed_lines`` in the order they were read."""
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.select("file_name", (F.col("block") * F.lit(_SPLIT_STRIDE) + in_task).alias("line_no"), "line")
+
+
 def decoded(lines: DataFrame) -> DataFrame:
     """``(file_name, line_no, value)``: lines decoded with U+FFFD for bad bytes."""
     return lines.select("file_name", "line_no", utf8_replacing(F.col("line")).alias("value"))
@@ -245,13 +239,11 @@ def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.where(F.col("file_name").between(F.lit(first), F.lit(last))).join(files, "file_name")
 
 
-def first_segments(index: DataFrame, lines: DataFrame, n: int = 100, broadcast_limit: int = 1_000_000) -> DataFrame:
+def first_segments(index: DataFrame, lines: DataFrame, n: int = 100) -> DataFrame:
     """Lines of the first ``n`` files of the segment list, in list order.
 
     ``index`` is the feed's file list ``(position, path, ...)``. Listing order
-    decides, not slot order. The chosen list has at most ``n`` rows, so it is
-    broadcast while ``n`` stays under ``broadcast_limit``; beyond that it is
-    joined by a shuffle.
+    decides, not slot order.
     """
     chosen = (
         index.orderBy("position")
@@ -259,8 +251,6 @@ def first_segments(index: DataFrame, lines: DataFrame, n: int = 100, broadcast_l
         .groupBy(file_name_of(F.col("path")).alias("file_name"))
         .agg(F.min("position").alias("position"))
     )
-    if n <= broadcast_limit:
-        chosen = F.broadcast(chosen)
     return decoded(lines).join(chosen, "file_name").select("position", "file_name", "line_no", "value")
 
 

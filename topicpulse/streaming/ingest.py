@@ -3,21 +3,24 @@
 ``run_rate_limited_ingest`` works off a backlog of listed files in the order
 of their slots, a bounded number of files per trigger. ``run_listed_file_ingest`` follows the
 feed's file list as a stream and reads the lines of every newly listed file
-once, however late or out of order it is listed. Both write each batch
-under its batch id with replace semantics, so a retried batch rewrites the
+once, however late or out of order it is listed. ``run_segment_file_ingest``
+follows the segment files themselves. All write each batch under its batch id with replace semantics, so a retried batch rewrites the
 same files, and the checkpoint records what was already taken.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicpulse.functions.text import utf8_dropping, utf8_replacing
-from topicpulse.sources.segments import file_name_of, lines_of_files
+from topicpulse.functions.times import SEGMENT_SUFFIX
+from topicpulse.sources.segments import file_name_of, lines_of_files, numbered_lines, placed_lines
 
 #: Columns of the feed's file list.
 INDEX_SCHEMA = "position bigint, path string, published_at timestamp"
+_QUEUE_SCHEMA = "file_name string, portion bigint"
 
 
 def run_rate_limited_ingest(
@@ -25,26 +28,25 @@ def run_rate_limited_ingest(
 ) -> None:
     """Read the lines of every file of ``files`` once, at most ``max_files_per_trigger`` per batch.
 
-    ``queue/`` lists the names by slot in portions of that size, one small file
-    each, written one after the other; the stream takes one portion per trigger.
+    ``queue/`` lists the names by slot in numbered portions of that size, one small
+    file each. Every trigger sees one more file of the queue and takes the
+    portion with its own number, so the order doesn't hang on the files' times.
     Calling again with the same ``out_dir`` goes on where the last run stopped
     and queues files listed since. Lines are decoded with invalid bytes deleted;
     rows ``(file_name, line_no, value)`` land in ``rows/batch_id=<b>``.
     """
     queue = f"{out_dir}/queue"
-    spark.createDataFrame([], "file_name string").write.mode("append").parquet(queue)
-    waiting = files.select("file_name").distinct().join(spark.read.parquet(queue), "file_name", "left_anti")
-    by_slot = waiting.repartition(1).sortWithinPartitions("file_name")
-    by_slot.write.option("maxRecordsPerFile", max_files_per_trigger).mode("append").parquet(queue)
+    _queue_files(spark, files, queue, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        names = [row.file_name for row in batch.collect()]  # at most max_files_per_trigger
+        portion = batch.sparkSession.read.schema(_QUEUE_SCHEMA).parquet(queue).where(F.col("portion") == batch_id)
+        names = [row.file_name for row in portion.collect()]  # at most max_files_per_trigger
         chosen = lines.where(F.col("file_name").isin(names))
         rows = chosen.select("file_name", "line_no", utf8_dropping(F.col("line")).alias("value"))
         rows.write.mode("overwrite").parquet(f"{out_dir}/rows/batch_id={batch_id}")
 
     query = (
-        spark.readStream.schema("file_name string")
+        spark.readStream.schema(_QUEUE_SCHEMA)
         .option("maxFilesPerTrigger", 1)
         .parquet(queue)
         .writeStream.foreachBatch(write)
@@ -55,6 +57,48 @@ def run_rate_limited_ingest(
     query.awaitTermination()
 
 
+def _queue_files(spark: SparkSession, files: DataFrame, queue: str, size: int) -> None:
+    """Append the files that aren't queued yet, by slot, as one queue file for each portion."""
+    waiting, portions = files.select("file_name").distinct(), 0
+    try:
+        queued = spark.read.schema(_QUEUE_SCHEMA).parquet(queue)
+    except AnalysisException:  # the first run
+        pass
+    else:
+        waiting = waiting.join(queued, "file_name", "left_anti")
+        portions = queued.agg(F.coalesce(F.max("portion") + 1, F.lit(0))).first()[0]
+    if waiting.isEmpty():
+        return
+    place = F.row_number().over(Window.orderBy("file_name")) - 1
+    numbered = waiting.select("file_name", (F.floor(place / size) + portions).alias("portion"))
+    numbered.sortWithinPartitions("file_name").write.option("maxRecordsPerFile", size).mode("append").parquet(queue)
+
+
+def run_segment_file_ingest(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Follow the segment files that land in ``folder``, and read each once.
+
+    Rows are those of ``read_segment_files``: ``(file_name, line_no, line)``,
+    written to ``rows/batch_id=<b>``. A file counts by its name and not by its
+    slot or age, so old slots that land late are read like any other. Calling
+    again with the same ``out_dir`` reads what has landed since.
+    """
+    reader = spark.readStream.format("text").option("pathGlobFilter", "*" + SEGMENT_SUFFIX).option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        numbered_lines(batch).write.mode("overwrite").parquet(f"{out_dir}/rows/batch_id={batch_id}")
+
+    query = (
+        placed_lines(reader.load(folder))
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/files")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def run_listed_file_ingest(
     spark: SparkSession,
     index_source: str,
