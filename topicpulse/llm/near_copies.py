@@ -1,17 +1,23 @@
 """Near-duplicate texts with DartMinHash signatures.
 
-A text is the set of its runs of five words. Darts are thrown at each run by
-hashing: they land with a rank, at a rate in proportion to the run's weight,
-and each belongs to one coordinate of the signature. A coordinate keeps its
-earliest dart, so two texts agree on it with the probability of their
-(weighted) Jaccard similarity. As a dart costs the same however long the text is, a
-signature takes about k log k darts and one look at each run.
+A text is the set of its words, and each weighs as much as it occurs. The
+similarity of two texts is their weighted Jaccard similarity: a copy in which
+every tenth word was changed still has 0.82, while runs of words would lose half of theirs.
+
+Darts are thrown at each word by hashing: they land with a rank, at a rate in
+proportion to the word's weight, and each belongs to one coordinate of the
+signature. A coordinate keeps its earliest dart, so two texts agree on it with
+the probability of their similarity. As a dart costs the same however long the
+text is, a signature takes about k log k darts and one look at each word.
+Signatures take 1 plus the logarithm of a word's count as its weight: copies
+stay as similar, but long unrelated texts don't meet through their common words.
 
 Texts that agree on all coordinates of a band meet in a bucket. There their
-full sets of runs are compared, and links are followed from text to text: one
+full counts are compared, and links are followed from text to text: one
 that is linked already isn't compared again, so a group of copies costs about
 its size and yields a tree of links rather than all pairs. Buckets that hold
-the same texts are compared once, and large ones in pairs of blocks.
+the same texts are compared once. In a large bucket all texts are first compared
+with a few of them; then only those that this left apart meet the rest, block by block.
 
 Equal texts form one class from the start; only its representative is compared.
 """
@@ -22,24 +28,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.llm.components import connected
-from topicpulse.llm.texts import per_group, per_text, small_or_shuffled, text_or_empty
+from topicpulse.llm.texts import per_group, per_text, text_or_empty
 from topicpulse.session import staged
 
-WORDS, SIMILARITY = 5, 0.8
-#: At a similarity of 0.8, one pair in 20,000 meets in no band of five coordinates.
-BANDS, ROWS = 25, 5
-#: Texts of a bucket that are compared in one task.
-BLOCK = 1_000
+SIMILARITY = 0.8
+#: At a similarity of 0.8, one pair in 4,000 meets in no band of eight coordinates; at 0.2, one in 10,000 does in any.
+BANDS, ROWS = 45, 8
+#: Texts of a bucket that are compared in one task, and those that a large bucket's texts are first compared with.
+BLOCK, FIRST = 1_000, 8
 
 _U = np.uint64
 _RNG = np.random.default_rng(20_240_501)
 _BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * _U(2) + _U(1)
 _POWERS = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64)
-_PLACE = _RNG.integers(1, 2**63, max(WORDS, ROWS), dtype=np.uint64) * _U(2) + _U(1)
+_PLACE = _RNG.integers(1, 2**63, ROWS, dtype=np.uint64) * _U(2) + _U(1)
 _IN_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
 
@@ -50,25 +56,20 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-def word_runs(text: str, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the distinct runs of lower-cased words, and how often each occurs.
+def counted_words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the distinct lower-cased words, in order, and how often each occurs.
 
-    Words are runs of letters and digits. A text with fewer words is one run,
-    one without any has none.
+    Words are runs of letters and digits; a text may have none.
     """
     data = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
     inside = _IN_WORD[data]
     starts = np.flatnonzero(inside & ~np.r_[False, inside[:-1]]) if len(data) else np.zeros(0, int)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, int)
+        return np.zeros(0, np.uint64), np.zeros(0)
     place = np.arange(len(data)) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(data)]))
     letters = np.where(inside, _BYTE[data], _U(0)) * _POWERS[place & 4095]
-    hashes = _mixed(np.add.reduceat(letters, starts))
-    n = max(1, len(hashes) - words + 1)
-    runs = np.zeros(n, np.uint64)
-    for k in range(min(words, len(hashes))):
-        runs += hashes[k : k + n] * _PLACE[k]
-    return np.unique(_mixed(runs), return_counts=True)
+    words, times = np.unique(_mixed(np.add.reduceat(letters, starts)), return_counts=True)
+    return words, times
 
 
 def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
@@ -107,63 +108,125 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.n
         limit *= 2
 
 
-def bands_of(text: str, counted: bool = False) -> list[int]:
+def bands_of(text: str) -> list[int]:
     """The text's bucket in each band; none for a text without words."""
-    runs, times = word_runs(text)
-    if not len(runs):
+    words, times = counted_words(text)
+    if not len(words):
         return []
-    rows = dart_signature(runs, times.astype(float) if counted else np.ones(len(runs)), BANDS * ROWS).reshape(BANDS, ROWS)
-    return _mixed((rows * _PLACE[:ROWS]).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64).tolist()
+    rows = dart_signature(words, 1 + np.log(times), BANDS * ROWS).reshape(BANDS, ROWS)
+    return _mixed((rows * _PLACE).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64).tolist()
+
+
+#: A word as it is sent to where texts are compared.
+_SENT = np.dtype([("word", "<u8"), ("weight", "<f4")])
+
+
+def _packed(text: str) -> bytes:
+    words, times = counted_words(text)
+    sent = np.zeros(len(words), _SENT)
+    sent["word"], sent["weight"] = words, times
+    return sent.tobytes()
 
 
 def linked(sets: list[np.ndarray], similarity: float = SIMILARITY) -> Iterator[tuple[int, int]]:
-    """Links that connect all sets which a chain of similar sets connects; a tree, not all pairs."""
+    """Links that connect all sets which a chain of similar sets connects; a tree, not all pairs.
+
+    A set holds its elements in order, as ``word`` and ``weight``.
+    """
     left = np.arange(len(sets))
+    totals = np.array([s["weight"].sum(dtype=float) for s in sets])
     sizes = np.array([len(s) for s in sets])
     while len(left) > 1:
         queue, left = [int(left[0])], left[1:]
         while queue and len(left):
             x = queue.pop()
-            near = left[(sizes[left] >= similarity * sizes[x] - 1e-9) & (sizes[x] >= similarity * sizes[left] - 1e-9)]
+            near = left[(totals[left] >= similarity * totals[x] - 1e-4) & (totals[x] >= similarity * totals[left] - 1e-4)]
             if not len(near):
                 continue
             values = np.concatenate([sets[i] for i in near])
-            at = np.minimum(np.searchsorted(sets[x], values), sizes[x] - 1)
-            shared = np.add.reduceat((sets[x][at] == values).astype(int), np.r_[0, np.cumsum(sizes[near])[:-1]])
-            found = near[shared >= similarity * (sizes[near] + sizes[x] - shared) - 1e-9]
+            at = np.minimum(np.searchsorted(sets[x]["word"], values["word"]), sizes[x] - 1)
+            common = np.where(sets[x]["word"][at] == values["word"], np.minimum(sets[x]["weight"][at], values["weight"]), 0)
+            shared = np.add.reduceat(common.astype(float), np.r_[0, np.cumsum(sizes[near])[:-1]])
+            found = near[shared >= similarity * (totals[near] + totals[x] - shared) - 1e-4]
             queue += found.tolist()
             left = np.setdiff1d(left, found, assume_unique=True)
             yield from ((int(i), x) for i in found)
 
 
-def _links(texts: DataFrame) -> DataFrame:
-    """(a, b) between the keys of similar texts; ``groups`` says where each text is compared."""
-    runs = per_text(lambda text: (np.unique(word_runs(text)[0].astype(np.uint32)).tobytes(),), "runs binary", pa.struct([("runs", pa.binary())]))
-    members = texts.select("key", "groups", runs(F.col("text"))["runs"].alias("runs"))
+def _links(keyed: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
+    """(a, b) between the keys of similar texts; ``members`` (key, group) says where each text is compared."""
+    spark = keyed.sparkSession
+    chosen = members.groupBy("key").agg(F.collect_list("group").alias("groups")).join(classes.select("key", "first"), "key")
+    chosen = staged(spark, chosen.select("key", "groups", F.col("first.doc_id").alias("own_id")), "compared")
+    texts = keyed.join(chosen, "key").filter(F.col("doc_id").eqNullSafe(F.col("own_id")))
+    words = per_text(lambda text: (_packed(text),), "words binary", pa.struct([("words", pa.binary())]))
+    texts = texts.select("key", "groups", words(F.col("text"))["words"].alias("words"))
 
     def compare(group: pa.Table) -> Iterator[tuple]:
         # Repeated rows of one text count once.
-        own = dict(zip(group.column("key").to_pylist(), group.column("runs").to_pylist()))
+        own = dict(zip(group.column("key").to_pylist(), group.column("words").to_pylist()))
         keys = sorted(own)
-        return ((keys[i], keys[j]) for i, j in linked([np.frombuffer(own[k], np.uint32) for k in keys]))
+        return ((keys[i], keys[j]) for i, j in linked([np.frombuffer(own[k], _SENT) for k in keys]))
+
+    return per_group(texts.select("key", "words", F.explode("groups").alias("group")), "group", compare, "a binary, b binary")
+
 
-    return per_group(members.select("key", "runs", F.explode("groups").alias("group")), "group", compare, "a binary, b binary")
+def _block(blocks) -> Column:
+    return F.pmod(F.xxhash64("key"), blocks)
 
 
-def _buckets(classes: DataFrame) -> DataFrame:
-    """For each key that shares a bucket: the groups to compare it in."""
+def _shared_buckets(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(key, bucket) of texts that meet others, and (bucket, blocks, first): its size in blocks and a few of its keys."""
     spark = classes.sparkSession
     banded = classes.select("key", F.explode("bands").alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("key").cast("decimal(20,0)")).alias("members"))
+    sums = F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("key").cast("decimal(20,0)")).alias("members")
+    first = F.array(*[F.min(F.struct(F.xxhash64("key", F.lit(i)), "key"))["key"] for i in range(FIRST)])
+    sizes = banded.groupBy("bucket").agg(*sums).filter("n > 1")
     # Buckets with the same texts: the smallest stands for all.
-    shared = sizes.filter("n > 1").groupBy("n", "members").agg(F.min("bucket").alias("bucket")).select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    shared = staged(spark, shared, "buckets")
-    own = F.pmod(F.xxhash64("key"), F.col("blocks"))
-    # A key meets every block of its bucket: in one group for each pair of blocks that holds its own.
-    pairs = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda other: F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
-    groups = F.when(F.col("blocks") == 1, F.array("bucket")).otherwise(pairs)
-    members = banded.join(small_or_shuffled(shared), "bucket").select("key", F.explode(groups).alias("group"))
-    return staged(spark, members.groupBy("key").agg(F.collect_list("group").alias("groups")), "bucket-members")
+    shared = staged(spark, sizes.groupBy("n", "members").agg(F.min("bucket").alias("bucket")), "buckets")
+    shared = shared.select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    members = staged(spark, banded.join(shared, "bucket"), "bucket-members")
+    large = members.filter("blocks > 1").groupBy("bucket", "blocks").agg(first.alias("first"))
+    return members, staged(spark, large, "large-buckets")
+
+
+def _first_groups(members: DataFrame, large: DataFrame) -> DataFrame:
+    """(key, group): small buckets whole, large ones in blocks that each hold the bucket's first keys, too."""
+    own = F.array(_block(F.col("blocks")))
+    blocks = F.when(F.array_contains("first", F.col("key")), F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).otherwise(own)
+    split = members.join(large, ["bucket", "blocks"]).select("key", "bucket", F.explode(blocks).alias("block"))
+    return members.filter("blocks = 1").select("key", F.col("bucket").alias("group")).union(split.select("key", F.xxhash64("bucket", "block")))
+
+
+def _rest_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(key, group) for the texts of large buckets that aren't linked to most others yet: each meets the whole bucket.
+
+    Blocks of linked texts, which come first, needn't meet each other.
+    """
+    spark = members.sparkSession
+    rooted = members.filter("blocks > 1").join(roots, "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
+    rooted = staged(spark, rooted, "linked-members")
+    parts = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    homes = parts.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("home"), F.sum("n").alias("n")).filter("n > home.n")
+    linked_blocks, apart_blocks = F.ceil(F.col("home.n") / BLOCK), F.ceil((F.col("n") - F.col("home.n")) / BLOCK)
+    homes = homes.select("bucket", F.col("home.root").alias("home"), linked_blocks.alias("linked"), apart_blocks.alias("apart"))
+    placed = rooted.join(homes, "bucket").withColumn("is_linked", F.col("root") == F.col("home"))
+    own = F.when(F.col("is_linked"), _block(F.col("linked"))).otherwise(F.col("linked") + _block(F.col("apart")))
+    others = F.sequence(F.when(F.col("is_linked"), F.col("linked")).otherwise(F.lit(0).cast("bigint")), F.col("linked") + F.col("apart") - 1)
+    met = placed.select("key", "bucket", own.alias("own"), F.explode(others).alias("other"))
+    return met.select("key", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"), F.lit("rest")).alias("group"))
+
+
+def _connected_texts(keyed: DataFrame, classes: DataFrame) -> DataFrame:
+    """(node, root) of the keys that chains of similar texts connect."""
+    spark = keyed.sparkSession
+    members, large = _shared_buckets(classes)
+    found = connected(_links(keyed, classes, _first_groups(members, large)), "near-copies")
+    if large.isEmpty():
+        return found
+    found = staged(spark, found, "first-links")
+    rest = _links(keyed, classes, _rest_groups(members, found.select(F.col("node").alias("key"), "root")))
+    return connected(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest), "near-copies")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -184,11 +247,7 @@ def near_copy_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "twins"))
     classes = classes.groupBy("key").agg(first.alias("first"), F.sum("twins").alias("n"), F.any_value("bands").alias("bands"))
     classes = staged(spark, classes.select("key", "first", "n", "bands"), "text-classes")
-    buckets = _buckets(classes)
-    chosen = buckets.join(classes.select("key", "first"), "key").select("key", "groups", F.col("first.doc_id").alias("own_id"))
-    chosen = small_or_shuffled(staged(spark, chosen, "compared"))
-    texts = keyed.join(chosen, "key").filter(F.col("doc_id").eqNullSafe(F.col("own_id")))
-    roots = connected(_links(texts), "near-copies").select(F.col("node").alias("key"), "root")
+    roots = _connected_texts(keyed, classes).select(F.col("node").alias("key"), "root")
     joined = classes.drop("bands").join(roots, "key", "left").filter("n > 1 or root is not null").withColumn("root", F.coalesce("root", "key"))
     joined = staged(spark, joined, "copy-classes")
     groups = joined.groupBy("root").agg(F.min(F.struct("first", "key")).alias("kept"), F.sum("n").alias("size"))
@@ -207,7 +266,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     texts without words have no other links. Repeated rows are listed each.
     """
     rows, groups = near_copy_groups(docs)
-    joined = rows.join(small_or_shuffled(groups), "key", "left")
+    joined = rows.join(groups, "key", "left")
     alone = F.col("size").isNull()
     return joined.select(
         "doc_id",
@@ -220,12 +279,11 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near copies, all columns kept."""
     _, groups = near_copy_groups(docs)
-    groups = small_or_shuffled(groups.select(F.struct("key", "group_id", "kept_key", "twins").alias("_copies"), F.col("key").alias("_key")))
-    key = F.unhex(F.md5(text_or_empty(docs["text"]).cast("binary")))
-    joined = docs.join(groups, key == F.col("_key"), "left")
-    found = F.col("_copies")
-    one = joined.filter(found.isNull() | ((found["key"] == found["kept_key"]) & docs["doc_id"].eqNullSafe(found["group_id"])))
+    # The whole row travels in one column, so its names can't clash with those used here.
+    rows = docs.select(F.struct("*").alias("row"), F.unhex(F.md5(text_or_empty("text").cast("binary"))).alias("key"))
+    joined = rows.join(groups, "key", "left")
+    alone = F.col("size").isNull()
+    one = joined.filter(alone | ((F.col("key") == F.col("kept_key")) & F.col("row.doc_id").eqNullSafe(F.col("group_id"))))
     # Rows that repeat both text and id are told apart by nothing: only these are grouped.
-    single = one.filter(found.isNull() | (found["twins"] == 1)).select(*docs.columns)
-    repeated = one.filter(found["twins"] > 1).select(*docs.columns, "_key").dropDuplicates(["_key"]).drop("_key")
-    return single.union(repeated)
+    single = one.filter(alone | (F.col("twins") == 1)).select("row.*")
+    return single.union(one.filter(F.col("twins") > 1).dropDuplicates(["key"]).select("row.*"))
