@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
+import numpy as np
+
+from topicpulse.llm import toxicity
 from topicpulse.llm.quality import fit_quality, score_quality
 from topicpulse.llm.texts import part_of_five
 from topicpulse.llm.toxicity import fit_toxicity, score_toxicity
@@ -57,6 +61,37 @@ def test_toxicity_of_held_out_texts_with_disguised_insults(spark):
     found = check(docs, score_toxicity(docs, model), texts)
     assert not any(found[10_000 + i].predicted for i in range(len(ODD)))
     assert model.score("word " * 100_000 + "you z o r g b l a t") > 0.5
+    # Wherever a long text is cut, insults are found and scores don't jump.
+    for at in range(199_970, 200_030, 7):
+        text = "word " * (at // 5) + "w" * (at % 5)
+        assert model.score(text + " z o r g b l a t " + "word " * 10) > 0.5
+        assert abs(model.score(text) - model.score("word " * 39_000)) < 0.01
+
+
+def gappy_kernel(a, b):
+    """The kernel of two words by its definition: shared sequences of four symbols, each skipped symbol costs a factor."""
+    def sequences(word):
+        found = {}
+        for places in combinations(range(len(word)), 4):
+            if places[3] - places[0] < toxicity.SPAN and toxicity.START not in [word[i] for i in places[1:]]:
+                key = tuple(word[i] for i in places)
+                found[key] = found.get(key, 0) + toxicity.DECAY ** (places[3] - places[0] - 3)
+        return found
+
+    a, b = sequences(a), sequences(b)
+    return sum(value * b[key] for key, value in a.items() if key in b)
+
+
+def test_folded_weights_give_the_kernel():
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcé", k=rng.randrange(3, 12))) for _ in range(60)]
+    codes = [toxicity.symbols(word) for word in words]
+    columns = np.arange(1, toxicity.SYMBOLS**4)
+    for mark in codes[:8]:
+        weights = np.zeros(toxicity.SYMBOLS**4, np.float32)
+        weights[columns] = toxicity._matrix([mark[:-1].astype(np.uint8).tobytes()], columns)[0]
+        found = [toxicity.WordMachine(weights).words(word)[0] for word in codes]
+        assert np.allclose(found, [gappy_kernel(mark[:-1], word[:-1]) for word in codes], atol=1e-3)
 
 
 def test_toxicity_by_the_share_of_words_that_clean_texts_hold_too(spark):

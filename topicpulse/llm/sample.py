@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from topicpulse.llm.texts import part_of_five, text_or_empty
 
-#: Labelled texts taken of each class, and the characters taken of each.
-PER_CLASS, CHARS = 1_500, 20_000
+#: Labelled texts taken of each class.
+PER_CLASS = 1_500
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int = PER_CLASS, chars: int = CHARS) -> tuple[list[str], np.ndarray, np.ndarray]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int = PER_CLASS) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Texts, their labels (0 or 1) and weights that restore the classes' shares.
 
     At most ``per_class`` ids of each class are drawn, evenly by a hash of
     the id, of those outside the held-out fifth; repeated and contradictory
-    labels count once. Each gives one text of at most ``chars`` characters.
+    labels count once. Each gives one whole text.
     """
     known = (
         labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & (part_of_five("doc_id") != 0))
@@ -29,7 +29,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     drawn = [known.filter(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in sorted(sizes)]
     drawn = drawn[0].union(drawn[1]) if len(drawn) > 1 else drawn[0]
     rows = (
-        docs.select("doc_id", F.substring(text_or_empty("text"), 1, chars).alias("text"))
+        docs.select("doc_id", text_or_empty("text").alias("text"))
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").collect()
@@ -56,4 +56,4 @@ def probability(x):
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-__all__ = ["CHARS", "PER_CLASS", "labelled_sample", "logistic", "probability"]
+__all__ = ["PER_CLASS", "labelled_sample", "logistic", "probability"]

@@ -36,8 +36,8 @@ from topicpulse.llm.texts import part_of_five, per_text, text_or_empty
 DECAY, SPAN = 0.5, 6
 START, OTHER, SYMBOLS = 27, 28, 36
 LANDMARKS = 300
-#: Texts are scored in stretches of this many characters, so memory doesn't grow with them.
-STRETCH = 200_000
+#: Texts are scored in stretches of this many characters, so memory doesn't grow with them; this much is looked at across borders.
+STRETCH, BORDER = 200_000, 100
 #: Words picked from a toxic text for the share of suspicious words, how far (in standard errors) a word must stand
 #: out to be picked at first, and the largest part of its occurrence that may be in clean texts.
 PICKS, STANDS_OUT, MOSTLY_TOXIC = 4, 4.0, 0.25
@@ -115,14 +115,20 @@ class ToxicityModel:
     many_curve: tuple[float, float] = (0.0, -35.0)
 
     def decision(self, text: str) -> tuple[float, float]:
-        """The highest value of any word, and the highest share of suspicious words of any stretch; 0 without words."""
-        best, share, at = 0.0, 0.0, 0
+        """The highest value of any word, and the share of suspicious words in the whole text; 0 without words."""
+        best, suspicious, words, at = 0.0, 0, 0, 0
         while at < len(text):
-            worst, many = _word_values(symbols(text[at : at + STRETCH]), self.worst, self.many)
+            end = at + STRETCH
+            if end < len(text):
+                end = max(at + STRETCH // 2, text.rfind(" ", at, end))
+                # An insult in lone letters may lie across the border.
+                best = max(best, float(self.worst.words(symbols(text[end - BORDER : end + BORDER])).max()))
+            worst, many = _word_values(symbols(text[at:end]), self.worst, self.many)
             best = max(best, float(worst.max()))
-            share = max(share, float((many + self.many.bias > 0).sum()) / (len(many) + LENGTH_FLOOR))
-            at += STRETCH - 100 if at + STRETCH < len(text) else STRETCH
-        return best, share
+            suspicious += int((many + self.many.bias > 0).sum())
+            words += len(many) - 1  # the last start has no word
+            at = end
+        return best, suspicious / (words + 1 + LENGTH_FLOOR)
 
     def score(self, text: str) -> float:
         curves = zip(self.decision(text), (self.worst_curve, self.many_curve))
