@@ -11,7 +11,7 @@ SHORT = "how tall is the old tower"
 
 
 def found(spark, texts, items=(ITEM, SHORT)):
-    docs = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id bigint, text string, key string")
+    docs = spark.createDataFrame([(i, t, "k", 1) for i, t in enumerate(texts)], "doc_id bigint, text string, key string, _key int")
     benchmark = spark.createDataFrame([*enumerate(items), (0, items[0]), (90, None), (91, ""), (92, "the")], "item_id bigint, text string")
     return docs, benchmark, {(r.doc_id, r.item_id): r for r in find_benchmark_items(docs, benchmark).collect()}
 
@@ -35,6 +35,11 @@ def test_capitals_do_not_hide_an_item(spark):
     assert all(r.verbatim and r.share > 0.8 for r in pairs.values())
 
 
+def test_other_spellings_of_numbers_and_names(spark):
+    texts = [ITEM.replace("120", n).replace("Lisbon", "Évora").replace("Maria", "Émile") for n in ("1,200", "1 200", "12")]
+    assert set(found(spark, texts)[2]) == {(0, 0), (1, 0), (2, 0)}
+
+
 def test_a_long_passage_of_a_longer_item(spark):
     words = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne", "ru", "sa") for b in ("ta", "so", "vi", "du", "pe", "an", "el", "or", "im", "us")]
     words[20] = "17"

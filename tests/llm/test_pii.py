@@ -74,3 +74,17 @@ def test_odd_rows(spark):
     assert sorted((r.n_email, r.spans) for r in found) == [(0, ""), (0, ""), (0, ""), (1, "email:0:7"), (1, "email:200000:200007")]
     assert [len(r.spans) for r in find_personal_data(docs.filter("doc_id = 1")).collect()] == [0, 0]
     assert personal_data_digest(docs.limit(0)).count() == 0
+
+
+def test_secrets_after_their_cue():
+    # Secrets made up for the test.
+    found = {
+        'token = "f3ef4d6b2755a36d": x': "f3ef4d6b2755a36d", "API_KEY: ab12cd34ef": "ab12cd34ef", '{"password":"correct-horse"}': "correct-horse",
+        "Secret => 'pa$$word!'": "pa$$word!",
+    }
+    for text, secret in found.items():
+        (kind, start, end), = personal_spans(text)
+        assert (kind, text[start:end]) == ("secret", secret)
+    assert redacted("a token = 'f3ef4d6b2755a36d' b") == "a token = '<SECRET>' b"
+    for text in ("the key: patience and practice", "monkey = \"abcdefgh12\"", "token = 'short'", "tokens 12345678a", "key = 12345678"):
+        assert personal_spans(text) == []

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicpulse.llm.texts import BROADCAST_ROWS, small_or_shuffled, text_or_empty
+from topicpulse.llm.texts import BROADCAST_ROWS, text_or_empty
 from topicpulse.session import staged
 
 #: Words of a window; items with fewer words are compared whole, down to the least.
@@ -40,8 +40,8 @@ def _own_step(table: DataFrame, name: str, value: Column, *keep: str) -> DataFra
 
 def _split_words(table: DataFrame, *keep: str) -> DataFrame:
     """``keep`` and the words of ``text``."""
-    # Sentence ends stay with their word, to tell names from first words.
-    words = F.filter(F.split("text", r"[^\p{L}\p{N}%.!?]+"), lambda w: (w >= "0") & ~w.startswith("?") | w.startswith("%"))
+    # Sentence ends stay with their word, to tell names from first words; so do the parts of a number like 1,200 or 1 200.
+    words = F.filter(F.split("text", r"(?!(?<=\d)[ ,]\d{3}(?!\d))[^\p{L}\p{N}%.!?]+"), lambda w: (w >= "0") & ~w.startswith("?") | w.startswith("%"))
     return _own_step(table, "words", words, *keep)
 
 
@@ -49,6 +49,11 @@ def _plain(word: Column) -> Column:
     return F.lower(F.rtrim(word, F.lit(".!?")))
 
 
+def _capitalised(word: Column) -> Column:
+    first = F.substring(word, 1, 1)
+    return (word >= "A") & (word < "[") | (word >= "\u00c0") & (first != F.lower(first))
+
+
 def _codes() -> Column:
     """The template codes of ``words``: a type's number or a word's hash."""
     def code(word: Column, i: Column) -> Column:
@@ -56,7 +61,7 @@ def _codes() -> Column:
         in_sentence = (i > 0) & ~before.endswith(".") & ~before.endswith("!") & ~before.endswith("?")
         return (
             F.when((word >= "0") & (word < ":"), F.lit(NUMBER).cast("bigint"))
-            .when((word >= "A") & (word < "[") & in_sentence, F.lit(NAME).cast("bigint"))
+            .when(_capitalised(word) & in_sentence, F.lit(NAME).cast("bigint"))
             .when((i > 0) & (before >= "0") & (before < ":") & plain.isin(*UNITS), F.lit(UNIT).cast("bigint"))
             .otherwise(F.xxhash64(plain))
         )
@@ -171,6 +176,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, share: float = SHARE
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, share: float = SHARE) -> DataFrame:
     """``docs`` without the texts that hold a benchmark item; all columns kept."""
-    found = find_benchmark_items(docs, items, share).select(F.col("key").alias("_key")).distinct()
-    found = small_or_shuffled(staged(docs.sparkSession, found, "contaminated"))
-    return docs.join(found, F.unhex(F.md5(text_or_empty(docs["text"]).cast("binary"))) == F.col("_key"), "left_anti")
+    found = staged(docs.sparkSession, find_benchmark_items(docs, items, share).select("key").distinct(), "contaminated")
+    # The whole row travels in one column, so its names can't clash with the key.
+    rows = docs.select(F.struct("*").alias("row"), F.unhex(F.md5(text_or_empty("text").cast("binary"))).alias("key"))
+    return rows.join(found, "key", "left_anti").select("row.*")

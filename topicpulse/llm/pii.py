@@ -15,7 +15,8 @@ spans are listed:
   that fails its validation is dropped without a second try inside it.
 * ``login``: the ``user:password`` part of a URL. ``iban``: a bank account
   with valid check digits after its cue. ``account``: an account, passport or
-  insurance number after its cue.
+  insurance number after its cue. ``secret``: a password, token or key that is
+  assigned to its cue, in quotes or with both letters and digits.
 """
 
 from __future__ import annotations
@@ -32,11 +33,14 @@ from pyspark.sql import functions as F
 from topicpulse.llm.texts import per_text, text_or_empty
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "login", "iban", "account")
+KINDS = (*BASE_KINDS, "login", "iban", "account", "secret")
 
 #: Words that announce an account, passport or insurance number.
 ACCOUNT_CUES = ("account", "acct", "passport", "ssn", "social security")
 
+#: Words that announce a secret value, also as the end of a name such as ``api_key``.
+SECRET_CUES = ("token", "secret", "password", "passwd", "pwd", "key")
+
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DIGITS = re.compile(r"[0-9]+")
@@ -46,6 +50,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+(?=@)")
 IBAN = re.compile(r"[\s:#]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 ACCOUNT = re.compile(r"(?: (?:no\.?|number|id))?[ :#]{1,3}((?=(?:[A-Z-]*[0-9]){5})[A-Z0-9][A-Z0-9-]{4,19})(?![A-Za-z0-9])")
+#: What follows the cue: the end of its own quotes, a sign of assignment and the value.
+SECRET = re.compile(r"""["']?\s{0,3}(?:=>?|:=?)\s{0,3}(?:(["'`])([^\s"'`]{8,})\1|((?=[^\s"'`]*[0-9])(?=[^\s"'`]*[A-Za-z])[A-Za-z0-9+/=_.-]{8,}))""")
 
 
 @lru_cache(maxsize=1)
@@ -55,7 +61,7 @@ def _anchors() -> ahocorasick.Automaton:
         found.add_word(digit, ("digit", 1))
     for text, kind in (("@", "email"), ("+", "phone"), ("://", "login")):
         found.add_word(text, (kind, len(text)))
-    for kind, cues in (("iban", ("iban",)), ("account", ACCOUNT_CUES)):
+    for kind, cues in (("iban", ("iban",)), ("account", ACCOUNT_CUES), ("secret", SECRET_CUES)):
         for cue in cues:
             for form in {cue, cue.upper(), cue.capitalize()}:
                 found.add_word(form, (kind, len(form)))
@@ -103,7 +109,12 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
         elif kind == "login":
             if match := LOGIN.match(text, end + 1):
                 found["login"].append(match.span())
-        elif not text[end - size : end - size + 1].isalnum() or end < size:
+        elif end >= size and text[end - size].isalnum():
+            continue
+        elif kind == "secret":
+            if match := SECRET.match(text, end + 1):
+                found["secret"].append(match.span(2 if match[2] else 3))
+        else:
             if match := (IBAN if kind == "iban" else ACCOUNT).match(text, end + 1):
                 if kind == "account" or _iban(match[1]):
                     found[kind].append(match.span(1))
