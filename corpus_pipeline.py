@@ -23,7 +23,8 @@ LEAST_QUALITY = 0.3
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the compression classifier rejects."""
     model = quality.fit_quality(docs, read_table(spark, data_dir, "labels"))
-    return quality.with_quality(docs, model, "_quality").filter(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return quality.with_quality(rows, model).filter(F.col("score") >= LEAST_QUALITY).select("row.*")
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
