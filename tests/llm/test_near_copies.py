@@ -111,7 +111,7 @@ def test_odd_rows(spark):
 
 def test_links_follow_chains():
     def sent(words):
-        made = np.zeros(len(words), near_copies._SENT)
+        made = np.zeros(len(words), near_copies._WORD)
         made["word"], made["weight"] = np.sort(words), 1
         return made
 

@@ -32,12 +32,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.llm.components import connected
-from topicpulse.llm.texts import per_group, per_text, text_or_empty
+from topicpulse.llm.texts import per_group, per_text, small_or_shuffled, text_or_empty
 from topicpulse.session import staged
 
 SIMILARITY = 0.8
-#: At a similarity of 0.8, one pair in 4,000 meets in no band of eight coordinates; at 0.2, one in 10,000 does in any.
-BANDS, ROWS = 45, 8
+#: At a similarity of 0.8, one pair in 2,000 meets in no band of six coordinates; at 0.1, one in 40,000 does in any.
+BANDS, ROWS = 25, 6
 #: Texts of a bucket that are compared in one task, and those that a large bucket's texts are first compared with.
 BLOCK, FIRST = 1_000, 8
 
@@ -108,24 +108,28 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.n
         limit *= 2
 
 
-def bands_of(text: str) -> list[int]:
+def _bands(words: np.ndarray, times: np.ndarray) -> list[int]:
     """The text's bucket in each band; none for a text without words."""
-    words, times = counted_words(text)
     if not len(words):
         return []
     rows = dart_signature(words, 1 + np.log(times), BANDS * ROWS).reshape(BANDS, ROWS)
     return _mixed((rows * _PLACE).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64).tolist()
 
 
-#: A word as it is sent to where texts are compared.
-_SENT = np.dtype([("word", "<u8"), ("weight", "<f4")])
+#: A word's hash and count where texts are compared.
+_WORD = np.dtype([("word", "<u4"), ("weight", "<f4")])
 
 
-def _packed(text: str) -> bytes:
-    words, times = counted_words(text)
-    sent = np.zeros(len(words), _SENT)
-    sent["word"], sent["weight"] = words, times
-    return sent.tobytes()
+def _packed(words: np.ndarray, times: np.ndarray) -> bytes:
+    """All hashes, then all counts, which are mostly 1 and so take next to no space once compressed."""
+    return (words >> _U(32)).astype("<u4").tobytes() + times.astype("<u4").tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    halves = np.frombuffer(packed, "<u4").reshape(2, -1)
+    words = np.zeros(halves.shape[1], _WORD)
+    words["word"], words["weight"] = halves
+    return words
 
 
 def linked(sets: list[np.ndarray], similarity: float = SIMILARITY) -> Iterator[tuple[int, int]]:
@@ -153,20 +157,18 @@ def linked(sets: list[np.ndarray], similarity: float = SIMILARITY) -> Iterator[t
             yield from ((int(i), x) for i in found)
 
 
-def _links(keyed: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
+def _links(rows: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
     """(a, b) between the keys of similar texts; ``members`` (key, group) says where each text is compared."""
-    spark = keyed.sparkSession
     chosen = members.groupBy("key").agg(F.collect_list("group").alias("groups")).join(classes.select("key", "first"), "key")
-    chosen = staged(spark, chosen.select("key", "groups", F.col("first.doc_id").alias("own_id")), "compared")
-    texts = keyed.join(chosen, "key").filter(F.col("doc_id").eqNullSafe(F.col("own_id")))
-    words = per_text(lambda text: (_packed(text),), "words binary", pa.struct([("words", pa.binary())]))
-    texts = texts.select("key", "groups", words(F.col("text"))["words"].alias("words"))
+    chosen = staged(rows.sparkSession, chosen.select("key", "groups", F.col("first.doc_id").alias("own_id")), "compared")
+    # A text's list of groups grows with its bucket, so it isn't broadcast.
+    texts = rows.join(chosen.hint("merge"), "key").filter(F.col("doc_id").eqNullSafe(F.col("own_id")))
 
     def compare(group: pa.Table) -> Iterator[tuple]:
         # Repeated rows of one text count once.
         own = dict(zip(group.column("key").to_pylist(), group.column("words").to_pylist()))
         keys = sorted(own)
-        return ((keys[i], keys[j]) for i, j in linked([np.frombuffer(own[k], _SENT) for k in keys]))
+        return ((keys[i], keys[j]) for i, j in linked([_unpacked(own[k]) for k in keys]))
 
     return per_group(texts.select("key", "words", F.explode("groups").alias("group")), "group", compare, "a binary, b binary")
 
@@ -185,7 +187,7 @@ def _shared_buckets(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Buckets with the same texts: the smallest stands for all.
     shared = staged(spark, sizes.groupBy("n", "members").agg(F.min("bucket").alias("bucket")), "buckets")
     shared = shared.select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    members = staged(spark, banded.join(shared, "bucket"), "bucket-members")
+    members = staged(spark, banded.join(shared.hint("merge"), "bucket"), "bucket-members")
     large = members.filter("blocks > 1").groupBy("bucket", "blocks").agg(first.alias("first"))
     return members, staged(spark, large, "large-buckets")
 
@@ -217,16 +219,18 @@ def _rest_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
     return met.select("key", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"), F.lit("rest")).alias("group"))
 
 
-def _connected_texts(keyed: DataFrame, classes: DataFrame) -> DataFrame:
+def _connected_texts(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """(node, root) of the keys that chains of similar texts connect."""
-    spark = keyed.sparkSession
+    spark = rows.sparkSession
     members, large = _shared_buckets(classes)
-    found = connected(_links(keyed, classes, _first_groups(members, large)), "near-copies")
+    found = connected(_links(rows, classes, _first_groups(members, large)), "near-copies")
     if large.isEmpty():
         return found
     found = staged(spark, found, "first-links")
-    rest = _links(keyed, classes, _rest_groups(members, found.select(F.col("node").alias("key"), "root")))
-    return connected(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest), "near-copies")
+    apart = staged(spark, _rest_groups(members, found.select(F.col("node").alias("key"), "root")), "unlinked-members")
+    if apart.isEmpty():
+        return found
+    return connected(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_links(rows, classes, apart)), "near-copies")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -241,13 +245,19 @@ def near_copy_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     spark = docs.sparkSession
     keyed = _keyed(docs)
-    bands = per_text(lambda text: (bands_of(text),), "bands array<bigint>", pa.struct([("bands", pa.list_(pa.int64()))]))
-    rows = staged(spark, keyed.select("doc_id", "key", bands(F.col("text"))["bands"].alias("bands")), "signatures")
+    schema = pa.struct([("bands", pa.list_(pa.int64())), ("words", pa.binary())])
+
+    def sign(text: str) -> tuple:
+        counted = counted_words(text)
+        return _bands(*counted), _packed(*counted)
+
+    signed = keyed.select("doc_id", "key", per_text(sign, "bands array<bigint>, words binary", schema)(F.col("text")).alias("made"))
+    rows = staged(spark, signed.select("doc_id", "key", "made.*"), "signatures")
     classes = rows.groupBy("key", "doc_id").agg(F.count(F.lit(1)).alias("twins"), F.any_value("bands").alias("bands"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "twins"))
     classes = classes.groupBy("key").agg(first.alias("first"), F.sum("twins").alias("n"), F.any_value("bands").alias("bands"))
     classes = staged(spark, classes.select("key", "first", "n", "bands"), "text-classes")
-    roots = _connected_texts(keyed, classes).select(F.col("node").alias("key"), "root")
+    roots = _connected_texts(rows, classes).select(F.col("node").alias("key"), "root")
     joined = classes.drop("bands").join(roots, "key", "left").filter("n > 1 or root is not null").withColumn("root", F.coalesce("root", "key"))
     joined = staged(spark, joined, "copy-classes")
     groups = joined.groupBy("root").agg(F.min(F.struct("first", "key")).alias("kept"), F.sum("n").alias("size"))
@@ -266,7 +276,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     texts without words have no other links. Repeated rows are listed each.
     """
     rows, groups = near_copy_groups(docs)
-    joined = rows.join(groups, "key", "left")
+    joined = rows.join(small_or_shuffled(groups), "key", "left")
     alone = F.col("size").isNull()
     return joined.select(
         "doc_id",
@@ -281,7 +291,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     _, groups = near_copy_groups(docs)
     # The whole row travels in one column, so its names can't clash with those used here.
     rows = docs.select(F.struct("*").alias("row"), F.unhex(F.md5(text_or_empty("text").cast("binary"))).alias("key"))
-    joined = rows.join(groups, "key", "left")
+    joined = rows.join(small_or_shuffled(groups), "key", "left")
     alone = F.col("size").isNull()
     one = joined.filter(alone | ((F.col("key") == F.col("kept_key")) & F.col("row.doc_id").eqNullSafe(F.col("group_id"))))
     # Rows that repeat both text and id are told apart by nothing: only these are grouped.
