@@ -208,6 +208,38 @@ def test_leaderboard_of_a_busy_minute_with_names_that_stay(spark):
     assert got == brute_leaderboard(ticks, 7)
 
 
+def brute_stays(ticks, n):
+    counts, staying, out = {}, {}, []
+    for tick in sorted({t for t, *_ in ticks}):
+        counts.update({name: count for t, name, count in ticks if t == tick})
+        top = sorted((-count, name) for name, count in counts.items() if count)[:n]
+        for name in set(staying) - {name for _, name in top}:
+            entered, best, highest = staying.pop(name)
+            out.append((name, entered, tick, best, highest))
+        for place, (neg, name) in enumerate(top, 1):
+            entered, best, highest = staying.get(name, (tick, place, -neg))
+            staying[name] = (entered, min(best, place), max(highest, -neg))
+    out += [(name, entered, None, best, highest) for name, (entered, best, highest) in staying.items()]
+    return sorted(out, key=repr)
+
+
+def test_stays_do_not_depend_on_chunks(spark):
+    rng = random.Random(31)
+    # A name that stays throughout, one that swings, and many that come and go.
+    ticks = {(T0, "always"): 99, (T0, "still"): 7}
+    for second in range(600):
+        tick = T0 + dt.timedelta(seconds=second)
+        ticks[tick, "swing"] = rng.choice([0, 4, 50])
+        ticks[tick, f"n{rng.randrange(20)}"] = rng.choice([0, 1, 6, 8, 12, 100])
+    ticks = [(tick, name, count) for (tick, name), count in ticks.items()]
+    df = spark.createDataFrame(ticks, "tick timestamp, name string, count bigint")
+    want = brute_stays(ticks, 5)
+    for size in (7, 60, 5000):
+        got = leaderboard.leaderboard_stays(df, 5, chunk_updates=size)
+        assert sorted((tuple(r) for r in got.collect()), key=repr) == want, size
+    assert leaderboard.leaderboard_stays(df.limit(0), 5).count() == 0
+
+
 def test_running_sums_and_positions_across_buckets(spark):
     rng = random.Random(11)
     rows = [(i, rng.choice("xyz"), rng.randint(1, 3)) for i in range(200)]

@@ -161,8 +161,9 @@ TRAILING_LOG = f"""{MESSAGE_NAMES},
 {TRAILING_EVENTS}"""
 
 
-def leaderboard_sql(n: int = 100) -> str:
-    """Per-tick top-n changes from a CTE ``updates(name, count, ts, ord)``, by brute force."""
+def top_after_ticks_sql(n: int = 100) -> str:
+    """CTEs ``ticks(tick)`` and ``top(tick, name, count, r)``, the top n after each tick, from a
+    CTE ``updates(name, count, ts, ord)``, by brute force."""
     return f"""coalesced AS (
     SELECT date_trunc('second', ts) AS tick, name, arg_max(count, ord) AS count FROM updates GROUP BY 1, 2
 ),
@@ -173,10 +174,15 @@ state AS (
     SELECT g.tick, g.name, c.count FROM grid g ASOF JOIN coalesced c ON g.name = c.name AND g.tick >= c.tick
 ),
 top AS (
-    SELECT tick, name, count FROM (
+    SELECT tick, name, count, r FROM (
         SELECT *, row_number() OVER (PARTITION BY tick ORDER BY count DESC, name) AS r FROM state WHERE count > 0
     ) WHERE r <= {n}
-),
+)"""
+
+
+def leaderboard_sql(n: int = 100) -> str:
+    """Per-tick top-n changes from a CTE ``updates(name, count, ts, ord)``, by brute force."""
+    return f"""{top_after_ticks_sql(n)},
 steps AS (SELECT tick, lag(tick) OVER (ORDER BY tick) AS prev FROM ticks),
 cur AS (SELECT s.tick, t.name, t.count FROM steps s JOIN top t ON t.tick = s.tick),
 prv AS (SELECT s.tick, t.name, t.count FROM steps s JOIN top t ON t.tick = s.prev)
