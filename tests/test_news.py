@@ -26,6 +26,7 @@ def _lines(spark, rows):
     [
         (jobs.top_topic_themes_job, jobs.TOP_TOPIC_THEMES_SQL),
         (jobs.news_breaking_sources_job, jobs.NEWS_BREAKING_SOURCES_SQL),
+        (jobs.same_story_records_job, jobs.SAME_STORY_RECORDS_SQL),
     ],
 )
 def test_job_matches_reference_sql(spark, sf_small, job, sql):

@@ -1,10 +1,10 @@
-"""Jobs that explain the counts: themes of the top names, sources that break the news."""
+"""Jobs that explain the counts: themes of the top names, sources that break the news, stories told by many."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicpulse.operators import news
+from topicpulse.operators import news, stories
 from topicpulse.plans.sql_lines import DECODED_LINES, TYPED_TIME, topics_sql
 from topicpulse.session import prepare, staged
 from topicpulse.sources.segments import read_lines
@@ -22,11 +22,17 @@ def news_breaking_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.breaking_sources(staged(spark, news.source_times(read_lines(spark, data_dir)), "source-times"))
 
 
+def same_story_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(file_name, line_no, day, story_file_name, story_line_no, records, sources)``: records grouped by story."""
+    prepare(spark)
+    return stories.same_story_records(read_lines(spark, data_dir))
+
+
 # Reference SQL (DuckDB over the input tables).
 
 _NEWS_RECORDS = f"""{DECODED_LINES},
 news AS (
-    SELECT ts, CAST(ts AS DATE) AS day, fields[4] AS source, {topics_sql('fields[24]')} AS topics,
+    SELECT file_name, line_no, ts, CAST(ts AS DATE) AS day, fields[4] AS source, {topics_sql('fields[24]')} AS topics,
            list_distinct(list_filter(string_split(fields[8], ';'), lambda t: t <> '')) AS themes
     FROM (SELECT *, {TYPED_TIME} AS ts FROM decoded)
     WHERE len(fields) >= 24 AND fields[24] <> '' AND ts IS NOT NULL
@@ -71,3 +77,25 @@ whole AS (SELECT name, story, min(first) AS start FROM parts GROUP BY ALL HAVING
 SELECT source, count(*)::BIGINT AS stories, count(*) FILTER (first = start)::BIGINT AS firsts,
        avg(first - start) AS mean_delay_seconds
 FROM parts JOIN whole USING (name, story) GROUP BY source"""
+
+SAME_STORY_RECORDS_SQL = f"""WITH RECURSIVE {_NEWS_RECORDS},
+named AS (
+    SELECT row_number() OVER (ORDER BY file_name, line_no) AS id, file_name, line_no, day, source,
+           list_filter(topics, lambda t: t <> '') AS names
+    FROM news
+),
+links AS (
+    SELECT a.id AS a, b.id AS b FROM named a JOIN named b ON a.day = b.day AND a.id <> b.id
+    WHERE len(list_intersect(a.names, b.names)) >= 3
+      AND 3 * len(list_intersect(a.names, b.names)) >= len(a.names) + len(b.names)
+),
+reached(id, other) AS (
+    SELECT a, a FROM links UNION SELECT r.id, l.b FROM reached r JOIN links l ON l.a = r.other
+),
+told AS (SELECT id, min(other) AS story FROM reached GROUP BY id),
+sizes AS (
+    SELECT story, count(*)::BIGINT AS records, count(DISTINCT nullif(source, ''))::BIGINT AS sources
+    FROM told JOIN named USING (id) GROUP BY story
+)
+SELECT n.file_name, n.line_no, n.day, f.file_name AS story_file_name, f.line_no AS story_line_no, records, sources
+FROM told t JOIN named n ON n.id = t.id JOIN named f ON f.id = t.story JOIN sizes s ON s.story = t.story"""

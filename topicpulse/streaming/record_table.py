@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from topicpulse.functions.names import entry_names
 from topicpulse.functions.text import field, nonempty
 from topicpulse.functions.times import parse_feed_time
-from topicpulse.schema import ID_FIELD, NAMES_FIELD, TIME_FIELD
+from topicpulse.schema import ID_FIELD, NAMES_FIELD, RECORD_COLUMNS, TIME_FIELD
 from topicpulse.sources.segments import file_name_of, lines_of_files, with_fields
 from topicpulse.streaming.ingest import INDEX_SCHEMA
 
-SOURCE_FIELD, URL_FIELD, THEMES_FIELD = 3, 4, 7
+SOURCE_FIELD, URL_FIELD, THEMES_FIELD = (RECORD_COLUMNS.index(c) for c in ("SourceCommonName", "DocumentIdentifier", "Themes"))
 _FILES_SCHEMA = "file_name string, published_at timestamp, batch_id bigint"
 _CONTENTS_SCHEMA = "day date, written_by bigint, batch_id bigint"
-RECORD_COLUMNS = ["record_id", "event_time", "source", "url", "themes", "names", "file_name"]
+CLEAN_COLUMNS = ["record_id", "event_time", "source", "url", "themes", "names", "file_name"]
 #: The greatest is a record's newest version.
 _VERSION = ["published_at", "file_name", "line_no"]
 TABLE_SCHEMA = (
@@ -60,7 +60,7 @@ def clean_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     parsed = with_fields(lines_of_files(lines, published).select("file_name", "line_no", "line")).select("file_name", "line_no", F.inline(F.array(record)))
     usable = parsed.where((F.col("record_id") != "") & F.col("event_time").isNotNull())
     dated = usable.join(published, "file_name").withColumn("day", F.to_date("event_time"))
-    return dated.select(*RECORD_COLUMNS, "published_at", "line_no", "day")
+    return dated.select(*CLEAN_COLUMNS, "published_at", "line_no", "day")
 
 
 def newest_versions(records: DataFrame) -> DataFrame:
@@ -82,11 +82,7 @@ def _stored(spark: SparkSession, out_dir: str, days: dict) -> DataFrame:
     if not days:
         return spark.createDataFrame([], TABLE_SCHEMA)
     folders = [f"{out_dir}/days/batch_id={batch}/day={day}" for day, batch in days.items()]
-    return spark.read.schema(TABLE_SCHEMA).option("basePath", f"{out_dir}/days").parquet(*folders).select(*_columns())
-
-
-def _columns() -> list[str]:
-    return [*RECORD_COLUMNS, "published_at", "line_no", "day"]
+    return spark.read.schema(TABLE_SCHEMA).option("basePath", f"{out_dir}/days").parquet(*folders).select(*CLEAN_COLUMNS, "published_at", "line_no", "day")
 
 
 def _contents(spark: SparkSession, out_dir: str, batch_id: int) -> dict:
@@ -153,5 +149,5 @@ def run_record_table(spark: SparkSession, index_source: str, lines: DataFrame, o
 
 
 def read_record_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The table as the last finished batch left it, with ``RECORD_COLUMNS``."""
-    return _stored(spark, out_dir, _contents(spark, out_dir, 1 << 62)).select(*RECORD_COLUMNS)
+    """The table as the last finished batch left it, with ``CLEAN_COLUMNS``."""
+    return _stored(spark, out_dir, _contents(spark, out_dir, 1 << 62)).select(*CLEAN_COLUMNS)
