@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from topicpulse.llm.hosts import RULES, host_reputation, judge_pages
+from pyspark.sql import functions as F
+
+from topicpulse.llm.hosts import RULES, host_reputation, judge_pages, suffix_and_domain
 
 
 def brute(url):
@@ -42,3 +44,20 @@ def test_few_pages_are_shrunk_and_many_bad_ones_block(spark):
     pages = [(i, "http://spam.x.org/", shout) for i in range(40)] + [(100 + i, f"http://h{i}.y.org/", "<p>plain words</p>") for i in range(40)]
     verdicts = {r.host: r.verdict for r in judge_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
     assert verdicts.pop("spam.x.org") == "block" and set(verdicts.values()) == {"allow"}
+
+
+def test_outcomes_of_their_own_reach_new_hosts_through_the_domain(spark):
+    # Made-up reports: every host of farm.co.uk is bad, its neighbours under co.uk are good.
+    reports = [(f"http://h{i}.farm.co.uk/{k}", True) for i in range(20) for k in range(20)]
+    reports += [(f"http://www.shop{i}.co.uk/{k}", False) for i in range(40) for k in range(20)] + [("http://a.org/", None)]
+    urls = ["http://new.farm.co.uk/", "http://new.shop1.co.uk/", "http://www.other.co.uk/", "http://a.org/", None]
+    pages = spark.createDataFrame([(i, url, None) for i, url in enumerate(urls)], "page_id bigint, url string, html string")
+    judged = judge_pages(pages, outcomes=spark.createDataFrame(reports, "url string, bad boolean"))
+    assert [r.verdict for r in judged.orderBy("page_id").collect()] == ["block", "allow", "allow", "allow", "allow"]
+
+
+def test_suffix_and_domain(spark):
+    hosts = {"a.b.co.uk": ("co.uk", "b.co.uk"), "a.b.com": ("com", "b.com"), "co.uk": ("uk", "co.uk"), "x.uk": ("uk", "x.uk"), "": ("", "")}
+    suffix, domain = suffix_and_domain(F.col("host"))
+    found = spark.createDataFrame([(h,) for h in hosts], "host string").select("host", suffix, domain).collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == hosts

@@ -44,5 +44,22 @@ def test_a_line_that_names_the_license_is_enough(spark):
     assert 0 < found[0].score < 0.5 and found[0].n_base == 0 and found[2].score == 0
 
 
+def test_names_and_identifiers_of_licenses(spark):
+    lines = {
+        "GNU Lesser General Public License": "lgpl",
+        "the GNU Affero General Public License v3": "agpl",
+        "Creative Commons Attribution 4.0 International": "cc-by",
+        "Creative Commons Attribution": "cc-by",
+        "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+        "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc",
+        "// SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "gpl",
+        "SPDX-License-Identifier: Unknown": "",
+        "creative attribution": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    assert [r.labels for r in scan_licenses(docs).orderBy("doc_id").collect()] == list(lines.values())
+
+
 def test_no_rows(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0

@@ -1,6 +1,6 @@
 """Host reputation: rules first, then shrunken shares of bad pages.
 
-Every page has an outcome, good or bad. A host with few pages says little, so
+Pages have an outcome, good or bad. A host with few pages says little, so
 its share of bad pages is shrunk towards that of its registered domain, which
 is shrunk towards that of its suffix, and this towards the share of all pages.
 How strongly follows from the data: the more the shares of a level differ
@@ -31,6 +31,8 @@ SIGNS, MOST_SIGNS = r"[!|*%$&#A-Z]", 0.2
 #: Posterior share of bad pages that a blocked host surely exceeds, and how many deviations "surely" means.
 MOST_BAD, DEVIATIONS = 0.5, 1.64
 LEVELS = ("suffix", "domain", "host")
+#: Before a country's two letters, these labels belong to the suffix: ``co.uk``, ``com.au``.
+SHARED_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "gv", "ltd", "mil", "ne", "net", "or", "org", "plc", "sch")
 
 
 def host_of(url: Column) -> Column:
@@ -70,16 +72,23 @@ def _strength(groups: DataFrame) -> float:
     return 1 / alike - 1
 
 
+def suffix_and_domain(host: Column) -> tuple[Column, Column]:
+    """The public suffix and the registered domain, which has one label more."""
+    shared = host.rlike(rf"\.({'|'.join(SHARED_LABELS)})\.[a-z]{{2}}$")
+    return tuple(F.when(shared, F.substring_index(host, ".", -n - 1)).otherwise(F.substring_index(host, ".", -n)) for n in (1, 2))
+
+
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Posterior share of bad pages per host, from rows of (host, bad).
 
     Returns host, n, bad, share (the posterior mean) and surely (its lower
-    bound). The suffix is a host's last label and the registered domain its
-    last two. Every level is a sum over the one below, so the pages are
-    grouped once, by host and before any shuffle.
+    bound). A row whose ``bad`` is null has no outcome; a host that only has
+    such rows gets the reputation of its domain. Every level is a sum over the
+    one below, so the pages are grouped once, by host and before any shuffle.
     """
-    hosts = outcomes.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("bad").cast("int")).alias("bad"))
-    hosts = hosts.withColumn("suffix", F.substring_index("host", ".", -1)).withColumn("domain", F.substring_index("host", ".", -2))
+    hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("bad"))
+    suffix, domain = suffix_and_domain(F.col("host"))
+    hosts = hosts.select("*", suffix.alias("suffix"), domain.alias("domain"))
     hosts = staged(outcomes.sparkSession, hosts, "hosts")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     above = None
@@ -97,17 +106,24 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return shrunk.select("host", "n", "bad", "share", (F.col("share") - DEVIATIONS * F.col("deviation")).alias("surely"))
 
 
-def judge_pages(pages: DataFrame, rules=RULES, most_bad: float = MOST_BAD) -> DataFrame:
+def judge_pages(pages: DataFrame, rules=RULES, most_bad: float = MOST_BAD, outcomes: DataFrame | None = None) -> DataFrame:
     """Allow or block every page by its URL.
 
     The longest fitting rule decides; without one, the reputation of the
-    page's host does, learned from the outcomes of all ``pages``. Returns
+    page's host does. It is learned from ``outcomes``, rows of (url, bad) such as
+    reports of readers or reviewed pages; without them, from signs and
+    capitals in the html of all ``pages``. Returns
     page_id, host, path, rule (or null), verdict and bad_share, one row per
     row of ``pages``. A null URL, or one without ``://``, has an empty host and
     path, and these pages share one reputation.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
-    hosts = host_reputation(pages.select(host.alias("host"), bad_page(F.col("html")).alias("bad")))
+    if outcomes is None:
+        known = pages.select(host.alias("host"), bad_page(F.col("html")).alias("bad"))
+    else:
+        asked = pages.select(host.alias("host"), F.lit(None).cast("boolean").alias("bad"))
+        known = outcomes.select(host.alias("host"), F.col("bad").cast("boolean").alias("bad")).union(asked)
+    hosts = host_reputation(known)
     hosts = small_or_shuffled(staged(pages.sparkSession, hosts.select("host", "share", "surely"), "host-reputation"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).join(hosts, "host", "left")
     rule = rule_for(F.col("host"), F.col("path"), rules)

@@ -32,12 +32,14 @@ class Template:
     """``key`` is the phrase that must be there; ``text`` holds it and gives the words around it.
 
     ``names_license``: the key phrase gives the label by itself, and the words around it only count for the score.
+    ``not_before``: words that make it another license when they follow the key phrase.
     """
 
     label: str
     key: str
     text: str
     names_license: bool = False
+    not_before: tuple[str, ...] = ()
 
 
 #: Phrases that name a license by themselves: their places are counted.
@@ -47,6 +49,34 @@ PHRASES = (
     Template("cc-by-nc", "cc by nc", "cc by nc"),
 )
 
+#: Identifiers of the SPDX license list, as in ``SPDX-License-Identifier: BSD-3-Clause``, and their labels.
+SPDX_LABELS = {
+    "AGPL-3.0": "agpl",
+    "Apache-2.0": "apache-2",
+    "BSD-2-Clause": "bsd",
+    "BSD-3-Clause": "bsd",
+    "CC-BY-4.0": "cc-by",
+    "CC-BY-SA-4.0": "cc-by-sa",
+    "CC0-1.0": "cc0",
+    "GPL-2.0": "gpl",
+    "GPL-3.0": "gpl",
+    "ISC": "isc",
+    "LGPL-2.1": "lgpl",
+    "LGPL-3.0": "lgpl",
+    "MIT": "mit",
+    "MPL-2.0": "mpl-2",
+}
+
+
+def named(label: str, name: str, not_before: tuple[str, ...] = ()) -> Template:
+    """A license that is known by its name alone, in words as ``words_of`` gives them."""
+    return Template(label, name, name, True, not_before)
+
+
+def spdx(identifier: str, label: str) -> Template:
+    return named(label, f"spdx license identifier {identifier.lower().replace('-', ' ').replace('.', ' ')}")
+
+
 #: Openings of license notices, recognised by their key phrase and, unless that names the license, the words around it.
 NOTICES = (
     Template("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
@@ -54,6 +84,12 @@ NOTICES = (
     Template("isc", "permission to use copy modify and or distribute this software", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     Template("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     Template("mpl-2", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0", names_license=True),
+    named("agpl", "gnu affero general public license"),
+    named("lgpl", "gnu lesser general public license"),
+    named("cc-by", "creative commons attribution", not_before=("non", "noncommercial", "no", "noderivatives", "noderivs", "share", "sharealike")),
+    named("cc-by-sa", "creative commons attribution sharealike"),
+    named("cc-by-nc", "creative commons attribution noncommercial"),
+    *(spdx(*item) for item in SPDX_LABELS.items()),
 )
 
 
@@ -92,7 +128,14 @@ def _starts(words: Column, places: Column, template: Template, rarity: dict[str,
 
     starts = F.transform(F.filter(places, lambda p: p["word"] == key[rarest]), lambda p: p["at"] - rarest)
     phrase = F.array(*map(F.lit, key))
-    held = F.filter(starts, lambda s: (s >= 0) & (F.slice(words, F.greatest(s, F.lit(0)) + 1, len(key)) == phrase))
+
+    def holds(start: Column) -> Column:
+        found = (start >= 0) & (F.slice(words, F.greatest(start, F.lit(0)) + 1, len(key)) == phrase)
+        if template.not_before:
+            found &= ~F.coalesce(F.get(words, start + len(key)).isin(*template.not_before), F.lit(False))
+        return found
+
+    held = F.filter(starts, holds)
     return F.transform(held, lambda s: F.struct(s.alias("start"), score(s).alias("score"), F.lit(template.label).alias("label"), F.lit(template.names_license).alias("named")))
 
 
