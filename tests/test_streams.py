@@ -10,6 +10,7 @@ from topicpulse.operators.histogram import coalesce_updates
 from topicpulse.operators.leaderboard import leaderboard_changes
 from topicpulse.schema import TOPIC_SCHEMA
 from topicpulse.sources.topics import count_updates
+from topicpulse.streaming import histogram
 from topicpulse.streaming.feed import run_record_feed
 from topicpulse.streaming.histogram import histogram_of, latest_snapshot, run_leaderboard_feed
 from topicpulse.streaming.clock import run_clock_counts
@@ -152,6 +153,16 @@ def test_leaderboard_feed_is_the_same_over_one_and_many_batches(spark, scratch_d
     assert whole[1][0][1] == '[{"name":"a","count":3},{"name":"b","count":2}]'
 
 
+def test_each_leaderboard_batch_is_worked_through_once(spark, scratch_dir, monkeypatch):
+    source, out, calls = f"{scratch_dir}/counts", f"{scratch_dir}/out", []
+    monkeypatch.setattr(histogram, "leaderboard_changes", lambda *args, **named: calls.append(args) or leaderboard_changes(*args, **named))
+    for update in ((1, 50, "a", 3), (2, 500, "b", 4), (3, 900, "a", 0)):
+        send_counts(spark, source, update)
+    run_leaderboard_feed(spark, source, out, max_files_per_trigger=1, final=True)
+    assert len(calls) == 3
+    assert [r[1:] for r in published(spark, out)[0]] == [("a", 3), ("b", 4), ("a", 0)]
+
+
 def test_updates_of_published_ticks_count_unless_outdated(spark, scratch_dir):
     source, out = f"{scratch_dir}/counts", f"{scratch_dir}/out"
     send_counts(spark, source, (1, 50, "a", 3))
