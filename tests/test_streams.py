@@ -16,7 +16,7 @@ from topicpulse.streaming.histogram import histogram_of, latest_snapshot, run_le
 from topicpulse.streaming.clock import run_clock_counts
 from topicpulse.streaming.corrections import read_corrections, run_late_corrections
 from topicpulse.streaming.levels import RUN_SCHEMA, read_latest, runs_of, write_batch
-from topicpulse.streaming.trailing import publish_counts, read_changelog, run_trailing_counts
+from topicpulse.streaming.trailing import NAME_GROUPS, publish_counts, read_changelog, run_trailing_counts
 from topicpulse.streaming.viewers import run_viewer_session
 
 START = dt.datetime(2015, 2, 19, 12, tzinfo=dt.UTC)
@@ -89,6 +89,17 @@ def test_a_busy_name_has_state_for_each_stretch(spark, scratch_dir):
     assert rows(spark, out) == log_of(*messages)
 
 
+def test_many_names_share_the_keys_of_a_stretch(spark, scratch_dir):
+    source, out = f"{scratch_dir}/topic", f"{scratch_dir}/out"
+    messages = [(i % 5 / 8, f"name {i % 400}") for i in range(1000)]
+    send(spark, source, *messages)
+    run_trailing_counts(spark, source, out)
+    state = spark.read.format("statestore").option("stateVarName", "changes").load(f"{out}/_checkpoints/changelog")
+    assert state.select("key").distinct().count() <= NAME_GROUPS
+    run_trailing_counts(spark, source, out, final=True)
+    assert rows(spark, out) == log_of(*messages)
+
+
 def test_corrections_of_a_published_changelog(spark, scratch_dir):
     source, later, out = (f"{scratch_dir}/{part}" for part in ("topic", "later", "out"))
     first = [(0, "ann"), (0.5, "ann"), (9, "bob")]

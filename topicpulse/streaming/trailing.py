@@ -1,12 +1,13 @@
 """The trailing-hour changelog as a stateful stream.
 
-Each name occurrence at event time t is a +1 at t and a -1 at t + window. A
-name's time is cut into stretches, and each stretch is a key of its own with
-its own state and timer, so a name that fills half of the feed is spread over
-many tasks. An occurrence goes to the stretches its two changes fall in: what a
-stretch still has to take back from before is also the count it starts with.
-When the watermark passes a change, it is emitted with the running count, -1
-before +1 at equal times, even if the name never appears again.
+Each name occurrence at event time t is a +1 at t and a -1 at t + window. Time
+is cut into stretches and names are dealt into groups. A group's stretch is one
+key with its own state and timer: many rare names share the cost of a key, and
+a name that fills half of the feed is spread over many tasks. An occurrence goes
+to the stretches its two changes fall in: what a stretch still has to take back
+from before is also the count it starts with. When the watermark passes a
+change, it is emitted with the running count, -1 before +1 at equal times, even
+if the name never appears again.
 
 A message that comes after its time has been published is kept beside the
 changelog. ``read_changelog`` counts the stretches it changes anew, so the rows
@@ -18,8 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -33,14 +34,17 @@ from topicpulse.streaming.sources import use_rocksdb_state, write_end_marker
 CHANGELOG_SCHEMA = "name string, ts timestamp, delta int, count long, late boolean"
 #: Windows in a stretch: more make fewer keys, fewer spread a busy name more.
 STRETCH_WINDOWS = 4
+#: Groups of names in a stretch: the number of keys follows from it and the time covered, not from the number of names.
+NAME_GROUPS = 64
 
 
 class TrailingCountProcessor(StatefulProcessor):
-    """Trailing-window counter of one name over one stretch of time.
+    """Trailing-window counters of a group of names over one stretch of time.
 
-    State: ``events`` (pending ``(ts_micros, delta, n)``) and ``count``, the
-    count after all emitted changes. One timer stands at the earliest pending
-    event, or at the end of the stretch, when its state goes.
+    State, as Arrow tables: ``changes`` (name, ts, delta) are pending, one table
+    for each batch; ``count`` has the names' counts after all emitted changes. One
+    timer stands at the earliest pending change, or at the end of the stretch,
+    when its state goes.
     """
 
     def __init__(self, window_seconds: int, stretch_micros: int):
@@ -48,49 +52,53 @@ class TrailingCountProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.count = handle.getValueState("count", "count long")
-        self.events = handle.getListState("events", "ts long, delta int, n long")
+        self.count = handle.getValueState("count", "counts binary")
+        self.changes = handle.getListState("changes", "changes binary")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         start = int(key[1]) * self.stretch_micros
-        end = start + self.stretch_micros
-        micros = np.concatenate([frame["at"].to_numpy(dtype="int64") for frame in rows])
-        late = micros <= timerValues.getCurrentWatermarkInMs() * 1000
-        stamps, n = np.unique(micros[~late], return_counts=True)
-        if len(stamps):
-            arrivals = [(int(t), 1, int(c)) for t, c in zip(stamps, n) if t >= start]
-            expiries = [(int(t) + self.window_micros, -1, int(c)) for t, c in zip(stamps, n) if t + self.window_micros < end]
-            before = int(n[stamps < start].sum())
-            if before:
-                known = self.count.get()
-                self.count.update((before + (known[0] if known else 0),))
-            self.events.appendList(arrivals + expiries)
-            self._arm(min(event[0] for event in arrivals + expiries))
-        missed = micros[late & (micros >= start)]
-        return iter([_changelog(key[0], missed, np.ones(len(missed)), np.zeros(len(missed)), True)] if len(missed) else [])
+        found = pd.concat([frame[["name", "ts"]] for frame in rows], ignore_index=True)
+        late = found["ts"] <= timerValues.getCurrentWatermarkInMs() * 1000
+        begun = found["ts"] >= start
+        if not late.all():
+            arrivals = found[~late & begun].assign(delta=1)
+            expiries = found[~late].assign(ts=found["ts"] + self.window_micros, delta=-1)
+            changes = pd.concat([arrivals, expiries[expiries["ts"] < start + self.stretch_micros]])
+            before = found.loc[~late & ~begun, "name"].value_counts()
+            if len(before):
+                self._keep_counts(self._counts().add(before, fill_value=0))
+            self.changes.appendValue((_packed(changes),))
+            self._arm(int(changes["ts"].min()))
+        missed = found[late & begun]
+        return iter([_changelog(missed.assign(delta=1), 0, True)] if len(missed) else [])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         limit = timerValues.getCurrentWatermarkInMs() * 1000
         end = (int(key[1]) + 1) * self.stretch_micros
-        pending = pd.DataFrame(list(self.events.get()), columns=["ts", "delta", "n"])
-        due = pending[pending["ts"] <= limit].sort_values(["ts", "delta"], kind="stable")
+        none = pd.DataFrame(columns=["name", "ts", "delta"]).astype({"ts": "int64", "delta": "int64"})
+        pending = pd.concat([_unpacked(table) for (table,) in self.changes.get()] or [none], ignore_index=True)
+        due = pending[pending["ts"] <= limit].sort_values(["name", "ts", "delta"])
         rest = pending[pending["ts"] > limit]
-        known = self.count.get()
-        times = due["n"].to_numpy(dtype="int64")
-        stamps, deltas = (np.repeat(due[c].to_numpy(dtype="int64"), times) for c in ("ts", "delta"))
-        counts = (known[0] if known else 0) + np.cumsum(deltas)
+        known = self._counts()
+        counts = due["name"].map(known).fillna(0) + due.groupby("name")["delta"].cumsum()
+        self.changes.clear()
         if limit >= end:
-            self.events.clear()
             self.count.clear()
         else:
-            if len(counts):
-                self.count.update((int(counts[-1]),))
-                if len(rest):
-                    self.events.put(list(rest.itertuples(index=False, name=None)))
-                else:
-                    self.events.clear()
+            if len(due):
+                self._keep_counts(known.add(due.groupby("name")["delta"].sum(), fill_value=0))
+            if len(rest):
+                self.changes.appendValue((_packed(rest),))
             self._arm(int(rest["ts"].min()) if len(rest) else end, fired=True)
-        return iter([_changelog(key[0], stamps, deltas, counts, False)] if len(stamps) else [])
+        return iter([_changelog(due, counts, False)] if len(due) else [])
+
+    def _counts(self) -> pd.Series:
+        known = self.count.get()
+        return _unpacked(known[0]).set_index("name")["count"] if known else pd.Series(dtype="int64")
+
+    def _keep_counts(self, counts: pd.Series) -> None:
+        counts = counts[counts != 0].astype("int64")
+        self.count.update((_packed(counts.rename_axis("name").reset_index(name="count")),))
 
     def _arm(self, micros: int, fired: bool = False) -> None:
         """Keep a timer at ``micros`` or earlier (milliseconds, rounded up); one that has just ``fired`` doesn't count."""
@@ -103,16 +111,27 @@ class TrailingCountProcessor(StatefulProcessor):
         pass
 
 
-def _changelog(name: str, stamps: np.ndarray, deltas: np.ndarray, counts: np.ndarray, late: bool) -> pd.DataFrame:
+def _packed(rows: pd.DataFrame) -> bytes:
+    table, sink = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(table: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(table).read_pandas()
+
+
+def _changelog(changes: pd.DataFrame, counts: pd.Series | int, late: bool) -> pd.DataFrame:
     return pd.DataFrame(
         {
-            "name": np.full(len(stamps), name, dtype=object),
-            "ts": stamps.astype("datetime64[us]"),
-            "delta": deltas.astype("int32"),
-            "count": counts.astype("int64"),
-            "late": np.full(len(stamps), late),
+            "name": changes["name"],
+            "ts": changes["ts"].astype("int64").astype("datetime64[us]"),
+            "delta": changes["delta"].astype("int32"),
+            "count": counts,
+            "late": late,
         }
-    )
+    ).astype({"count": "int64"})
 
 
 def trailing_counts(messages: DataFrame, window_seconds: int = 3600, delay_seconds: int = 21_600) -> DataFrame:
@@ -122,8 +141,9 @@ def trailing_counts(messages: DataFrame, window_seconds: int = 3600, delay_secon
     # The time goes on as a plain number: Spark would drop late rows of an event-time column.
     at = F.unix_micros("ts")
     stretches = F.array_distinct(F.array(F.floor(at / stretch), F.floor((at + int(window_seconds) * 1_000_000) / stretch)))
-    keyed = names.select("name", F.explode(stretches).alias("stretch"), at.alias("at"))
-    return keyed.groupBy("name", "stretch").transformWithStateInPandas(
+    group = F.pmod(F.xxhash64("name"), F.lit(NAME_GROUPS))
+    keyed = names.select(group.alias("group"), F.explode(stretches).alias("stretch"), "name", at.alias("ts"))
+    return keyed.groupBy("group", "stretch").transformWithStateInPandas(
         statefulProcessor=TrailingCountProcessor(window_seconds, stretch),
         outputStructType=CHANGELOG_SCHEMA,
         outputMode="Append",
