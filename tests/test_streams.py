@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import cProfile
 import datetime as dt
+import pstats
 import random
+from unittest import mock
+
+import pandas as pd
 
 from lines import lines_frame, record_line
 from topicpulse.operators.histogram import coalesce_updates
@@ -16,7 +21,7 @@ from topicpulse.streaming.histogram import histogram_of, latest_snapshot, run_le
 from topicpulse.streaming.clock import run_clock_counts
 from topicpulse.streaming.corrections import read_corrections, run_late_corrections
 from topicpulse.streaming.levels import RUN_SCHEMA, read_latest, runs_of, write_batch
-from topicpulse.streaming.trailing import NAME_GROUPS, publish_counts, read_changelog, run_trailing_counts
+from topicpulse.streaming.trailing import NAME_GROUPS, TrailingCountProcessor, publish_counts, read_changelog, run_trailing_counts
 from topicpulse.streaming.viewers import run_viewer_session
 
 START = dt.datetime(2015, 2, 19, 12, tzinfo=dt.UTC)
@@ -100,6 +105,23 @@ def test_many_names_share_the_keys_of_a_stretch(spark, scratch_dir):
     assert rows(spark, out) == log_of(*messages)
 
 
+def test_a_key_with_few_rows_takes_little_work():
+    processor, clock = TrailingCountProcessor(3600, 4 * 3600 * 10**6), mock.Mock()
+    processor.init(mock.MagicMock())
+    processor.count.get.return_value = None
+    rows = pd.DataFrame({"name": ["ann", "bob", "ann"], "ts": [0, 60 * 10**6, 1800 * 10**6]})
+    profile = cProfile.Profile()
+    clock.getCurrentWatermarkInMs.return_value = -1
+    profile.runcall(processor.handleInputRows, (0, 0), iter([rows]), clock)
+    processor.changes.get.return_value = [processor.changes.appendValue.call_args.args[0]]
+    clock.getCurrentWatermarkInMs.return_value = 3600 * 1000
+    (log,) = profile.runcall(processor.handleExpiredTimer, (0, 0), clock, None)
+    found = sorted(zip(log["name"], log["ts"].astype("int64") // 10**6, log["delta"], log["count"]))
+    assert found == [("ann", 0, 1, 1), ("ann", 1800, 1, 2), ("ann", 3600, -1, 1), ("bob", 60, 1, 1)]
+    # Thousands of keys hold a few rows each, so what counts is the fixed cost of a key.
+    assert pstats.Stats(profile).total_calls < 12_000
+
+
 def test_corrections_of_a_published_changelog(spark, scratch_dir):
     source, later, out = (f"{scratch_dir}/{part}" for part in ("topic", "later", "out"))
     first = [(0, "ann"), (0.5, "ann"), (9, "bob")]

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,8 @@ class TrailingCountProcessor(StatefulProcessor):
     State, as Arrow tables: ``changes`` (name, ts, delta) are pending, one table
     for each batch; ``count`` has the names' counts after all emitted changes. One
     timer stands at the earliest pending change, or at the end of the stretch,
-    when its state goes.
+    when its state goes. Many keys hold few rows, so the work is done on plain
+    arrays: their fixed cost is a fraction of that of data frames.
     """
 
     def __init__(self, window_seconds: int, stretch_micros: int):
@@ -57,48 +59,50 @@ class TrailingCountProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         start = int(key[1]) * self.stretch_micros
-        found = pd.concat([frame[["name", "ts"]] for frame in rows], ignore_index=True)
-        late = found["ts"] <= timerValues.getCurrentWatermarkInMs() * 1000
-        begun = found["ts"] >= start
+        frames = list(rows)
+        names = np.concatenate([frame["name"].to_numpy(object) for frame in frames])
+        times = np.concatenate([frame["ts"].to_numpy("int64") for frame in frames])
+        late = times <= timerValues.getCurrentWatermarkInMs() * 1000
+        begun = times >= start
         if not late.all():
-            arrivals = found[~late & begun].assign(delta=1)
-            expiries = found[~late].assign(ts=found["ts"] + self.window_micros, delta=-1)
-            changes = pd.concat([arrivals, expiries[expiries["ts"] < start + self.stretch_micros]])
-            before = found.loc[~late & ~begun, "name"].value_counts()
+            arrive, expire = ~late & begun, ~late & (times + self.window_micros < start + self.stretch_micros)
+            due = np.concatenate([times[arrive], times[expire] + self.window_micros])
+            deltas = np.repeat([1, -1], [arrive.sum(), expire.sum()])
+            before = names[~late & ~begun]
             if len(before):
-                self._keep_counts(self._counts().add(before, fill_value=0))
-            self.changes.appendValue((_packed(changes),))
-            self._arm(int(changes["ts"].min()))
-        missed = found[late & begun]
-        return iter([_changelog(missed.assign(delta=1), 0, True)] if len(missed) else [])
+                self._add_counts(*self._counts(), before, np.ones(len(before), "int64"))
+            self.changes.appendValue((_packed(name=np.concatenate([names[arrive], names[expire]]), ts=due, delta=deltas),))
+            self._arm(int(due.min()))
+        missed = late & begun
+        return iter([_changelog(names[missed], times[missed], 1, 0, True)] if missed.any() else [])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         limit = timerValues.getCurrentWatermarkInMs() * 1000
         end = (int(key[1]) + 1) * self.stretch_micros
-        none = pd.DataFrame(columns=["name", "ts", "delta"]).astype({"ts": "int64", "delta": "int64"})
-        pending = pd.concat([_unpacked(table) for (table,) in self.changes.get()] or [none], ignore_index=True)
-        due = pending[pending["ts"] <= limit].sort_values(["name", "ts", "delta"])
-        rest = pending[pending["ts"] > limit]
-        known = self._counts()
-        counts = due["name"].map(known).fillna(0) + due.groupby("name")["delta"].cumsum()
+        names, times, deltas = _unpacked([table for (table,) in self.changes.get()], "name", "ts", "delta")
+        due = times <= limit
+        rest = ~due
+        counted, counts = self._counts()
         self.changes.clear()
         if limit >= end:
             self.count.clear()
         else:
-            if len(due):
-                self._keep_counts(known.add(due.groupby("name")["delta"].sum(), fill_value=0))
-            if len(rest):
-                self.changes.appendValue((_packed(rest),))
-            self._arm(int(rest["ts"].min()) if len(rest) else end, fired=True)
-        return iter([_changelog(due, counts, False)] if len(due) else [])
-
-    def _counts(self) -> pd.Series:
-        known = self.count.get()
-        return _unpacked(known[0]).set_index("name")["count"] if known else pd.Series(dtype="int64")
-
-    def _keep_counts(self, counts: pd.Series) -> None:
-        counts = counts[counts != 0].astype("int64")
-        self.count.update((_packed(counts.rename_axis("name").reset_index(name="count")),))
+            if due.any():
+                self._add_counts(counted, counts, names[due], deltas[due])
+            if rest.any():
+                self.changes.appendValue((_packed(name=names[rest], ts=times[rest], delta=deltas[rest]),))
+            self._arm(int(times[rest].min()) if rest.any() else end, fired=True)
+        return iter([_counted(counted, counts, names[due], times[due], deltas[due])] if due.any() else [])
+
+    def _counts(self) -> list[np.ndarray]:
+        """The names that have a count, and their counts."""
+        return _unpacked(list(self.count.get() or ()), "name", "count")
+
+    def _add_counts(self, counted: np.ndarray, counts: np.ndarray, names: np.ndarray, deltas: np.ndarray) -> None:
+        codes, found = pd.factorize(np.concatenate([counted, names]))
+        sums = np.zeros(len(found), "int64")
+        np.add.at(sums, codes, np.concatenate([counts, deltas]))
+        self.count.update((_packed(name=found[sums != 0], count=sums[sums != 0]),))
 
     def _arm(self, micros: int, fired: bool = False) -> None:
         """Keep a timer at ``micros`` or earlier (milliseconds, rounded up); one that has just ``fired`` doesn't count."""
@@ -111,27 +115,44 @@ class TrailingCountProcessor(StatefulProcessor):
         pass
 
 
-def _packed(rows: pd.DataFrame) -> bytes:
-    table, sink = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
+def _packed(**columns: np.ndarray) -> bytes:
+    batch = pa.record_batch([pa.array(c, pa.string() if c.dtype == object else pa.int64()) for c in columns.values()], names=list(columns))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked(table: bytes) -> pd.DataFrame:
-    return pa.ipc.open_stream(table).read_pandas()
+def _unpacked(tables: list[bytes], *columns: str) -> list[np.ndarray]:
+    read = [pa.ipc.open_stream(table).read_all() for table in tables]
+    return [np.concatenate([np.empty(0, object if c == "name" else "int64"), *(table[c].to_numpy() for table in read)]) for c in columns]
+
 
+def _counted(counted: np.ndarray, counts: np.ndarray, names: np.ndarray, times: np.ndarray, deltas: np.ndarray) -> pd.DataFrame:
+    """Changelog rows of the changes, each with its name's count after it; ``counts`` are those before all of them."""
+    codes, found = pd.factorize(np.concatenate([counted, names]))
+    start = np.zeros(len(found), "int64")
+    start[codes[: len(counted)]] = counts
+    codes = codes[len(counted) :]
+    order = np.lexsort((deltas, times, codes))
+    codes, deltas = codes[order], deltas[order]
+    sums = np.cumsum(deltas)
+    first = np.flatnonzero(np.diff(codes, prepend=-1))
+    others = np.repeat(sums[first] - deltas[first], np.diff(first, append=len(codes)))
+    return _changelog(names[order], times[order], deltas, start[codes] + sums - others, False)
 
-def _changelog(changes: pd.DataFrame, counts: pd.Series | int, late: bool) -> pd.DataFrame:
+
+def _changelog(names: np.ndarray, times: np.ndarray, deltas: np.ndarray | int, counts: np.ndarray | int, late: bool) -> pd.DataFrame:
+    n = len(names)
     return pd.DataFrame(
         {
-            "name": changes["name"],
-            "ts": changes["ts"].astype("int64").astype("datetime64[us]"),
-            "delta": changes["delta"].astype("int32"),
-            "count": counts,
-            "late": late,
+            "name": names,
+            "ts": times.astype("datetime64[us]"),
+            "delta": np.broadcast_to(deltas, n).astype("int32"),
+            "count": np.broadcast_to(counts, n).astype("int64"),
+            "late": np.full(n, late),
         }
-    ).astype({"count": "int64"})
+    )
 
 
 def trailing_counts(messages: DataFrame, window_seconds: int = 3600, delay_seconds: int = 21_600) -> DataFrame:
